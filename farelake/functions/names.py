@@ -7,12 +7,18 @@ handful of airlines), never to every offer row, and join the result back.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Ship this module's code inside the serialized UDFs, so executors need no
+# installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def fold_name(text: str | None, strip: str = "both") -> str | None:
     """Canonical decomposition, combining marks removed, case folded, spaces trimmed.

@@ -64,24 +64,30 @@ def fare_facts(raw: DataFrame) -> DataFrame:
     )
 
 
-def repaired_clocks(raw: DataFrame) -> DataFrame:
-    """Clock times with hours 00 and 12 swapped back, and the trip duration.
+def with_repaired_clocks(raw: DataFrame) -> DataFrame:
+    """Raw offers with clock hours 00 and 12 swapped back, plus the trip duration.
 
-    ``arrive_day_offset`` is the ``+N`` marker of the stored arrival (0 without
-    one); ``duration_minutes`` adds a day per offset and one more when the
-    arrival still precedes the departure.
+    ``depart_time`` and ``arrive_time`` become padded, repaired ``HH:mm`` (NULL
+    when unreadable); ``arrive_day_offset`` is the ``+N`` marker of the stored
+    arrival (0 without one); ``duration_minutes`` adds a day per offset and one
+    more when the arrival still precedes the departure.
     """
     dep = repair_noon_midnight("depart_time")
     arr = repair_noon_midnight("arrive_time")
     offset = clock_day_offset("arrive_time")
-    return raw.select(
-        "id",
-        dep.alias("depart_time"),
-        arr.alias("arrive_time"),
-        offset.alias("arrive_day_offset"),
-        F.when(dep.isNotNull() & arr.isNotNull(), trip_minutes(dep, arr, offset))
-        .cast("int")
-        .alias("duration_minutes"),
+    duration = F.when(dep.isNotNull() & arr.isNotNull(), trip_minutes(dep, arr, offset)).cast("int")
+    return raw.withColumns(
+        {
+            "arrive_day_offset": offset,
+            "duration_minutes": duration,
+        }
+    ).withColumns({"depart_time": dep, "arrive_time": arr})
+
+
+def repaired_clocks(raw: DataFrame) -> DataFrame:
+    """Per offer id: repaired clocks, arrival day offset and trip duration."""
+    return with_repaired_clocks(raw).select(
+        "id", "depart_time", "arrive_time", "arrive_day_offset", "duration_minutes"
     )
 
 
