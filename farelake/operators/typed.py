@@ -9,7 +9,7 @@ with the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.parsing import (
@@ -23,25 +23,30 @@ from farelake.functions.parsing import (
 from farelake.schemas import MAX_LENGTHS, RAW_COLUMNS
 
 
-def typed_offers(raw: DataFrame) -> DataFrame:
-    """One typed row per raw row: dates, bigint price, padded ``HH:mm`` clocks.
-
-    Text columns (route, company) are kept exactly as stored. Clock hours are
-    not repaired here; see :func:`repaired_clocks`.
-    """
-    return raw.select(
-        "id",
-        "departure",
-        "arrival",
+def typed_columns() -> list[Column]:
+    """Typed versions of the nine raw columns (plus the arrival day offset), in order."""
+    return [
+        F.col("departure"),
+        F.col("arrival"),
         parse_mixed_date("date_leave").alias("date_leave"),
         parse_mixed_date("date_return").alias("date_return"),
         pad_clock("depart_time").alias("depart_time"),
         pad_clock("arrive_time").alias("arrive_time"),
         clock_day_offset("arrive_time").alias("arrive_day_offset"),
-        "company",
+        F.col("company"),
         parse_price("price").alias("price"),
         parse_mixed_date("scraping_date").alias("scraping_date"),
-    )
+    ]
+
+
+def typed_offers(raw: DataFrame, keys: tuple[str, ...] = ("id",)) -> DataFrame:
+    """One typed row per raw row: dates, bigint price, padded ``HH:mm`` clocks.
+
+    ``keys`` are carried through unchanged. Text columns (route, company) are
+    kept exactly as stored. Clock hours are not repaired here; see
+    :func:`repaired_clocks`.
+    """
+    return raw.select(*keys, *typed_columns())
 
 
 def fare_facts(raw: DataFrame) -> DataFrame:
