@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.operators import airlines as air
-from farelake.operators import approx, fares, quality
+from farelake.operators import approx, fares, network, quality
 from farelake.operators.typed import fare_facts, repaired_clocks, typed_offers, validate_offers
 from farelake.sources.tables import read_table
 
@@ -170,3 +170,11 @@ def offers_with_airline_codes_job(spark: SparkSession, tables_dir: str) -> DataF
 
 def canonical_airline_names_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return air.canonical_airline_names(_flights(spark, tables_dir), read_table(spark, tables_dir, "airlines"))
+
+
+def route_reachability_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return network.route_reachability(_flights(spark, tables_dir))
+
+
+def cheapest_connection_paths_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return network.cheapest_connection_paths(_facts(spark, tables_dir))

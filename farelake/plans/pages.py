@@ -137,3 +137,21 @@ def page_day_fare_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     report = extraction.page_offer_report(spark.read.parquet(run.offers))
     write_partitions(with_run_date_partitions(report, PAGE_REPORT_RUN_DATE), f"{out_dir}/report")
     return report
+
+
+def unified_offer_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store, snapshots, dump and page offers as one typed history table."""
+    from farelake.operators.history import unified_offer_history
+    from farelake.sources.snapshots import snapshot_records
+    from farelake.sources.sqldump import dump_flights
+
+    out_dir = new_work_dir(spark, "history")
+    run = run_extraction(spark, read_table(spark, tables_dir, "result_pages"), _searches(spark, tables_dir), out_dir)
+    history = unified_offer_history(
+        read_table(spark, tables_dir, "flights"),
+        snapshot_records(read_table(spark, tables_dir, "snapshot_lines")),
+        dump_flights(read_table(spark, tables_dir, "dump_lines")),
+        spark.read.parquet(run.offers),
+    )
+    history.write.mode("overwrite").partitionBy("source").parquet(f"{out_dir}/offer_history")
+    return spark.read.parquet(f"{out_dir}/offer_history").select(*history.columns)
