@@ -147,10 +147,14 @@ def _trim_all(c: Column) -> Column:
     return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
 
 
-def offers_from_cards(cards: DataFrame, searches: DataFrame) -> DataFrame:
-    """Nine-column offers (plus keys) from chosen cards and their searches."""
+def offers_from_cards(cards: DataFrame, searches: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Nine-column offers (plus keys) from chosen cards and their searches.
+
+    ``keep`` names extra card columns to carry along, such as ``page_id``.
+    """
     price = F.col("price_text")
     return cards.join(searches.select("search_id", *SEARCH_COLUMNS, "observed_on"), "search_id").select(
+        *keep,
         "search_id",
         "attempt",
         "card_pos",
