@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.operators import airlines as air
-from farelake.operators import approx, fares, network, quality
+from farelake.operators import approx, fares, models, network, quality
 from farelake.operators.typed import fare_facts, repaired_clocks, typed_offers, validate_offers
 from farelake.sources.tables import read_table
 
@@ -178,3 +178,19 @@ def route_reachability_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cheapest_connection_paths_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return network.cheapest_connection_paths(_facts(spark, tables_dir))
+
+
+def fare_prediction_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.fare_prediction_model(_flights(spark, tables_dir))
+
+
+def price_drop_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.price_drop_forecast(_flights(spark, tables_dir))
+
+
+def fare_level_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.fare_level_clusters(_flights(spark, tables_dir))
+
+
+def offer_anomaly_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.offer_anomaly_scores(_flights(spark, tables_dir))
