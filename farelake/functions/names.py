@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Ship this module's code inside the serialized UDFs, so executors need no
 # installed copy of the package.
@@ -34,12 +35,12 @@ def fold_name(text: str | None, strip: str = "both") -> str | None:
     return folded.rstrip(" ") if strip == "right" else folded.strip(" ")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _fold_both(names: pd.Series) -> pd.Series:
     return names.map(lambda s: fold_name(s, "both"), na_action="ignore")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _fold_right(names: pd.Series) -> pd.Series:
     return names.map(lambda s: fold_name(s, "right"), na_action="ignore")
 
