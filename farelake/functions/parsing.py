@@ -18,8 +18,10 @@ ColumnLike = Column | str
 # grouped in threes by commas, then optional spaces.
 PRICE_PATTERN = r"^\h*\p{Sc}?(\d{1,3}(?:,\d{3})*+|\d++)\h*$"
 
-ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
-DAY_FIRST_DATE_PATTERN = r"^\d{2}/\d{2}/\d{4}$"
+# Dates with two-digit day and month and a four-digit year other than 0000
+# (the Gregorian calendar has no year zero).
+ISO_DATE_PATTERN = r"^(?!0000)\d{4}-\d{2}-\d{2}$"
+DAY_FIRST_DATE_PATTERN = r"^\d{2}/\d{2}/(?!0000)\d{4}$"
 
 # A stored 24-hour clock: H:mm or HH:mm, optionally followed by " +N" days.
 STORED_CLOCK_PATTERN = r"^(\d{1,2}):(\d{2})(?: \+(\d+))?$"
@@ -46,35 +48,31 @@ def parse_price(c: ColumnLike) -> Column:
     spaces. Sentinels, fractions, negatives, bad grouping and overflow give NULL.
     """
     digits = F.regexp_extract(_col(c), PRICE_PATTERN, 1)
-    return F.regexp_replace(digits, ",", "").try_cast("bigint")
+    return F.replace(digits, F.lit(","), F.lit("")).try_cast("bigint")
 
 
 def parse_mixed_date(c: ColumnLike) -> Column:
     """``yyyy-MM-dd`` or ``dd/MM/yyyy`` text naming a real day to a date."""
     c = _col(c)
-    return _real_day(
-        F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd")).when(
-            c.rlike(DAY_FIRST_DATE_PATTERN), F.try_to_date(c, "dd/MM/yyyy")
-        )
+    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd")).when(
+        c.rlike(DAY_FIRST_DATE_PATTERN), F.try_to_date(c, "dd/MM/yyyy")
     )
 
 
 def parse_iso_date(c: ColumnLike) -> Column:
     """``yyyy-MM-dd`` text naming a real day to a date, else NULL."""
     c = _col(c)
-    return _real_day(F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd")))
-
-
-def _real_day(d: Column) -> Column:
-    # The Gregorian calendar has no year zero.
-    return F.when(F.year(d) >= 1, d)
+    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def _stored_clock_parts(c: Column) -> tuple[Column, Column, Column, Column]:
-    hour = F.regexp_extract(c, STORED_CLOCK_PATTERN, 1).try_cast("int")
-    minute = F.regexp_extract(c, STORED_CLOCK_PATTERN, 2).try_cast("int")
-    offset = F.regexp_extract(c, STORED_CLOCK_PATTERN, 3)
-    ok = c.rlike(STORED_CLOCK_PATTERN) & (hour <= 23) & (minute <= 59)
+    # One regular expression checks the shape; plain string functions then cut
+    # the parts out of the validated text.
+    shaped = c.rlike(STORED_CLOCK_PATTERN)
+    hour = F.substring_index(c, ":", 1).try_cast("int")
+    minute = F.substring(F.substring_index(c, ":", -1), 1, 2).try_cast("int")
+    offset = F.when(F.contains(c, F.lit("+")), F.substring_index(c, "+", -1)).otherwise(F.lit(""))
+    ok = shaped & (hour <= 23) & (minute <= 59)
     return ok, hour, minute, offset
 
 

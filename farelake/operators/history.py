@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.parsing import parse_iso_date, parse_price
-from farelake.operators.typed import typed_columns
+from farelake.operators.typed import typed_offers
 
 HISTORY_COLUMNS = (
     "source",
@@ -25,7 +25,8 @@ HISTORY_COLUMNS = (
 
 
 def _typed(df: DataFrame, source: str, key) -> DataFrame:
-    return df.select(F.lit(source).alias("source"), key.alias("source_key"), *typed_columns())
+    tagged = df.withColumns({"source": F.lit(source), "source_key": key})
+    return typed_offers(tagged, keys=("source", "source_key"))
 
 
 def unified_offer_history(

@@ -9,6 +9,8 @@ with the Parquet scan.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,30 +25,54 @@ from farelake.functions.parsing import (
 from farelake.schemas import MAX_LENGTHS, RAW_COLUMNS
 
 
-def typed_columns() -> list[Column]:
-    """Typed versions of the nine raw columns (plus the arrival day offset), in order."""
-    return [
-        F.col("departure"),
-        F.col("arrival"),
-        parse_mixed_date("date_leave").alias("date_leave"),
-        parse_mixed_date("date_return").alias("date_return"),
-        pad_clock("depart_time").alias("depart_time"),
-        pad_clock("arrive_time").alias("arrive_time"),
-        clock_day_offset("arrive_time").alias("arrive_day_offset"),
-        F.col("company"),
-        parse_price("price").alias("price"),
-        parse_mixed_date("scraping_date").alias("scraping_date"),
-    ]
+def with_parsed(df: DataFrame, keep: Sequence[str], parsed: dict[str, Column], order: Sequence[str]) -> DataFrame:
+    """Columns ``keep`` as they are plus ``parsed`` values, in ``order``.
+
+    The parsed values come out of a one-row generator. A filter on them (say,
+    "price is not NULL") then runs on the computed values instead of being
+    inlined below the projection, which would parse every text twice and, for
+    a small table spread over the cluster, before the spreading exchange.
+    Pass-through columns stay outside the generator, so unused ones are still
+    pruned from the scan and filters on them still reach it.
+    """
+    values = F.inline(F.array(F.struct(*[expr.alias(name) for name, expr in parsed.items()])))
+    return df.select(*keep, values).select(*order)
+
+
+def _typed_values() -> dict[str, Column]:
+    return {
+        "date_leave": parse_mixed_date("date_leave"),
+        "date_return": parse_mixed_date("date_return"),
+        "depart_time": pad_clock("depart_time"),
+        "arrive_time": pad_clock("arrive_time"),
+        "arrive_day_offset": clock_day_offset("arrive_time"),
+        "price": parse_price("price"),
+        "scraping_date": parse_mixed_date("scraping_date"),
+    }
+
+
+TYPED_COLUMNS = (
+    "departure",
+    "arrival",
+    "date_leave",
+    "date_return",
+    "depart_time",
+    "arrive_time",
+    "arrive_day_offset",
+    "company",
+    "price",
+    "scraping_date",
+)
 
 
-def typed_offers(raw: DataFrame, keys: tuple[str, ...] = ("id",)) -> DataFrame:
+def typed_offers(raw: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
     """One typed row per raw row: dates, bigint price, padded ``HH:mm`` clocks.
 
     ``keys`` are carried through unchanged. Text columns (route, company) are
     kept exactly as stored. Clock hours are not repaired here; see
     :func:`repaired_clocks`.
     """
-    return raw.select(*keys, *typed_columns())
+    return with_parsed(raw, [*keys, "departure", "arrival", "company"], _typed_values(), [*keys, *TYPED_COLUMNS])
 
 
 def fare_facts(raw: DataFrame) -> DataFrame:
@@ -55,18 +81,16 @@ def fare_facts(raw: DataFrame) -> DataFrame:
     This is the input of the fare analytics: routes, companies and clock text
     compare exactly as stored, while dates and fares compare as values.
     """
-    return raw.select(
-        "id",
-        "departure",
-        "arrival",
-        parse_mixed_date("date_leave").alias("date_leave"),
-        parse_mixed_date("date_return").alias("date_return"),
-        "depart_time",
-        "arrive_time",
-        "company",
-        parse_price("price").alias("price"),
-        parse_mixed_date("scraping_date").alias("scraping_date"),
-    )
+    parsed = {
+        "date_leave": parse_mixed_date("date_leave"),
+        "date_return": parse_mixed_date("date_return"),
+        "price": parse_price("price"),
+        "scraping_date": parse_mixed_date("scraping_date"),
+    }
+    keep = ["id", "departure", "arrival", "depart_time", "arrive_time", "company"]
+    order = ["id", "departure", "arrival", "date_leave", "date_return", "depart_time", "arrive_time",
+             "company", "price", "scraping_date"]
+    return with_parsed(raw, keep, parsed, order)
 
 
 def with_repaired_clocks(raw: DataFrame) -> DataFrame:
@@ -81,12 +105,10 @@ def with_repaired_clocks(raw: DataFrame) -> DataFrame:
     arr = repair_noon_midnight("arrive_time")
     offset = clock_day_offset("arrive_time")
     duration = F.when(dep.isNotNull() & arr.isNotNull(), trip_minutes(dep, arr, offset)).cast("int")
-    return raw.withColumns(
-        {
-            "arrive_day_offset": offset,
-            "duration_minutes": duration,
-        }
-    ).withColumns({"depart_time": dep, "arrive_time": arr})
+    parsed = {"depart_time": dep, "arrive_time": arr, "arrive_day_offset": offset, "duration_minutes": duration}
+    keep = [c for c in raw.columns if c not in ("depart_time", "arrive_time")]
+    order = [*raw.columns, "arrive_day_offset", "duration_minutes"]
+    return with_parsed(raw, keep, parsed, order)
 
 
 def repaired_clocks(raw: DataFrame) -> DataFrame:

@@ -9,6 +9,21 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a scan that yields fewer splits than the cluster has cores.
+
+    A small table stored as one Parquet row group is read by a single task,
+    and every expression fused into the scan (all the text parsing) would run
+    in that task. Spreading it first uses every core. Large tables already
+    have at least as many splits as cores and are returned unchanged, so no
+    shuffle is added at scale. Column pruning and filters still reach the scan.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Scan ``<tables_dir>/<name>.parquet``; Catalyst prunes columns and pushes filters."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    return spread(spark.read.parquet(table_path(tables_dir, name)))
