@@ -52,17 +52,27 @@ def parse_price(c: ColumnLike) -> Column:
 
 
 def parse_mixed_date(c: ColumnLike) -> Column:
-    """``yyyy-MM-dd`` or ``dd/MM/yyyy`` text naming a real day to a date."""
+    """``yyyy-MM-dd`` or ``dd/MM/yyyy`` text naming a real day to a date.
+
+    The regular expression fixes the shape; the date cast then rejects days
+    that do not exist (``31/02/2024``). A day-first text is rearranged to ISO
+    order first, which avoids a date formatter per row.
+    """
     c = _col(c)
-    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd")).when(
-        c.rlike(DAY_FIRST_DATE_PATTERN), F.try_to_date(c, "dd/MM/yyyy")
+    day_first_as_iso = F.concat(F.substring(c, 7, 4), F.lit("-"), F.substring(c, 4, 2), F.lit("-"), F.substring(c, 1, 2))
+    return F.when(c.rlike(ISO_DATE_PATTERN), c.try_cast("date")).when(
+        c.rlike(DAY_FIRST_DATE_PATTERN), day_first_as_iso.try_cast("date")
     )
 
 
 def parse_iso_date(c: ColumnLike) -> Column:
     """``yyyy-MM-dd`` text naming a real day to a date, else NULL."""
     c = _col(c)
-    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(ISO_DATE_PATTERN), c.try_cast("date"))
+
+
+def _two_digits(n: Column) -> Column:
+    return F.lpad(n.cast("string"), 2, "0")
 
 
 def _stored_clock_parts(c: Column) -> tuple[Column, Column, Column, Column]:
@@ -79,7 +89,7 @@ def _stored_clock_parts(c: Column) -> tuple[Column, Column, Column, Column]:
 def pad_clock(c: ColumnLike) -> Column:
     """Stored ``H:mm``/``HH:mm`` (optional `` +N``) to ``HH:mm``, hour unchanged."""
     ok, hour, minute, _ = _stored_clock_parts(_col(c))
-    return F.when(ok, F.format_string("%02d:%02d", hour, minute))
+    return F.when(ok, F.concat(_two_digits(hour), F.lit(":"), _two_digits(minute)))
 
 
 def clock_day_offset(c: ColumnLike) -> Column:
@@ -100,7 +110,7 @@ def repair_noon_midnight(c: ColumnLike) -> Column:
     """
     ok, hour, minute, _ = _stored_clock_parts(_col(c))
     fixed = F.when(hour == 0, F.lit(12)).when(hour == 12, F.lit(0)).otherwise(hour)
-    return F.when(ok, F.format_string("%02d:%02d", fixed, minute))
+    return F.when(ok, F.concat(_two_digits(fixed), F.lit(":"), _two_digits(minute)))
 
 
 def clock_minutes(c: ColumnLike) -> Column:
@@ -140,7 +150,7 @@ def clock_24h(c: ColumnLike) -> Column:
     minute = F.regexp_extract(c, PAGE_CLOCK_PATTERN, 2).try_cast("int")
     pm = F.regexp_extract(c, PAGE_CLOCK_PATTERN, 3) == "PM"
     hour24 = hour % 12 + F.when(pm, F.lit(12)).otherwise(F.lit(0))
-    return F.when(page_clock_ok(c), F.format_string("%02d:%02d", hour24, minute))
+    return F.when(page_clock_ok(c), F.concat(_two_digits(hour24), F.lit(":"), _two_digits(minute)))
 
 
 def page_clock_day_offset(c: ColumnLike) -> Column:
