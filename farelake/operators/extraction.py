@@ -240,3 +240,11 @@ def page_offer_report(offers: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("offers"),
         )
     )
+
+
+def stamp_context(offers: DataFrame, observed_on, search_columns: dict | None = None) -> DataFrame:
+    """Put one run-wide observation day (and optional constant search fields) on every offer."""
+    stamped = offers.withColumn("scraping_date", F.lit(observed_on).cast("date"))
+    for name, value in (search_columns or {}).items():
+        stamped = stamped.withColumn(name, F.lit(value))
+    return stamped

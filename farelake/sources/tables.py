@@ -18,10 +18,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     have at least as many splits as cores and are returned unchanged, so no
     shuffle is added at scale. Column pruning and filters still reach the scan.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    return df.repartition(target) if splits < target else df
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

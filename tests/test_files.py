@@ -104,3 +104,22 @@ def test_export_round_trip_keeps_nulls_empties_and_spaces(spark, scratch_dir):
     assert sorted(back.collect()) == sorted(df.collect())
     prices = {r.id: r.price for r in back.collect()}
     assert prices == {1: "6,007,200", 2: "N/A", 3: None, 4: "", 5: ""}
+
+
+def test_csv_backfill_reads_files_by_position(spark, scratch_dir):
+    path = f"{scratch_dir}/offers_2025-07-02.csv"
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("Any,Header,Names\n" + GOOD + "\n" + 'AAA,BBB,d,d,t,t,"A, B",,s\n' + "AAA,short\n")
+    rows = snapshots.csv_backfill(spark, path).collect()
+    good = [r for r in rows if r._corrupt is None]
+    assert [(r.company, r.price) for r in good] == [("Nimbus Jet", "5,513,500"), ("A, B", "")]
+    assert [r._corrupt for r in rows if r._corrupt is not None] == ["AAA,short"]
+
+
+def test_union_batches_skips_failures_and_handles_none(spark):
+    from farelake.operators.batches import union_batches
+    from farelake.schemas import RAW_OFFER
+
+    one = spark.createDataFrame([tuple("x" * 9)], RAW_OFFER)
+    assert union_batches(spark, [None, one, one], RAW_OFFER).count() == 2
+    assert union_batches(spark, [], RAW_OFFER).count() == 0
