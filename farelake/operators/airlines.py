@@ -75,16 +75,9 @@ class DuplicateAirlineError(ValueError):
     """Two new airlines fold to the same name."""
 
 
-def seed_airlines(existing: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Existing airlines plus incoming ones whose folded name is new.
-
-    Names compare after canonical decomposition, removal of combining marks,
-    case folding and removal of trailing spaces. An incoming name already
-    present is skipped even if its code differs; two new rows folding to the
-    same name raise :class:`DuplicateAirlineError`.
-    """
-    current = existing.select("name", "code_name")
-    keys = current.select(name_key("name", "right").alias("_k"))
+def new_airlines(existing: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Incoming airlines whose folded name is not in the list yet (see :func:`seed_airlines`)."""
+    keys = existing.select(name_key("name", "right").alias("_k"))
     new = (
         incoming.select("name", "code_name")
         .withColumn("_k", name_key("name", "right"))
@@ -93,4 +86,15 @@ def seed_airlines(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     clash = new.groupBy("_k").count().where(F.col("count") > 1).limit(1).collect()
     if clash:
         raise DuplicateAirlineError(f"incoming airlines repeat a new name (folded: {clash[0]['_k']!r})")
-    return current.unionByName(new.drop("_k"))
+    return new.drop("_k")
+
+
+def seed_airlines(existing: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Existing airlines plus incoming ones whose folded name is new.
+
+    Names compare after canonical decomposition, removal of combining marks,
+    case folding and removal of trailing spaces. An incoming name already
+    present is skipped even if its code differs; two new rows folding to the
+    same name raise :class:`DuplicateAirlineError`.
+    """
+    return existing.select("name", "code_name").unionByName(new_airlines(existing, incoming))

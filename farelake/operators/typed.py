@@ -118,11 +118,11 @@ def repaired_clocks(raw: DataFrame) -> DataFrame:
     )
 
 
-def validate_offers(raw: DataFrame) -> DataFrame:
-    """Every raw offer with the sorted list of checks it fails.
+def validation_columns() -> tuple[Column, Column]:
+    """``(valid, problems)`` expressions over the raw offer columns.
 
-    ``valid`` is true when nothing fails except ``no_price``: an unavailable
-    fare is a legitimate offer.
+    ``problems`` is the sorted list of failed checks; ``valid`` is true when
+    nothing fails except ``no_price``: an unavailable fare is a legitimate offer.
     """
     dl, dr, sd = (parse_mixed_date(c) for c in ("date_leave", "date_return", "scraping_date"))
     null_field = F.greatest(*[F.col(c).isNull() for c in RAW_COLUMNS])
@@ -143,8 +143,18 @@ def validate_offers(raw: DataFrame) -> DataFrame:
         ("observed_after_leave", F.coalesce(sd > dl, F.lit(False))),
     ]
     problems = F.array_sort(F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks])))
-    return raw.select(
-        "id",
-        (F.size(F.filter(problems, lambda p: p != "no_price")) == 0).alias("valid"),
-        problems.alias("problems"),
-    )
+    valid = F.size(F.filter(problems, lambda p: p != "no_price")) == 0
+    return valid, problems
+
+
+def validate_offers(raw: DataFrame) -> DataFrame:
+    """Every raw offer with ``valid`` and the sorted list of checks it fails."""
+    valid, problems = validation_columns()
+    return raw.select("id", valid.alias("valid"), problems.alias("problems"))
+
+
+def validated_offers(raw: DataFrame) -> DataFrame:
+    """Typed offers together with ``valid`` and ``problems``, in one pass over the raw rows."""
+    valid, problems = validation_columns()
+    checked = raw.withColumns({"valid": valid, "problems": problems})
+    return typed_offers(checked, keys=("id", "valid", "problems"))

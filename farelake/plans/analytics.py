@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelake.operators import airlines as air
 from farelake.operators import approx, fares, models, network, quality
-from farelake.operators.typed import fare_facts, repaired_clocks, typed_offers, validate_offers
+from farelake.operators.typed import fare_facts, repaired_clocks, typed_offers, validated_offers
+from farelake.session import new_work_dir
 from farelake.sources.tables import read_table
 
 
@@ -34,8 +35,16 @@ def repair_noon_midnight_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_offers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every stored offer with the checks it fails."""
-    return validate_offers(_flights(spark, tables_dir))
+    """Check every stored offer; valid rows go to the typed table, the rest to quarantine.
+
+    One pass writes both, partitioned by ``valid``: ``valid=true`` is the
+    typed offer table and ``valid=false`` the quarantine with its problems.
+    """
+    out = new_work_dir(spark, "validated_offers")
+    checked = validated_offers(_flights(spark, tables_dir))
+    checked.write.partitionBy("valid").parquet(out)
+    stored = spark.read.schema(checked.schema).parquet(out)
+    return stored.select("id", "valid", "problems")
 
 
 def cheapest_offer_per_search_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,8 +165,10 @@ def unparsed_price_texts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_offers_latest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge every stored offer, in id order, into the table keyed by offer identity."""
-    return quality.merge_offers(None, typed_offers(_flights(spark, tables_dir)))
+    """Merge every stored offer, in id order, into the table keyed by offer identity, and store it."""
+    out = new_work_dir(spark, "merged_offers")
+    quality.merge_offers(None, typed_offers(_flights(spark, tables_dir))).write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def unknown_airlines_job(spark: SparkSession, tables_dir: str) -> DataFrame:

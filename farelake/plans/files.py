@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.parsing import strip_currency_if_present
-from farelake.operators.airlines import seed_airlines
+from farelake.operators.airlines import new_airlines
 from farelake.operators.fares import null_safe_join
 from farelake.operators.report import with_run_date_partitions
 from farelake.operators.text import word_count
@@ -94,13 +94,13 @@ def dump_table_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def seed_airlines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Add the dump's new airlines to the airline list and store the result."""
-    existing = read_table(spark, tables_dir, "airlines")
+    """Append the dump's new airlines to a copy of the airline table and return the table."""
+    existing = read_table(spark, tables_dir, "airlines").select("name", "code_name")
     incoming = sqldump.dump_companies(_dump(spark, tables_dir))
-    seeded = seed_airlines(existing, incoming)
-    out = new_work_dir(spark, "airlines")
-    seeded.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    table = new_work_dir(spark, "airlines")
+    existing.write.parquet(table)
+    new_airlines(spark.read.parquet(table), incoming).write.mode("append").parquet(table)
+    return spark.read.parquet(table)
 
 
 def dump_to_lake(spark: SparkSession, lines: DataFrame, lake_path: str, run_date: str) -> DataFrame:
