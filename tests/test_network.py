@@ -5,6 +5,8 @@ from __future__ import annotations
 import itertools
 
 from farelake.operators.network import cheapest_connection_paths, route_reachability
+from farelake.operators.typed import fare_facts
+from farelake.schemas import KEYED_RAW_OFFER
 
 # Invented routes: a cycle, a cheap two-leg detour, a tie in cost, a self loop,
 # an unpriced route and a NULL city.
@@ -22,10 +24,7 @@ EDGES = [
 ]
 
 
-def _facts(spark):
-    from farelake.operators.typed import fare_facts
-    from farelake.schemas import KEYED_RAW_OFFER
-
+def _raw(spark):
     rows = [(i, s, d, "2025-07-01", "2025-07-05", "7:00", "9:00", "Air", p, "2025-06-30") for i, (s, d, p) in enumerate(EDGES)]
     return spark.createDataFrame(rows, KEYED_RAW_OFFER)
 
@@ -46,14 +45,12 @@ def _brute(edges):
 
 
 def test_reachability_and_cheapest_paths(spark):
-    raw = _facts(spark)
+    raw = _raw(spark)
     hops = {(s, d): 1 for s, d, _ in EDGES if s and d and s != d}
     reach = {(r.origin, r.destination): r.legs for r in route_reachability(raw).collect()}
     expected = {k: v[1] for k, v in _brute(dict.fromkeys(hops, 1)).items()}
     assert reach == expected
 
-    from farelake.operators.typed import fare_facts
-
     priced = {}
     for s, d, p in EDGES:
         if s and d and s != d and p.isdigit():
