@@ -29,13 +29,20 @@ def _priced(facts: DataFrame, *required: str) -> DataFrame:
 
 
 def cheapest_offer_per_search_day(facts: DataFrame) -> DataFrame:
-    """Every offer at the lowest fare of its route, travel dates and day; ties kept."""
+    """Every offer at the lowest fare of its route, travel dates and day; ties kept.
+
+    The per-group minimum and count are a map-side combined aggregation, joined
+    back to the offers: one row per group, which adaptive execution broadcasts
+    when small or skew-splits when a group is hot. No group is sorted in a
+    single task.
+    """
     group = (*ROUTE_DATES, "scraping_date")
-    w = Window.partitionBy(*group)
+    priced = _priced(facts, *TRAVEL_DATES, "scraping_date")
+    best = priced.groupBy(*group).agg(
+        F.min("price").alias("_min"), F.count(F.lit(1)).alias("offers_in_group")
+    )
     return (
-        _priced(facts, *TRAVEL_DATES, "scraping_date")
-        .withColumn("_min", F.min("price").over(w))
-        .withColumn("offers_in_group", F.count(F.lit(1)).over(w))
+        null_safe_join(priced, best, group)
         .where(F.col("price") == F.col("_min"))
         .select(
             "id", *ROUTE, *TRAVEL_DATES, "scraping_date", "company", "depart_time", "price", "offers_in_group"
@@ -137,17 +144,21 @@ def unpriced_share_by_airline(facts: DataFrame) -> DataFrame:
 def lowest_fare_calendar(facts: DataFrame) -> DataFrame:
     """Lowest fare ever seen per route and travel dates, when and from whom.
 
-    A window marks the rows at the group's best price; the grouping that
-    follows reuses the window's partitioning, so the plan has one exchange.
+    Offers are first reduced to one row per day and company (map-side
+    combined), so the window that finds each search's best fare runs over a
+    few rows per day rather than over every offer.
     """
-    w = Window.partitionBy(*ROUTE_DATES)
-    at_best = F.col("price") == F.col("_best")
-    return (
+    per_day = (
         _priced(facts, *TRAVEL_DATES, "scraping_date")
-        .withColumn("_best", F.min("price").over(w))
+        .groupBy(*ROUTE_DATES, "scraping_date", "company")
+        .agg(F.min("price").alias("_m"))
+    )
+    at_best = F.col("_m") == F.col("_best")
+    return (
+        per_day.withColumn("_best", F.min("_m").over(Window.partitionBy(*ROUTE_DATES)))
         .groupBy(*ROUTE_DATES)
         .agg(
-            F.min("price").alias("best_price"),
+            F.min("_m").alias("best_price"),
             F.min(F.when(at_best, F.col("scraping_date"))).alias("first_seen"),
             F.array_sort(F.collect_set(F.when(at_best, F.col("company")))).alias("best_companies"),
             F.count_distinct("scraping_date").alias("days_observed"),
@@ -306,22 +317,25 @@ def search_fare_asof(searches: DataFrame, facts: DataFrame) -> DataFrame:
 def with_previous_day_fare(facts: DataFrame) -> DataFrame:
     """Priced offers with the lowest fare of the previous observation day.
 
-    Both windows partition on route and travel dates: the day-level minimum
-    window is clustered on a superset of those keys, so Spark plans a single
-    exchange. ``prev_date`` is the latest earlier day with priced offers.
+    ``prev_date`` is the latest earlier day with priced offers for the same
+    route and travel dates. Daily minima are aggregated first (one row per
+    search and day), the previous day comes from a window over those few rows,
+    and the result is joined back to the offers, so a hot search is never
+    sorted row by row in one task.
     """
-    by_search = Window.partitionBy(*ROUTE_DATES)
-    by_day = Window.partitionBy(*ROUTE_DATES, "scraping_date")
-    earlier = by_search.orderBy(F.unix_date("scraping_date")).rangeBetween(Window.unboundedPreceding, -1)
-    prev = F.max(F.struct(F.col("scraping_date").alias("d"), F.col("_day_min").alias("m"))).over(earlier)
-    return (
-        _priced(facts, *TRAVEL_DATES, "scraping_date")
-        .withColumn("_day_min", F.min("price").over(by_day))
-        .withColumn("_prev", prev)
-        .withColumn("prev_date", F.col("_prev.d"))
-        .withColumn("prev_min_price", F.col("_prev.m"))
-        .drop("_prev", "_day_min")
+    priced = _priced(facts, *TRAVEL_DATES, "scraping_date")
+    w = Window.partitionBy(*ROUTE_DATES).orderBy("scraping_date")
+    previous = (
+        priced.groupBy(*ROUTE_DATES, "scraping_date")
+        .agg(F.min("price").alias("_day_min"))
+        .select(
+            *ROUTE_DATES,
+            "scraping_date",
+            F.lag("scraping_date").over(w).alias("prev_date"),
+            F.lag("_day_min").over(w).alias("prev_min_price"),
+        )
     )
+    return null_safe_join(priced, previous, (*ROUTE_DATES, "scraping_date"))
 
 
 def fare_drop_alerts(facts: DataFrame) -> DataFrame:
