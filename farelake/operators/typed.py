@@ -118,27 +118,30 @@ def repaired_clocks(raw: DataFrame) -> DataFrame:
     )
 
 
-def validation_columns() -> tuple[Column, Column]:
+def validation_columns(parsed: dict[str, Column] | None = None) -> tuple[Column, Column]:
     """``(valid, problems)`` expressions over the raw offer columns.
 
     ``problems`` is the sorted list of failed checks; ``valid`` is true when
     nothing fails except ``no_price``: an unavailable fare is a legitimate offer.
+    ``parsed`` may supply already parsed values (keys as in the typed layer)
+    so the texts are not parsed a second time.
     """
-    dl, dr, sd = (parse_mixed_date(c) for c in ("date_leave", "date_return", "scraping_date"))
+    parsed = parsed or _typed_values()
+    dl, dr, sd = parsed["date_leave"], parsed["date_return"], parsed["scraping_date"]
     null_field = F.greatest(*[F.col(c).isNull() for c in RAW_COLUMNS])
     too_long = F.greatest(*[F.length(c) > n for c, n in MAX_LENGTHS.items()])
     bad_date = F.greatest(
         *[F.col(c).isNotNull() & p.isNull() for c, p in (("date_leave", dl), ("date_return", dr), ("scraping_date", sd))]
     )
     bad_time = F.greatest(
-        *[F.col(c).isNotNull() & pad_clock(c).isNull() for c in ("depart_time", "arrive_time")]
+        *[F.col(c).isNotNull() & parsed[c].isNull() for c in ("depart_time", "arrive_time")]
     )
     checks = [
         ("null_field", null_field),
         ("too_long", F.coalesce(too_long, F.lit(False))),
         ("bad_date", bad_date),
         ("bad_time", bad_time),
-        ("no_price", parse_price("price").isNull()),
+        ("no_price", parsed["price"].isNull()),
         ("return_before_leave", F.coalesce(dr < dl, F.lit(False))),
         ("observed_after_leave", F.coalesce(sd > dl, F.lit(False))),
     ]
@@ -154,7 +157,14 @@ def validate_offers(raw: DataFrame) -> DataFrame:
 
 
 def validated_offers(raw: DataFrame) -> DataFrame:
-    """Typed offers together with ``valid`` and ``problems``, in one pass over the raw rows."""
-    valid, problems = validation_columns()
-    checked = raw.withColumns({"valid": valid, "problems": problems})
-    return typed_offers(checked, keys=("id", "valid", "problems"))
+    """Typed offers together with ``valid`` and ``problems``, parsing every text once."""
+    names = {k: f"_typed_{k}" for k in _typed_values()}
+    both = with_parsed(
+        raw,
+        ["id", *RAW_COLUMNS],
+        {names[k]: v for k, v in _typed_values().items()},
+        ["id", *RAW_COLUMNS, *names.values()],
+    )
+    valid, problems = validation_columns({k: F.col(v) for k, v in names.items()})
+    typed = [F.col(names[c]).alias(c) if c in names else F.col(c) for c in TYPED_COLUMNS]
+    return both.select("id", valid.alias("valid"), problems.alias("problems"), *typed)
