@@ -150,7 +150,8 @@ class _CardParser(HTMLParser):
 
 def parse_cards(html: str | None, sel: CardSelectors = DEFAULT_SELECTORS) -> list[dict]:
     """All offer cards of one page, in document order, with their raw field texts."""
-    if not html:
+    if not html or sel.card_class not in html:
+        # Without the card class anywhere in the markup no card can exist.
         return []
     parser = _CardParser(sel)
     parser.feed(html)
