@@ -475,3 +475,37 @@ def route_observation_gaps(facts: DataFrame) -> DataFrame:
             "gap_days",
         )
     )
+
+
+def search_offer_yield(searches: DataFrame, facts: DataFrame) -> DataFrame:
+    """Per requested search: the offers stored for its route, travel dates and search day.
+
+    A scraping-completeness check from the store's side: ``offers`` and
+    ``priced`` count the stored rows (0 when none), ``min_price`` is their
+    lowest fare. Store rows are aggregated per search key first, so the join
+    is one row per search against one row per key.
+    """
+    stored = (
+        facts.dropna(subset=[*ROUTE_DATES, "scraping_date"])
+        .groupBy(*ROUTE_DATES, "scraping_date")
+        .agg(
+            F.count(F.lit(1)).alias("offers"),
+            F.count("price").alias("priced"),
+            F.min("price").alias("min_price"),
+        )
+    )
+    asked = searches.select(
+        "search_id",
+        "observed_on",
+        *ROUTE,
+        parse_iso_date("date_leave").alias("date_leave"),
+        parse_iso_date("date_return").alias("date_return"),
+        F.col("observed_on").alias("scraping_date"),
+    )
+    return asked.join(stored, [*ROUTE_DATES, "scraping_date"], "left").select(
+        "search_id",
+        "observed_on",
+        F.coalesce("offers", F.lit(0)).cast("bigint").alias("offers"),
+        F.coalesce("priced", F.lit(0)).cast("bigint").alias("priced"),
+        "min_price",
+    )

@@ -543,3 +543,17 @@ SELECT id, departure, arrival, date_leave, date_return, depart_time, arrive_time
        scraping_date
 FROM flights
 """
+
+SEARCH_OFFER_YIELD_SQL = (
+    WITH_TYPED_FLIGHTS
+    + f""", d AS (
+  SELECT departure, arrival, date_leave, date_return, scraping_date,
+         COUNT(*) AS offers, COUNT(price) AS priced, MIN(price) AS min_price
+  FROM t WHERE departure IS NOT NULL AND arrival IS NOT NULL AND date_leave IS NOT NULL
+        AND date_return IS NOT NULL AND scraping_date IS NOT NULL
+  GROUP BY ALL)
+SELECT s.search_id, s.observed_on, COALESCE(d.offers, 0) AS offers, COALESCE(d.priced, 0) AS priced, d.min_price
+FROM searches s LEFT JOIN d ON d.departure = s.departure AND d.arrival = s.arrival
+  AND d.date_leave = {_iso_date('s.date_leave')} AND d.date_return = {_iso_date('s.date_return')}
+  AND d.scraping_date = s.observed_on"""
+)

@@ -104,6 +104,10 @@ def search_fare_asof_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fares.search_fare_asof(searches, _facts(spark, tables_dir))
 
 
+def search_offer_yield_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fares.search_offer_yield(read_table(spark, tables_dir, "searches"), _facts(spark, tables_dir))
+
+
 def fare_drop_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fares.fare_drop_alerts(_facts(spark, tables_dir))
 

@@ -38,6 +38,7 @@ CASES = {
     "flight_duration_stats": (analytics.flight_duration_stats_job, ref.FLIGHT_DURATION_STATS_SQL),
     "departure_hour_profile": (analytics.departure_hour_profile_job, ref.DEPARTURE_HOUR_PROFILE_SQL),
     "search_fare_asof": (analytics.search_fare_asof_job, ref.SEARCH_FARE_ASOF_SQL),
+    "search_offer_yield": (analytics.search_offer_yield_job, ref.SEARCH_OFFER_YIELD_SQL),
     "fare_drop_alerts": (analytics.fare_drop_alerts_job, ref.FARE_DROP_ALERTS_SQL),
     "fare_outliers": (analytics.fare_outliers_job, ref.FARE_OUTLIERS_SQL),
     "airline_market_share": (analytics.airline_market_share_job, ref.AIRLINE_MARKET_SHARE_SQL),
