@@ -1,10 +1,12 @@
 """Fare analytics over offers with typed dates and prices (see ``fare_facts``).
 
 Routes (departure, arrival) and companies compare exactly as stored text.
-Every operator is a declarative DataFrame plan: grouped aggregations use
-map-side partial aggregation, and windows partition on keys that bound the
-size of one group (a route with its travel dates, never a whole route), so a
-route that carries a large share of the offers does not land in one task.
+Every operator is a declarative DataFrame plan. Group statistics are
+map-side combined aggregations, joined back to the offers where needed (one
+row per group, which adaptive execution broadcasts when small or skew-splits
+when hot). Windows run over already aggregated rows, or carry a group limit
+that Spark applies before the shuffle, so a route or airline holding a large
+share of the offers never lands row by row in one task.
 """
 
 from __future__ import annotations
@@ -28,6 +30,13 @@ def _priced(facts: DataFrame, *required: str) -> DataFrame:
     return facts.dropna(subset=["price", *required])
 
 
+def null_safe_join(left: DataFrame, right: DataFrame, keys: tuple[str, ...], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where NULL matches NULL; key columns are taken from the left."""
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys]
+    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
 def cheapest_offer_per_search_day(facts: DataFrame) -> DataFrame:
     """Every offer at the lowest fare of its route, travel dates and day; ties kept.
 
@@ -411,13 +420,6 @@ def fare_outliers(facts: DataFrame) -> DataFrame:
     ).select("id", *keys, "price", "group_median", (F.col("price") / F.col("group_median")).alias("ratio"))
 
 
-def null_safe_join(left: DataFrame, right: DataFrame, keys: tuple[str, ...], how: str = "inner") -> DataFrame:
-    """Equi-join on ``keys`` where NULL matches NULL; key columns are taken from the left."""
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    cond = [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys]
-    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
-
-
 def airline_market_share(facts: DataFrame) -> DataFrame:
     """Each airline's share of a route's offers (and priced offers) per month."""
     month_group = (*ROUTE, "month")
