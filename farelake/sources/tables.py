@@ -9,14 +9,20 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+# Largest scan (in splits of up to spark.sql.files.maxPartitionBytes) that is
+# worth a round-robin exchange to use more cores.
+MAX_SPREAD_SPLITS = 16
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin a scan that yields fewer splits than the cluster has cores.
+    """Round-robin a small scan that yields fewer splits than the cluster has cores.
 
     A small table stored as one Parquet row group is read by a single task,
     and every expression fused into the scan (all the text parsing) would run
-    in that task. Spreading it first uses every core. Large tables already
-    have at least as many splits as cores and are returned unchanged, so no
-    shuffle is added at scale. Column pruning and filters still reach the scan.
+    in that task. Spreading it first uses every core. Only scans of at most
+    ``MAX_SPREAD_SPLITS`` splits are spread, so the extra exchange moves at
+    most a couple of gigabytes; larger inputs already come in many splits and
+    are returned unchanged. Column pruning and cheap filters still reach the scan.
     """
     try:
         target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
@@ -24,7 +30,7 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     except Exception:
         # Sessions without RDD access (Spark Connect) keep the scan as it is.
         return df
-    return df.repartition(target) if splits < target else df
+    return df.repartition(target) if splits < target and splits <= MAX_SPREAD_SPLITS else df
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
