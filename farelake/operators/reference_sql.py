@@ -557,3 +557,73 @@ FROM searches s LEFT JOIN d ON d.departure = s.departure AND d.arrival = s.arriv
   AND d.date_leave = {_iso_date('s.date_leave')} AND d.date_return = {_iso_date('s.date_return')}
   AND d.scraping_date = s.observed_on"""
 )
+
+# CSV snapshot lines: a field is double-quoted (a doubled quote inside) or plain.
+_CSV_FIELD = '(?:"(?:[^"]|"")*"|[^,"]*)'
+
+BACKFILL_FROM_SNAPSHOTS_SQL = f"""
+WITH l AS (
+  SELECT file_name, line_no, regexp_replace(line, '\\r$', '') AS text FROM snapshot_lines),
+f AS (
+  SELECT file_name, line_no,
+         CASE WHEN regexp_full_match(text, '{_CSV_FIELD}(?:,{_CSV_FIELD})*')
+              THEN list_transform(regexp_extract_all(',' || text, ',("(?:[^"]|"")*"|[^,"]*)', 1),
+                   lambda x: CASE WHEN starts_with(x, '"') THEN replace(x[2:length(x) - 1], '""', '"') ELSE x END)
+         END AS fields
+  FROM l WHERE line_no <> 1 AND text <> '')
+SELECT file_name, line_no, fields[1] AS departure, fields[2] AS arrival, fields[3] AS date_leave,
+       fields[4] AS date_return, fields[5] AS depart_time, fields[6] AS arrive_time, fields[7] AS company,
+       fields[8] AS price, fields[9] AS scraping_date
+FROM f WHERE len(fields) = 9
+"""
+
+# Dump INSERT lines: tuples, values (quoted with backslash escapes, or bare) and escape tokens.
+_DUMP_VALUES_CTE = r"""
+WITH i AS (
+  SELECT line_no, line, regexp_extract(line, '^INSERT INTO `([^`]+)` VALUES ', 1) AS table_name,
+         regexp_extract_all(regexp_replace(line, '^INSERT INTO `[^`]+` VALUES ', ''),
+                            '\(((?:''(?:[^''\\]|\\.)*''|[^''()])*)\)', 1) AS tuples
+  FROM dump_lines WHERE regexp_matches(line, '^INSERT INTO `[^`]+` VALUES ')),
+t AS (
+  SELECT line_no, table_name, CAST(generate_subscripts(tuples, 1) AS INT) AS tuple_pos, unnest(tuples) AS tup
+  FROM i),
+v AS (
+  SELECT line_no, table_name, tuple_pos,
+         list_transform(regexp_extract_all(',' || tup, ',\s*(''(?:[^''\\]|\\.)*''|[^,'']*)', 1), lambda x:
+           CASE WHEN starts_with(x, '''') THEN array_to_string(list_transform(
+                  regexp_extract_all(x[2:length(x) - 1], '\\[\s\S]|[^\\]+', 0),
+                  lambda k: CASE WHEN starts_with(k, '\') THEN
+                       CASE k[2] WHEN 'n' THEN chr(10) WHEN 't' THEN chr(9) WHEN '0' THEN chr(0) ELSE k[2] END
+                       ELSE k END), '')
+                WHEN trim(x) = 'NULL' THEN NULL ELSE trim(x) END) AS vals
+  FROM t)
+"""
+
+LOAD_SQL_DUMP_SQL = (
+    _DUMP_VALUES_CTE
+    + """SELECT line_no, tuple_pos, vals[1] AS departure, vals[2] AS arrival, vals[3] AS date_leave,
+       vals[4] AS date_return, vals[5] AS depart_time, vals[6] AS arrive_time, vals[7] AS company,
+       vals[8] AS price, vals[9] AS scraping_date
+FROM v WHERE table_name = 'flights'"""
+)
+
+DUMP_TO_LAKE_SQL = (
+    _DUMP_VALUES_CTE
+    + """SELECT line_no, tuple_pos, vals[1] AS departure, vals[2] AS arrival, vals[3] AS date_leave,
+       vals[4] AS date_return, vals[5] AS depart_time, vals[6] AS arrive_time, vals[7] AS company,
+       vals[8] AS price, vals[9] AS scraping_date, '2025' AS year, '09' AS month, '01' AS day
+FROM v WHERE table_name = 'flights'"""
+)
+
+DUMP_TABLE_COUNTS_SQL = (
+    _DUMP_VALUES_CTE
+    + """, per_line AS (
+  SELECT i.table_name, i.line_no, length(i.line) AS chars, len(i.tuples) AS tuples,
+         (SELECT COUNT(*) FROM v, unnest(v.vals) AS u(x)
+          WHERE v.line_no = i.line_no AND x IS NULL) AS nulls
+  FROM i)
+SELECT table_name, COUNT(*) AS insert_lines, CAST(SUM(tuples) AS BIGINT) AS tuples,
+       CAST(SUM(nulls) AS BIGINT) AS null_values, CAST(MAX(chars) AS INT) AS max_line_chars,
+       MIN(line_no) AS first_line_no, MAX(line_no) AS last_line_no
+FROM per_line GROUP BY table_name"""
+)

@@ -58,6 +58,10 @@ CASES = {
     "route_reachability": (analytics.route_reachability_job, ref.ROUTE_REACHABILITY_SQL),
     "word_count": (files.word_count_job, ref.WORD_COUNT_SQL),
     "export_clean_offers": (files.export_clean_offers_job, ref.EXPORT_CLEAN_OFFERS_SQL),
+    "backfill_from_snapshots": (files.backfill_from_snapshots_job, ref.BACKFILL_FROM_SNAPSHOTS_SQL),
+    "load_sql_dump": (files.load_sql_dump_job, ref.LOAD_SQL_DUMP_SQL),
+    "dump_to_lake": (files.dump_to_lake_job, ref.DUMP_TO_LAKE_SQL),
+    "dump_table_counts": (files.dump_table_counts_job, ref.DUMP_TABLE_COUNTS_SQL),
 }
 
 
