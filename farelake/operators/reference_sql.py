@@ -627,3 +627,30 @@ SELECT table_name, COUNT(*) AS insert_lines, CAST(SUM(tuples) AS BIGINT) AS tupl
        MIN(line_no) AS first_line_no, MAX(line_no) AS last_line_no
 FROM per_line GROUP BY table_name"""
 )
+
+SNAPSHOT_FILE_CHECKS_SQL = f"""
+WITH l AS (
+  SELECT file_name, line_no, line, regexp_replace(line, '\\r$', '') AS text FROM snapshot_lines),
+k AS (
+  SELECT *, CASE WHEN line_no = 1 THEN 'header' WHEN text = '' THEN 'empty'
+                 WHEN regexp_full_match(text, '{_CSV_FIELD}(?:,{_CSV_FIELD})*')
+                      AND len(regexp_extract_all(',' || text, ',("(?:[^"]|"")*"|[^,"]*)', 1)) = 9 THEN 'record'
+                 ELSE 'bad' END AS kind
+  FROM l),
+p AS (
+  SELECT file_name, COUNT(*) AS lines,
+         COALESCE(BOOL_OR(line_no = 1 AND regexp_replace(text, '^' || chr(65279), '') =
+           'Departure City,Arrival City,Date Leave,Date Return,Departure Time,Arrival Time,Company,Price,Scraping Date'),
+           FALSE) AS header_ok,
+         COALESCE(BOOL_OR(line_no = 1 AND starts_with(line, chr(65279))), FALSE) AS bom,
+         COUNT(*) FILTER (WHERE ends_with(line, chr(13))) AS crlf_lines,
+         COUNT(*) FILTER (WHERE text = '') AS empty_lines,
+         COUNT(*) FILTER (WHERE kind = 'bad') AS bad_lines,
+         COUNT(*) FILTER (WHERE kind = 'record') AS records,
+         string_agg(line, chr(10) ORDER BY line_no) AS seq
+  FROM k GROUP BY file_name)
+SELECT a.file_name, a.lines, a.header_ok, a.bom, a.crlf_lines, a.empty_lines, a.bad_lines, a.records,
+       (SELECT MIN(b.file_name) FROM p b
+        WHERE b.file_name <> a.file_name AND b.lines = a.lines AND b.seq = a.seq) AS copy_of
+FROM p a
+"""

@@ -62,6 +62,7 @@ CASES = {
     "load_sql_dump": (files.load_sql_dump_job, ref.LOAD_SQL_DUMP_SQL),
     "dump_to_lake": (files.dump_to_lake_job, ref.DUMP_TO_LAKE_SQL),
     "dump_table_counts": (files.dump_table_counts_job, ref.DUMP_TABLE_COUNTS_SQL),
+    "snapshot_file_checks": (files.snapshot_file_checks_job, ref.SNAPSHOT_FILE_CHECKS_SQL),
 }
 
 
