@@ -8,12 +8,15 @@ from pyspark.sql import SparkSession
 
 # Settings every farelake job relies on: adaptive execution re-plans joins and
 # coalesces small shuffle partitions at run time, and dates are computed in UTC.
+# Arrow batches of 2,000 rows keep a batch of captured pages (up to ~15 KB
+# each) to about 30 MB in a Python worker.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
     "spark.ui.enabled": "false",
 }
 
