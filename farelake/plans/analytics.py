@@ -196,7 +196,11 @@ def cheapest_connection_paths_job(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def fare_prediction_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return models.fare_prediction_model(_flights(spark, tables_dir))
+    """Train the fare model, save the fitted pipeline for scoring, return its metrics."""
+    model, metrics = models.train_fare_model(_flights(spark, tables_dir))
+    if model is not None:
+        model.write().overwrite().save(new_work_dir(spark, "fare_model"))
+    return metrics
 
 
 def price_drop_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
