@@ -87,7 +87,7 @@ def test_clusters_and_anomaly_scores_cover_their_inputs(flights):
     routes = flights.dropna(subset=["departure", "arrival"]).select("departure", "arrival").distinct().count()
     assert len(clusters) <= routes and {r.cluster for r in clusters} <= {0, 1, 2}
     scores = models.offer_anomaly_scores(flights)
-    priced = models.offer_features(flights).count()
-    assert scores.count() == priced
-    top = scores.orderBy(F.col("anomaly_score").desc()).first()
-    assert abs(top.fare_z) > 3
+    assert scores.count() == flights.count()
+    assert scores.select("id").distinct().count() == flights.count()
+    top_fare = scores.where(F.col("fare_z").isNotNull()).orderBy(F.col("anomaly_score").desc()).first()
+    assert abs(top_fare.fare_z) > 3
