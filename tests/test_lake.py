@@ -62,3 +62,16 @@ def test_dump_to_lake_rerun_replaces_partition(spark, scratch_dir):
     dump_to_lake(spark, lines, lake, "2025-09-02")
     days = sorted(r.day for r in spark.read.schema(rows.schema).parquet(lake).collect())
     assert days == ["01", "01", "02", "02"]
+
+
+def test_several_incremental_loads_equal_one_full_load(spark, scratch_dir):
+    ids = list(range(1, 31))
+    full, parts = f"{scratch_dir}/full", f"{scratch_dir}/parts"
+    ingest_to_lake(spark, _source(spark, ids), full, "2024-03-01")
+    for upto, day in ((7, "2024-03-01"), (19, "2024-03-02"), (30, "2024-03-03")):
+        ingest_to_lake(spark, _source(spark, ids[:upto]), parts, day)
+        ingest_to_lake(spark, _source(spark, ids[:upto]), parts, day)
+    cols = KEYED_RAW_OFFER.names
+    one = sorted(tuple(r) for r in _lake(spark, full).select(*cols).collect())
+    many = sorted(tuple(r) for r in _lake(spark, parts).select(*cols).collect())
+    assert one == many and len(many) == 30
