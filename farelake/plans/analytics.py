@@ -13,7 +13,7 @@ from farelake.operators import airlines as air
 from farelake.operators import approx, fares, models, network, quality
 from farelake.operators.typed import fare_facts, repaired_clocks, typed_offers, validated_offers
 from farelake.session import new_work_dir
-from farelake.sources.tables import read_table
+from farelake.sources.tables import read_table, table_path
 
 
 def _flights(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -141,7 +141,13 @@ def approx_distinct_itineraries_job(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def sample_offers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx.sample_offers(_flights(spark, tables_dir), fraction=0.01, seed=42)
+    """A 1% Bernoulli sample drawn straight from the scan.
+
+    The scan is not spread over the cores first, so which rows are drawn
+    depends only on the input files and the seed, not on the cluster size.
+    """
+    raw = spark.read.parquet(table_path(tables_dir, "flights"))
+    return approx.sample_offers(raw, fraction=0.01, seed=42)
 
 
 def approx_top_routes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
