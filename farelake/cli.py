@@ -35,6 +35,7 @@ from farelake.sources.tables import read_table
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="farelake", description="Airfare ETL jobs on Spark")
+    parser.add_argument("--hive", action="store_true", help="register tables in the Hive metastore")
     sub = parser.add_subparsers(dest="command", required=True)
 
     report = sub.add_parser("report", help="store the daily fare report under the run date")
@@ -104,8 +105,9 @@ def run(spark: SparkSession, argv: Sequence[str]) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    spark = build_session(app_name="farelake")
-    run(spark, sys.argv[1:] if argv is None else argv)
+    argv = list(sys.argv[1:] if argv is None else argv)
+    spark = build_session(app_name="farelake", hive="--hive" in argv[:1])
+    run(spark, argv)
 
 
 if __name__ == "__main__":

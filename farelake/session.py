@@ -25,11 +25,18 @@ def build_session(
     app_name: str = "farelake",
     master: str | None = None,
     conf: dict[str, str] | None = None,
+    hive: bool = False,
 ) -> SparkSession:
-    """Create or reuse a session with farelake's recommended settings."""
+    """Create or reuse a session with farelake's recommended settings.
+
+    ``hive=True`` uses the cluster's Hive metastore as the catalog, so stored
+    reports stay registered by name for dashboards after the job ends.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if hive:
+        builder = builder.enableHiveSupport()
     for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
