@@ -1,4 +1,4 @@
-"""Command-line entry for the daily jobs, for ``spark-submit`` or ``python -m farelake.cli``.
+"""Command-line entry for the daily jobs, for ``spark-submit`` or ``python -m farelake.cli [--hive]``.
 
     report   --tables DIR --warehouse DIR --run-date YYYY-MM-DD [--scope all|run_date] [--by-route]
     ingest   --lake DIR --run-date YYYY-MM-DD (--source-parquet PATH | --jdbc-url URL --jdbc-table NAME)
@@ -106,7 +106,7 @@ def run(spark: SparkSession, argv: Sequence[str]) -> None:
 
 def main(argv: Sequence[str] | None = None) -> None:
     argv = list(sys.argv[1:] if argv is None else argv)
-    spark = build_session(app_name="farelake", hive="--hive" in argv[:1])
+    spark = build_session(app_name="farelake", hive=_parser().parse_args(argv).hive)
     run(spark, argv)
 
 
