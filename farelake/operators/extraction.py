@@ -80,20 +80,28 @@ def reject_text(card: Column) -> Column:
 
 
 def extraction_counts(parsed_pages: DataFrame) -> DataFrame:
-    """Per page: cards, and how many pass each cumulative check."""
+    """Per page: cards, and how many pass each cumulative check.
 
-    def count(i: int) -> Column:
-        return F.size(F.filter("cards", lambda c: _passes(c)[i])).cast("bigint")
+    Each card's checks are evaluated once (into an array of flags) and the
+    four counts are taken from those flags.
+    """
+    flags = F.transform(
+        "cards",
+        lambda c: F.struct(*[p.alias(n) for n, p in zip(("d", "a", "l", "p"), _passes(c))]),
+    )
+
+    def count(name: str) -> Column:
+        return F.size(F.filter("_flags", lambda f: f[name])).cast("bigint")
 
-    return parsed_pages.select(
+    return parsed_pages.withColumn("_flags", flags).select(
         "page_id",
         "search_id",
         "attempt",
         F.size("cards").cast("bigint").alias("cards"),
-        count(0).alias("departures"),
-        count(1).alias("arrivals"),
-        count(2).alias("airlines"),
-        count(3).alias("prices"),
+        count("d").alias("departures"),
+        count("a").alias("arrivals"),
+        count("l").alias("airlines"),
+        count("p").alias("prices"),
     )
 
 
