@@ -20,7 +20,7 @@ PRICE_CASES = [
     ("₫6,007,200", 6007200),
     ("6,007,200", 6007200),
     ("6007200", 6007200),
-    (" 6,007,200 ", 6007200),
+    ("\u00a06,007,200\u202f", 6007200),
     ("N/A", None),
     (" N/A", None),
     ("Price unavailable", None),
@@ -64,7 +64,8 @@ def test_parse_iso_date_rejects_day_first(spark):
 
 PAGE_CLOCK_CASES = [
     ("6:00 AM", "06:00", 0),
-    ("6:00 AM", "06:00", 0),
+    ("6:00\u202fAM", "06:00", 0),
+    ("6:00\u00a0AM", "06:00", 0),
     ("2:50 PM", "14:50", 0),
     ("12:10 AM", "00:10", 0),
     ("12:50 PM", "12:50", 0),
