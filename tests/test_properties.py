@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions import parsing as P
 
-SPACES = st.sampled_from(["", " ", " ", " ", "  "])
+SPACES = st.sampled_from(["", " ", "\u00a0", "\u202f", "  "])
 
 
 @st.composite
