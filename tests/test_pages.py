@@ -126,3 +126,19 @@ def test_page_report(parsed, searches):
     rows = {r.date_leave: r for r in extraction.page_offer_report(offers).collect()}
     assert rows[dt.date(2025, 7, 1)].min_price == 5338200 and rows[dt.date(2025, 7, 1)].offers == 2
     assert rows[dt.date(2025, 7, 2)].min_price is None and rows[dt.date(2025, 7, 2)].avg_price is None
+
+
+def test_run_extraction_writes_every_output(spark, searches, scratch_dir):
+    from farelake.plans.pages import run_extraction
+
+    pages = spark.createDataFrame(
+        [(10, 1, 1, page(card(), card(airline=None))), (20, 2, 1, page())],
+        "page_id bigint, search_id bigint, attempt int, html string",
+    )
+    run = run_extraction(spark, pages, searches, f"{scratch_dir}/extraction")
+    assert spark.read.parquet(run.offers).count() == 1
+    assert spark.read.parquet(run.rejects).count() == 1
+    assert {r.search_id for r in spark.read.parquet(run.exhausted).collect()} == {2, 3, 4}
+    assert spark.read.parquet(run.counts).count() == 2
+    snapshot = spark.read.option("header", True).csv(run.snapshots).collect()
+    assert [(r["Company"], r["Price"]) for r in snapshot] == [("Cobalt Airways", "5,338,200")]
