@@ -15,8 +15,10 @@ Layout:
 - ``operators``: DataFrame -> DataFrame analytics over typed offers.
 - ``plans``: end-to-end jobs over a folder of tables, one per published
   result, each taking ``(spark, tables_dir)``.
-- ``streaming``: Structured Streaming versions of the ingestion and report
-  jobs.
+- ``streaming``: Structured Streaming versions of the ingestion, report,
+  extraction and alert jobs.
+- ``cli``: command-line entry for the daily report, ingest, export and
+  extraction runs (``python -m farelake.cli --help``).
 """
 
 __version__ = "0.1.0"
