@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from farelake.llm.storage import stored
 
 
-def connected_components(links: DataFrame, nodes: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, nodes: DataFrame, passes: int | None = None) -> DataFrame:
     """``doc_id, component`` with the smallest id that each node can reach.
 
+    With ``passes`` it stops early: each label is then the id of some node that can be
+    reached, and labels of far nodes may still differ.
+
     Each pass gives every node the smallest label among its neighbours and then
     that label's own label, which halves the distance to the smallest id. Neighbour
     labels are minima, so a node with very many links is combined before the shuffle.
@@ -18,6 +21,7 @@ def connected_components(links: DataFrame, nodes: DataFrame) -> DataFrame:
     both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     both = stored(both.distinct(), "component-links")
     labels = stored(nodes.select("doc_id", F.col("doc_id").alias("component")), "component-labels")
+    done = 0
     while True:
         lowest = (
             both.join(labels.withColumnRenamed("doc_id", "b"), "b")
@@ -32,7 +36,7 @@ def connected_components(links: DataFrame, nodes: DataFrame) -> DataFrame:
             hooked.join(further, "via").select("doc_id", "old", F.least("via", "beyond").alias("component")),
             "component-labels",
         )
-        changed = not stepped.filter("component != old").isEmpty()
         labels = stepped.select("doc_id", "component")
-        if not changed:
+        done += 1
+        if done == passes or stepped.filter("component != old").isEmpty():
             return labels

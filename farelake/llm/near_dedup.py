@@ -14,11 +14,11 @@ be too many for large groups of near copies, so buckets are worked off in rounds
 * identical sets are one representative from the start;
 * in each round every bucket compares its members with one of them, its leader, and
   linked documents become one component;
-* what is left are buckets with members in several components. Their members that
-  are outside the bucket's largest component are compared with every member
-  of another component, once per pair.
+* what is left are buckets with members in several components. Their texts are compared
+  whenever they share one of their rarest shingles, which no two similar texts avoid.
 
-No link between different components remains unchecked in any bucket.
+So no link between different components of a bucket remains unchecked, and texts that are
+merely alike, such as heavily edited copies, are told apart without comparing them all.
 
 Defined results: a text with fewer than five words has its whole word sequence as
 its only shingle; null texts and texts without words have an empty set and are
@@ -46,9 +46,8 @@ GROUPS = 12
 ROWS = 2
 HASHES = 2 * GROUPS * ROWS
 LEADER_ROUNDS = 2
-# In the last step a pair is only compared in full when this many of its 48 minimum
-# hashes agree; a pair at 0.75 falls below that with a probability of about 1 in 10,000.
-MIN_AGREEING = 24
+# Size of the table of shingle counts, as a power of two.
+COUNT_BITS = 20
 
 _random = np.random.default_rng(20)
 _FLIP = _random.integers(0, 1 << 63, HASHES, dtype=np.uint64)
@@ -104,7 +103,7 @@ def _half_key(signature: str, group: Column, side: Column) -> Column:
 
 
 def bucket_members(reps: DataFrame) -> DataFrame:
-    """``bucket, i, j, doc_id, n_shingles`` for every table key that two documents can share.
+    """``bucket, doc_id, n_shingles`` for every table key that two documents can share.
 
     Half keys that only one document holds are dropped before keys are combined.
     """
@@ -126,10 +125,7 @@ def bucket_members(reps: DataFrame) -> DataFrame:
     pairs = held.select("doc_id", "n_shingles", F.explode(first).alias("a"), second.alias("second")).select(
         "doc_id", "n_shingles", "a", F.explode("second").alias("b")
     )
-    return pairs.select(
-        F.xxhash64("a.half", "a.key", "b.half", "b.key").alias("bucket"),
-        F.col("a.half").alias("i"), (F.col("b.half") - GROUPS).alias("j"), "doc_id", "n_shingles",
-    )
+    return pairs.select(F.xxhash64("a.half", "a.key", "b.half", "b.key").alias("bucket"), "doc_id", "n_shingles")
 
 
 def _similar_size(a: str, b: str) -> Column:
@@ -180,39 +176,93 @@ def _leader_pairs(members: DataFrame, labels: DataFrame, turn: int) -> DataFrame
     )
 
 
-def _open_pairs(members: DataFrame, labels: DataFrame, reps: DataFrame) -> DataFrame:
-    """Pairs of one bucket that are in different components, each once."""
-    labelled = members.join(labels, "doc_id")
-    parts = labelled.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("members"))
-    largest = parts.groupBy("bucket").agg(
-        F.count(F.lit(1)).alias("parts"), F.max(F.struct("members", "component")).alias("largest")
-    ).filter("parts > 1").select("bucket", F.col("largest.component").alias("main"))
-    rows = labelled.join(largest, "bucket").join(reps.select("doc_id", "signature"), "doc_id")
+def _shingle_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(1 << COUNT_BITS, np.int64)
+    for batch in batches:
+        for _, words, of_text in word_hashes(batch.column(1)):
+            sets = [np.unique(shingle_hashes(words[a:b], SHINGLE_WORDS)) for a, b in zip(of_text, of_text[1:])]
+            counts += np.bincount(_count_bucket(np.concatenate(sets)), minlength=len(counts))
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["bucket", "holders"])
+
+
+def _count_bucket(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
+
+
+def _rare_shingles(open_texts: DataFrame) -> DataFrame:
+    """``bucket, doc_id, component, n_shingles, place`` for the rarest quarter of each text's shingles.
+
+    Sets with a similarity of 0.75 share at least 75 % of either one's shingles. So with all
+    shingles in one common order, they share one among the first ``n - ceil(0.75 n) + 1``.
+    Any order is right; rare shingles first leaves the fewest texts to compare. The
+    order comes from counts in a table of fixed size.
+    """
+    rows = open_texts.select("doc_id", "text").mapInArrow(_shingle_counts, "bucket long, holders long")
+    totals = rows.groupBy("bucket").agg(F.sum("holders").alias("holders")).toArrow()
+    holders = np.zeros(1 << COUNT_BITS, np.int32)
+    holders[totals["bucket"].to_numpy()] = np.minimum(totals["holders"].to_numpy(), 2**31 - 1)
+    shared = open_texts.sparkSession.sparkContext.broadcast(holders)
+
+    def first_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, words, of_text in word_hashes(batch.column(1)):
+                chosen, sizes = [], []
+                for a, b in zip(of_text, of_text[1:]):
+                    shingles = np.unique(shingle_hashes(words[a:b], SHINGLE_WORDS))
+                    order = np.argsort(shared.value[_count_bucket(shingles)], kind="stable")
+                    chosen.append(shingles[order[: len(shingles) - -(-75 * len(shingles) // 100) + 1]])
+                    sizes.append(len(shingles))
+                lengths = [len(c) for c in chosen]
+                own = np.repeat(np.arange(len(chosen)), lengths)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(np.concatenate(chosen).astype(np.int64)),
+                        batch.column(0).take(pa.array(own + first)),
+                        batch.column(2).take(pa.array(own + first)),
+                        pa.array(np.array(sizes, np.int64)[own]),
+                        pa.array(np.concatenate([np.arange(n) for n in lengths])),
+                    ],
+                    names=["bucket", "doc_id", "component", "n_shingles", "place"],
+                )
+
+    return open_texts.select("doc_id", "text", "component").mapInArrow(
+        first_shingles, "bucket long, doc_id long, component long, n_shingles long, place long"
+    )
+
+
+def _open_pairs(members: DataFrame, labels: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs in different components that can still be similar enough.
+
+    Only texts in buckets with several components are looked at. Of the texts with one
+    rare shingle, those outside the largest component are paired with all others, if enough
+    shingles follow it in both: all that a pair shares comes after the first one it shares.
+    """
+    buckets = members.join(labels, "doc_id")
+    mixed = buckets.groupBy("bucket").agg(
+        F.min("component").alias("lowest"), F.max("component").alias("highest")
+    ).filter("lowest != highest")
+    open_labels = buckets.join(mixed, "bucket", "left_semi").select("doc_id", "component").distinct()
+    rare = stored(_rare_shingles(stored(texts.join(open_labels, "doc_id"), "near-open")), "near-rare")
+    main = (
+        rare.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("members"))
+        .groupBy("bucket").agg(F.count(F.lit(1)).alias("parts"), F.max(F.struct("members", "component")).alias("largest"))
+        .filter("parts > 1").select("bucket", F.col("largest.component").alias("main"))
+    )
+    rows = rare.join(main, "bucket")
     left = rows.filter("component != main").select(
-        "bucket", "i", "j", F.col("doc_id").alias("a"), F.col("component").alias("component_a"),
-        F.col("n_shingles").alias("size_a"), F.col("signature").alias("signature_a"),
+        "bucket", F.col("doc_id").alias("a"), F.col("component").alias("component_a"), F.col("n_shingles").alias("size_a"), (F.col("n_shingles") - F.col("place")).alias("rest_a"),
     )
     right = rows.select(
         F.col("bucket").alias("bucket_b"), F.col("doc_id").alias("b"), F.col("component").alias("component_b"),
-        F.col("n_shingles").alias("size_b"), F.col("signature").alias("signature_b"), "main",
+        F.col("n_shingles").alias("size_b"), (F.col("n_shingles") - F.col("place")).alias("rest_b"), "main",
     )
-    agree = F.zip_with("signature_a", "signature_b", lambda x, y: x == y)
-
-    def first_shared(side: int) -> Column:
-        groups = F.sequence(F.lit(0), F.lit(GROUPS - 1))
-        both = F.transform(groups, lambda g: F.forall(
-            F.slice(agree, ((g + side * GROUPS) * ROWS + 1).cast("int"), ROWS), lambda same: same))
-        return F.array_position(both, True) - 1
-
-    once = (F.col("component_b") == F.col("main")) | (F.col("a") < F.col("b"))
     return left.join(
         right,
         (F.col("bucket") == F.col("bucket_b"))
         & (F.col("component_a") != F.col("component_b"))
-        & once
-        & _similar_size("size_a", "size_b")
-        & (F.size(F.filter(agree, lambda same: same)) >= MIN_AGREEING)
-        & (first_shared(0) == F.col("i")) & (first_shared(1) == F.col("j")),
+        & ((F.col("component_b") == F.col("main")) | (F.col("a") < F.col("b")))
+        & (F.least("rest_a", "rest_b") * 175 >= (F.col("size_a") + F.col("size_b")) * 75),
     ).select("a", "b").distinct()
 
 
@@ -236,11 +286,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     labels = stored(involved.withColumn("component", F.col("doc_id")), "near-labels")
     links = None
     for turn in range(LEADER_ROUNDS + 1):
-        pairs = _leader_pairs(members, labels, turn) if turn < LEADER_ROUNDS else _open_pairs(members, labels, reps)
+        pairs = _leader_pairs(members, labels, turn) if turn < LEADER_ROUNDS else _open_pairs(members, labels, texts)
         found = stored(confirmed_links(pairs, texts), "near-links")
         if not found.isEmpty():
             links = found if links is None else links.unionByName(found)
-            labels = connected_components(links, involved)
+            if turn < LEADER_ROUNDS:
+                # These labels need not be final; they only save comparisons.
+                labels = connected_components(links, involved, passes=2)
+    if links is not None:
+        labels = connected_components(links, involved)
     of_set = sets.join(labels, sets["rep"] == labels["doc_id"], "left").select(
         *same, F.coalesce("component", "rep").alias("component_id")
     )
