@@ -26,6 +26,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -82,22 +83,25 @@ def _window_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...
     return seeds[owner[starts]].astype(np.int64), span_hash(prefix, starts, stops).astype(np.int64), own, starts - offsets[own], stops - offsets[own]
 
 
-def _first_and_later(key, content, doc, start) -> tuple[np.ndarray, np.ndarray]:
-    """Rows in order of key and content, and which of them have an earlier equal run."""
+def _first_and_later(key, content, doc, start, across: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Rows in order of key and content, and which of them have an earlier equal run.
+
+    With ``across`` a run only counts as repeated if the earlier one is in another text.
+    """
     order = np.lexsort((start, doc, content, key))
     key, content, doc, start = key[order], content[order], doc[order], start[order]
     new = np.append(True, (key[1:] != key[:-1]) | (content[1:] != content[:-1]))[: len(order)]
     leader = np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))
-    return order, (doc != doc[leader]) | (start != start[leader])
+    return order, (doc != doc[leader]) | ((start != start[leader]) & (not across))
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _runs(across: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids = batch.column(0).fill_null(LAST_ID).to_numpy()
+        ids, scopes = batch.column(0).to_numpy(), batch.column(2).to_numpy()
         for first, data, offsets in text_slices(batch.column(1)):
             key, content, text, start, stop = _window_runs(data, offsets)
-            doc = ids[first + text]
-            order, later = _first_and_later(key, content, doc, start)
+            doc, key = ids[first + text], key ^ scopes[first + text]
+            order, later = _first_and_later(key, content, doc, start, across)
             # Later copies are settled: they travel on under their own text's number, with content 0.
             key, content = np.where(later, doc[order], key[order]), np.where(later, 0, content[order] | 1)
             yield pa.RecordBatch.from_arrays(
@@ -106,14 +110,14 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compared(across: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Settle equal runs; input sorted by key. Key is null in settled rows of the result."""
     held: list[np.ndarray] = []
 
     def settle(columns: list[np.ndarray]) -> pa.RecordBatch:
         done = columns[1] == 0
         key, content, doc, start, stop = [c[~done] for c in columns]
-        order, later = _first_and_later(key, content, doc, start)
+        order, later = _first_and_later(key, content, doc, start, across)
         key, doc, start, stop = key[order], doc[order], start[order], stop[order]
         kept = np.flatnonzero(~later)
         # Of repeated rows one is enough.
@@ -158,22 +162,22 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shards(across: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sort the windows of whole keys, shard by shard; input sorted by key."""
     rows: list[tuple] = []
     size = 0
     for batch in batches:
         for row in zip(*[c.to_pylist() for c in batch.columns]):
             if size >= SHARD_BYTES and row[0] != rows[-1][0]:
-                yield _repeated_windows(rows)
+                yield _repeated_windows(rows, across)
                 rows, size = [], 0
             rows.append(row)
             size += len(row[3])
     if rows:
-        yield _repeated_windows(rows)
+        yield _repeated_windows(rows, across)
 
 
-def _repeated_windows(rows: list[tuple]) -> pa.RecordBatch:
+def _repeated_windows(rows: list[tuple], across: bool) -> pa.RecordBatch:
     text = np.frombuffer(b"".join(row[3] for row in rows), np.uint8)
     lengths = np.array([len(row[3]) for row in rows])
     begins = np.cumsum(lengths) - lengths
@@ -183,8 +187,8 @@ def _repeated_windows(rows: list[tuple]) -> pa.RecordBatch:
     order = order[order + LENGTH <= (begins + lengths)[own[order]]]
     group = np.cumsum(~repeats_predecessor(text, order, LENGTH))
     window_doc, window_start = doc[own[order]], start[own[order]] + order - begins[own[order]]
-    _, later = by = _first_and_later(group, np.zeros_like(group), window_doc, window_start)
-    found = by[0][later]
+    by_group, later = _first_and_later(group, np.zeros_like(group), window_doc, window_start, across)
+    found = by_group[later]
     # Neighbouring windows of one text become one span.
     found = found[np.lexsort((window_start[found], window_doc[found]))]
     d, s = window_doc[found], window_start[found]
@@ -193,19 +197,27 @@ def _repeated_windows(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(d[new]), pa.array(s[new]), pa.array(s[last] + LENGTH)], names=["doc_id", "start", "stop"])
 
 
-def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, start, stop``: byte spans to remove; they may touch and overlap."""
+def repeated_spans(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", scope_col: str | None = None, across: bool = False
+) -> DataFrame:
+    """``doc_id, start, stop``: byte spans to remove; they may touch and overlap.
+
+    With ``scope_col`` only texts with the same value there are compared, and with
+    ``across`` only different texts.
+    """
     rows = _texts(docs, id_col, text_col)
-    runs = rows.mapInArrow(_runs, RUNS).repartition("key").sortWithinPartitions("key")
-    compared = stored(runs.mapInArrow(_compared, "key long, doc_id long, start long, stop long"), "passage-runs")
+    scope = F.xxhash64(scope_col) if scope_col else F.lit(0).cast("long")
+    scoped = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(LAST_ID)), text_col, scope)
+    runs = scoped.mapInArrow(partial(_runs, across), RUNS).repartition("key").sortWithinPartitions("key")
+    compared = stored(runs.mapInArrow(partial(_compared, across), "key long, doc_id long, start long, stop long"), "passage-runs")
     pieces = (
         compared.filter("key IS NOT NULL").join(rows, "doc_id")
         .select("key", "start", "stop", "doc_id", "text")
         .mapInArrow(_cut_out, "key long, doc_id long, start long, piece binary")
         .repartition("key").sortWithinPartitions("key")
     )
-    partial = pieces.mapInArrow(_shards, "doc_id long, start long, stop long")
-    return compared.filter("key IS NULL").select("doc_id", "start", "stop").unionByName(partial)
+    in_part = pieces.mapInArrow(partial(_shards, across), "doc_id long, start long, stop long")
+    return compared.filter("key IS NULL").select("doc_id", "start", "stop").unionByName(in_part)
 
 
 def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
