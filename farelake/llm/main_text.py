@@ -162,13 +162,15 @@ def main_texts(pages: DataFrame) -> DataFrame:
         repeated_spans(streams.withColumn("row", -F.col("row")), "row", "outside", "host", across=True)
         .withColumn("doc_id", -F.col("doc_id"))
     )
-    unmarked = parsed.filter("article IS NULL AND outside != ''").select("row", "outside", "usable")
+    unmarked = parsed.filter("article IS NULL").select("row", "page_id", "url", "outside", "usable")
     spans = shared.groupBy(F.col("doc_id").alias("row")).agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    unique = unmarked.join(spans, "row", "left").select("row", "outside", "usable", "spans").mapInArrow(
-        _unique_blocks, "row long, unique string"
+    unique = unmarked.select("row", "outside", "usable").join(spans, "row", "left").mapInArrow(
+        _unique_blocks, "row long, text string"
+    )
+    # Only pages without a marked article take part in the joins.
+    return parsed.filter("article IS NOT NULL").select("page_id", "url", F.col("article").alias("text")).unionByName(
+        unmarked.select("row", "page_id", "url").join(unique, "row").select("page_id", "url", "text")
     )
-    text = F.coalesce("article", "unique", F.lit(""))
-    return parsed.join(unique, "row", "left").select("page_id", "url", text.alias("text"))
 
 
 def main_texts_job(spark: SparkSession, tables_dir: str) -> DataFrame:

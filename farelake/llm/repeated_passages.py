@@ -41,7 +41,7 @@ from farelake.sources.tables import table_path
 LENGTH = 100
 SEED = 32
 SPAN = LENGTH - SEED + 1
-SHARD_BYTES = 1 << 21
+SHARD_BYTES = 1 << 20
 LAST_ID = 2**63 - 1
 _PLACE_BITS = np.uint64(28)
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 
 # Texts are hashed in slices of about this many bytes, which bounds the scratch
 # arrays of a Python worker; one longer text is a slice of its own.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
