@@ -45,7 +45,7 @@ SHINGLE_WORDS = 5
 GROUPS = 12
 ROWS = 2
 HASHES = 2 * GROUPS * ROWS
-LEADER_ROUNDS = 2
+LEADER_ROUNDS = 1
 # Size of the table of shingle counts, as a power of two.
 COUNT_BITS = 20
 
