@@ -16,19 +16,19 @@ ColumnLike = Column | str
 # A fare: optional horizontal spaces (no-break ones included), one optional
 # currency symbol (Unicode category Sc), then digits that are either plain or
 # grouped in threes by commas, then optional spaces.
-PRICE_PATTERN = r"^\h*\p{Sc}?(\d{1,3}(?:,\d{3})*+|\d++)\h*$"
+PRICE_PATTERN = r"^\h*\p{Sc}?(\d{1,3}(?:,\d{3})*+|\d++)\h*\z"
 
 # Dates with two-digit day and month and a four-digit year other than 0000
 # (the Gregorian calendar has no year zero).
-ISO_DATE_PATTERN = r"^(?!0000)\d{4}-\d{2}-\d{2}$"
-DAY_FIRST_DATE_PATTERN = r"^\d{2}/\d{2}/(?!0000)\d{4}$"
+ISO_DATE_PATTERN = r"^(?!0000)\d{4}-\d{2}-\d{2}\z"
+DAY_FIRST_DATE_PATTERN = r"^\d{2}/\d{2}/(?!0000)\d{4}\z"
 
 # A stored 24-hour clock: H:mm or HH:mm, optionally followed by " +N" days.
-STORED_CLOCK_PATTERN = r"^(\d{1,2}):(\d{2})(?: \+(\d+))?$"
+STORED_CLOCK_PATTERN = r"^(\d{1,2}):(\d{2})(?: \+(\d+))?\z"
 
 # A clock as shown on a result page: h:mm, any whitespace, AM or PM, and an
 # optional "+N" day marker after it.
-PAGE_CLOCK_PATTERN = r"^[\s\h]*(\d{1,2}):(\d{2})[\s\h]*(AM|PM)[\s\h]*(?:\+(\d+))?[\s\h]*$"
+PAGE_CLOCK_PATTERN = r"^[\s\h]*(\d{1,2}):(\d{2})[\s\h]*(AM|PM)[\s\h]*(?:\+(\d+))?[\s\h]*\z"
 
 # The text a result page shows instead of a fare.
 PRICE_UNAVAILABLE = "Price unavailable"

@@ -42,8 +42,11 @@ def approx_distinct_itineraries(facts: DataFrame, rsd: float = 0.01) -> DataFram
 
 
 def sample_offers(raw: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Bernoulli sample: each row kept independently with probability ``fraction``."""
-    return raw.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Each row kept with probability ``fraction``, decided by a hash of its id and the seed.
+
+    The same seed gives the same rows however the table is stored or split.
+    """
+    return raw.where(F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1_000_000)) < F.lit(round(fraction * 1_000_000)))
 
 
 def approx_top_routes(raw: DataFrame, min_share: float = 0.05) -> DataFrame:

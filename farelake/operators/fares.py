@@ -110,7 +110,7 @@ def day_over_day_fare_change(facts: DataFrame) -> DataFrame:
         .withColumn("prev_scraping_date", F.lag("scraping_date").over(w))
         .withColumn("prev_min_price", F.lag("min_price").over(w))
         .withColumn("change", change)
-        .withColumn("change_pct", F.col("change") / F.col("prev_min_price") * F.lit(100.0))
+        .withColumn("change_pct", F.try_divide(F.col("change"), F.col("prev_min_price")) * F.lit(100.0))
     )
 
 
@@ -351,7 +351,7 @@ def fare_drop_alerts(facts: DataFrame) -> DataFrame:
     """Offers at least ten percent under the previous day's lowest fare."""
     return (
         with_previous_day_fare(facts)
-        .where(F.col("prev_min_price").isNotNull() & (F.col("price") * 10 <= F.col("prev_min_price") * 9))
+        .where(F.col("prev_min_price").isNotNull() & (F.col("price").cast("decimal(19,0)") * 10 <= F.col("prev_min_price").cast("decimal(19,0)") * 9))
         .select(
             "id",
             *ROUTE_DATES,
@@ -360,7 +360,7 @@ def fare_drop_alerts(facts: DataFrame) -> DataFrame:
             "price",
             "prev_date",
             "prev_min_price",
-            ((F.col("prev_min_price") - F.col("price")) / F.col("prev_min_price") * F.lit(100.0)).alias(
+            (F.try_divide(F.col("prev_min_price") - F.col("price"), F.col("prev_min_price")) * F.lit(100.0)).alias(
                 "drop_pct"
             ),
         )
@@ -417,7 +417,7 @@ def fare_outliers(facts: DataFrame) -> DataFrame:
     joined = null_safe_join(_priced(facts), medians, keys)
     return joined.where(
         (F.col("price") > F.col("group_median") * 3) | (F.col("price") * 3 < F.col("group_median"))
-    ).select("id", *keys, "price", "group_median", (F.col("price") / F.col("group_median")).alias("ratio"))
+    ).select("id", *keys, "price", "group_median", F.try_divide(F.col("price"), F.col("group_median")).alias("ratio"))
 
 
 def airline_market_share(facts: DataFrame) -> DataFrame:

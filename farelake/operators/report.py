@@ -20,9 +20,9 @@ from farelake.schemas import PARTITION_COLUMNS, REPORT_KEYS
 
 
 def exact_mean(price: Column | str) -> Column:
-    """Mean of the non-NULL values as bigint sum / count; NULL when there are none."""
+    """Mean of the non-NULL values, from a sum that can't overflow; NULL when there are none."""
     price = F.col(price) if isinstance(price, str) else price
-    return F.try_divide(F.sum(price), F.count(price)).cast("double")
+    return F.try_divide(F.sum(price.cast("decimal(19,0)")).cast("double"), F.count(price)).cast("double")
 
 
 def parse_run_date(run_date: str | dt.date) -> dt.date:

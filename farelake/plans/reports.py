@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelake.operators.report import cheapest_airline, daily_fare_report, run_date_filter
 from farelake.schemas import REPORT_KEYS
-from farelake.session import new_work_dir
+from farelake.session import table_dir
 from farelake.sinks.warehouse import store_table
 from farelake.sources.tables import read_table
 
@@ -33,7 +33,7 @@ def publish_report(
 def daily_fare_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lowest and average fare per leave date, return date, airline and day, for all history."""
     report = daily_fare_report(read_table(spark, tables_dir, "flights"), REPORT_RUN_DATE)
-    return publish_report(spark, report, "daily_report", new_work_dir(spark, "daily_report"), REPORT_RUN_DATE)
+    return publish_report(spark, report, "daily_report", table_dir(spark, "daily_report", tables_dir), REPORT_RUN_DATE)
 
 
 def daily_fare_report_for_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,14 +42,14 @@ def daily_fare_report_for_day_job(spark: SparkSession, tables_dir: str) -> DataF
         read_table(spark, tables_dir, "flights"), DAY_REFRESH_RUN_DATE, scope="run_date"
     )
     return publish_report(
-        spark, report, "daily_report_for_day", new_work_dir(spark, "daily_report_for_day"), DAY_REFRESH_RUN_DATE
+        spark, report, "daily_report_for_day", table_dir(spark, "daily_report_for_day", tables_dir), DAY_REFRESH_RUN_DATE
     )
 
 
 def route_fare_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report with the route added to its key, for several scraped routes."""
     report = daily_fare_report(read_table(spark, tables_dir, "flights"), REPORT_RUN_DATE, keys=ROUTE_REPORT_KEYS)
-    return publish_report(spark, report, "route_report", new_work_dir(spark, "route_report"), REPORT_RUN_DATE)
+    return publish_report(spark, report, "route_report", table_dir(spark, "route_report", tables_dir), REPORT_RUN_DATE)
 
 
 def report_cheapest_airline_job(spark: SparkSession, tables_dir: str) -> DataFrame:

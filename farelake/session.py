@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -70,3 +71,12 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique sub-folder of the shared folder for one job run."""
     return f"{shared_dir(spark)}/farelake/{name}/{uuid.uuid4().hex}"
+
+
+def table_dir(spark: SparkSession, name: str, tables_dir: str) -> str:
+    """The lasting folder of a published table that is derived from ``tables_dir``.
+
+    Every run finds the partitions that earlier runs stored.
+    """
+    source = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/farelake/tables/{source}/{name}"

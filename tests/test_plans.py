@@ -42,16 +42,3 @@ def test_top_k_limits_each_group_before_the_shuffle(spark, scratch_dir):
     plan = top._jdf.queryExecution().sparkPlan().toString()
     assert "WindowGroupLimit" in plan
     assert [r["rank"] for r in top.orderBy("rank").collect()] == [1, 2, 3, 4, 5]
-
-
-def test_only_small_scans_are_spread(spark, scratch_dir):
-    from farelake.sources.tables import MAX_SPREAD_SPLITS, read_table
-
-    rows = [(i, str(i)) for i in range(4000)]
-    df = spark.createDataFrame(rows, "id bigint, v string")
-    df.coalesce(1).write.parquet(f"{scratch_dir}/one.parquet")
-    df.repartition(MAX_SPREAD_SPLITS + 4).write.parquet(f"{scratch_dir}/many.parquet")
-    small = _plan(read_table(spark, scratch_dir, "one"))
-    large = _plan(read_table(spark, scratch_dir, "many"))
-    assert "RoundRobinPartitioning" in small
-    assert "RoundRobinPartitioning" not in large

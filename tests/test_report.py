@@ -95,3 +95,31 @@ def test_report_plan_prunes_columns_and_shuffles_once(spark, scratch_dir):
     assert "BatchEvalPython" not in physical and "ArrowEvalPython" not in physical
     day_filter = daily_fare_report(spark.read.parquet(path), "2024-03-01", scope="run_date")
     assert day_filter.count() == 2
+
+
+def test_extreme_fares_and_trailing_newlines_do_not_stop_reports(spark):
+    from farelake.functions.parsing import parse_mixed_date, parse_price
+    from farelake.operators.report import exact_mean
+    from farelake.sources.snapshots import without_carriage_return
+
+    huge = 9_000_000_000_000_000_000
+    fares = spark.createDataFrame([(huge,), (huge,)], "price bigint")
+    assert fares.agg(exact_mean("price").alias("m")).first()["m"] == float(huge)
+    texts = spark.createDataFrame([("6,000\n", "2025-07-02\n", "x\r\r")], "p string, d string, l string")
+    row = texts.select(parse_price("p").alias("p"), parse_mixed_date("d").alias("d"), without_carriage_return(texts.l).alias("l")).first()
+    assert (row["p"], row["d"], row["l"]) == (None, None, "x\r")
+
+
+def test_a_rerun_keeps_the_partitions_of_other_run_dates(spark, data_root):
+    from farelake.operators.report import daily_fare_report
+    from farelake.plans import reports
+    from farelake.session import table_dir
+    from farelake.sources.tables import read_table
+
+    tables = f"{data_root}/sf0.001"
+    other = daily_fare_report(read_table(spark, tables, "flights"), "2025-01-31")
+    reports.publish_report(spark, other, "daily_report", table_dir(spark, "daily_report", tables), "2025-01-31")
+    for _ in range(2):
+        count = reports.daily_fare_report_job(spark, tables).count()
+    stored = spark.table("daily_report").groupBy("year", "month", "day").count().collect()
+    assert len(stored) == 2 and {r["count"] for r in stored} == {count}
