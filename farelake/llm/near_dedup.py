@@ -9,10 +9,10 @@ instead of the 576 that separate keys would take. A pair at similarity 0.75 is
 missed by all tables with a probability of about 1 in 10,000.
 
 Links are confirmed on the full shingle sets. All pairs of a table's bucket would
-be too many for large groups of near copies, so buckets are worked off in rounds:
+be too many for large groups of near copies, so buckets are worked off in steps:
 
 * identical sets are one representative from the start;
-* in each round every bucket compares its members with one of them, its leader, and
+* every bucket compares its members with the one of smallest id, its leader, and
   linked documents become one component;
 * what is left are buckets with members in several components. Their texts are compared
   whenever they share one of their rarest shingles, which no two similar texts avoid.
@@ -23,8 +23,8 @@ merely alike, such as heavily edited copies, are told apart without comparing th
 Defined results: a text with fewer than five words has its whole word sequence as
 its only shingle; null texts and texts without words have an empty set and are
 linked with nothing; a null id is never a link target and forms its own component;
-rows that repeat an id are one document whose first set by size counts; an empty table gives
-an empty result.
+rows that repeat an id are one document, compared by the last of its texts in binary order;
+an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.llm.components import connected_components
+from farelake.llm.components import connected_components, neighbour_labels
 from farelake.llm.storage import stored
 from farelake.llm.tokens import mix, shingle_hashes, word_hashes
 from farelake.sources.tables import table_path
@@ -45,7 +45,6 @@ SHINGLE_WORDS = 5
 GROUPS = 12
 ROWS = 2
 HASHES = 2 * GROUPS * ROWS
-LEADER_ROUNDS = 1
 # Size of the table of shingle counts, as a power of two.
 COUNT_BITS = 20
 
@@ -160,17 +159,14 @@ def confirmed_links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.select("a", "text_a", "b", "text_b").mapInArrow(_confirmed, "a long, b long")
 
 
-def _leader_pairs(members: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
-    """Each bucket's members against one of them, where they aren't connected yet."""
-    labelled = members.join(labels, "doc_id")
-    order = F.col("doc_id") if turn == 0 else F.xxhash64("doc_id", F.lit(turn))
-    leaders = labelled.groupBy("bucket").agg(
-        F.min(F.struct(order.alias("at"), "doc_id", "n_shingles", "component")).alias("leader"),
-        F.min("component").alias("lowest"), F.max("component").alias("highest"),
-    ).filter("lowest != highest").select("bucket", "leader")
+def _leader_pairs(members: DataFrame) -> DataFrame:
+    """Each bucket's members against the one of smallest id."""
+    leaders = members.groupBy("bucket").agg(
+        F.min(F.struct("doc_id", "n_shingles")).alias("leader"), F.max("doc_id").alias("highest")
+    ).filter("leader.doc_id != highest").select("bucket", "leader")
     return (
-        labelled.join(leaders, "bucket")
-        .filter((F.col("component") != F.col("leader.component")) & _similar_size("n_shingles", "leader.n_shingles"))
+        members.join(leaders, "bucket")
+        .filter((F.col("doc_id") != F.col("leader.doc_id")) & _similar_size("n_shingles", "leader.n_shingles"))
         .select(F.col("leader.doc_id").alias("a"), F.col("doc_id").alias("b"))
         .distinct()
     )
@@ -271,30 +267,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     signed = stored(signatures(docs, id_col, text_col), "near-signatures")
     same = ["n_shingles", "set_a", "set_b"]
     filled = signed.filter("n_shingles > 0 AND doc_id IS NOT NULL")
-    sets = filled.groupBy(*same).agg(F.min("doc_id").alias("rep"))
-    sets = stored(sets, "near-sets")
-    reps = filled.join(
-        sets.select(*same, F.col("rep").alias("doc_id")), [*same, "doc_id"], "left_semi"
-    ).dropDuplicates(["doc_id"]).select("doc_id", "n_shingles", "signature")
+    first = F.min(F.struct("doc_id", "signature")).alias("first")
+    sets = stored(
+        filled.groupBy(*same).agg(first).select(*same, F.col("first.doc_id").alias("rep"), "first.signature"), "near-sets"
+    )
+    reps = sets.select(F.col("rep").alias("doc_id"), "n_shingles", "signature")
     members = stored(bucket_members(reps), "near-buckets")
-    involved = members.select("doc_id").distinct()
     texts = stored(
         docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-        .join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]),
+        .join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+        .groupBy("doc_id").agg(F.max("text").alias("text")),
         "near-texts",
     )
-    labels = stored(involved.withColumn("component", F.col("doc_id")), "near-labels")
-    links = None
-    for turn in range(LEADER_ROUNDS + 1):
-        pairs = _leader_pairs(members, labels, turn) if turn < LEADER_ROUNDS else _open_pairs(members, labels, texts)
-        found = stored(confirmed_links(pairs, texts), "near-links")
-        if not found.isEmpty():
-            links = found if links is None else links.unionByName(found)
-            if turn < LEADER_ROUNDS:
-                # These labels need not be final; they only save comparisons.
-                labels = connected_components(links, involved, passes=2)
-    if links is not None:
-        labels = connected_components(links, involved)
+    links = stored(confirmed_links(_leader_pairs(members), texts), "near-links")
+    # These labels need not be final; they only save comparisons.
+    labels = connected_components(links, neighbour_labels(links, members), passes=1)
+    others = stored(confirmed_links(_open_pairs(members, labels, texts), texts), "near-links")
+    labels = connected_components(links.unionByName(others), labels)
     of_set = sets.join(labels, sets["rep"] == labels["doc_id"], "left").select(
         *same, F.coalesce("component", "rep").alias("component_id")
     )

@@ -57,6 +57,34 @@ def test_exact_duplicates_keep_the_longest_text(docs, none):
     assert exact_dedup.exact_duplicates(none).count() == 0
 
 
+def _shingles(text: str) -> set[tuple[str, ...]]:
+    words = text.lower().split()
+    return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+
+
+def test_near_duplicates_equal_a_comparison_of_all_pairs(spark):
+    """Chains of edited copies: each is close to the one before, the ends are not."""
+    pick, texts = random.Random(5), []
+    for family in range(6):
+        words = _words(100 + family, 150).split()
+        for _ in range(12):
+            texts.append(" ".join(words))
+            for _ in range(pick.randint(0, 4)):
+                words[pick.randrange(len(words))] = f"edit{pick.randint(0, 10**9)}"
+    sets, lowest = [_shingles(t) for t in texts], list(range(len(texts)))
+    links = [
+        (i, j) for j in range(len(texts)) for i in range(j)
+        if 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j])
+    ]
+    for _ in texts:
+        for i, j in links:
+            lowest[i] = lowest[j] = min(lowest[i], lowest[j])
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    found = {r["doc_id"]: r for r in near_dedup.near_duplicates(rows).collect()}
+    assert [found[i]["component_id"] for i in range(len(texts))] == lowest
+    assert [found[i]["n_shingles"] for i in range(len(texts))] == [len(s) for s in sets]
+
+
 def test_near_duplicates_are_one_component(docs, none):
     found = {r["doc_id"]: r for r in near_dedup.near_duplicates(docs).collect()}
     assert {found[i]["component_id"] for i in (0, 1, 2)} == {0}
