@@ -28,7 +28,7 @@ from farelake.schemas import KEYED_RAW_OFFER, REPORT_KEYS
 from farelake.session import build_session
 from farelake.sinks.files import csv_export
 from farelake.sinks.warehouse import store_table
-from farelake.sources.jdbc import JdbcSource, jdbc_incremental_scan
+from farelake.sources.jdbc import JdbcSource, ReadSplit, jdbc_incremental_scan
 from farelake.sources.lake import ingest_to_lake
 from farelake.sources.tables import read_table
 
@@ -55,6 +55,10 @@ def _parser() -> argparse.ArgumentParser:
     src.add_argument("--jdbc-url")
     ingest.add_argument("--jdbc-table", default="flights")
     ingest.add_argument("--jdbc-driver")
+    ingest.add_argument(
+        "--jdbc-split", nargs=3, type=int, metavar=("LOWER", "UPPER", "PARTITIONS"),
+        help="read in parallel: so many range queries over the key between these values",
+    )
     ingest.add_argument("--jdbc-user-env", default="FARELAKE_DB_USER")
     ingest.add_argument("--jdbc-password-env", default="FARELAKE_DB_PASSWORD")
 
@@ -90,10 +94,11 @@ def run(spark: SparkSession, argv: Sequence[str]) -> None:
                 )
                 if v
             }
+            split = ReadSplit(args.key, *args.jdbc_split) if args.jdbc_split else None
             db = JdbcSource(url=args.jdbc_url, driver=args.jdbc_driver, properties=props)
 
             def source(mark):
-                return jdbc_incremental_scan(spark, db, args.jdbc_table, args.key, mark)
+                return jdbc_incremental_scan(spark, db, args.jdbc_table, args.key, mark, split)
 
         ingest_to_lake(spark, source, args.lake, args.run_date, key=args.key)
     elif args.command == "export":

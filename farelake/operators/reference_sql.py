@@ -654,3 +654,45 @@ SELECT a.file_name, a.lines, a.header_ok, a.bom, a.crlf_lines, a.empty_lines, a.
         WHERE b.file_name <> a.file_name AND b.lines = a.lines AND b.seq = a.seq) AS copy_of
 FROM p a
 """
+
+_WITH_TYPED_WATCHED = WITH_TYPED_FLIGHTS.replace("FROM flights", "FROM watched_offers")
+
+FARE_HISTORY_PERIODS_SQL = (
+    _WITH_TYPED_WATCHED
+    + """, d AS (
+  SELECT departure, arrival, date_leave, date_return, company, depart_time, scraping_date AS day, MIN(price) AS price
+  FROM t WHERE scraping_date IS NOT NULL GROUP BY ALL),
+n AS (
+  SELECT *, ROW_NUMBER() OVER w AS place,
+         ROW_NUMBER() OVER (PARTITION BY departure, arrival, date_leave, date_return, company, depart_time, price ORDER BY day) AS same
+  FROM d WINDOW w AS (PARTITION BY departure, arrival, date_leave, date_return, company, depart_time ORDER BY day)),
+p AS (
+  SELECT departure, arrival, date_leave, date_return, company, depart_time, price, place - same AS island,
+         MIN(day) AS valid_from, MAX(day) AS valid_to, COUNT(*) AS days_seen
+  FROM n GROUP BY ALL)
+SELECT departure, arrival, date_leave, date_return, company, depart_time, valid_from, valid_to, price, days_seen,
+       valid_to = MAX(valid_to) OVER (PARTITION BY departure, arrival, date_leave, date_return, company, depart_time) AS is_current
+FROM p"""
+)
+
+BOOKING_RULE_BACKTEST_SQL = (
+    _WITH_TYPED_WATCHED
+    + """, d AS (
+  SELECT departure, arrival, date_leave, date_return, scraping_date AS day, MIN(price) AS fare FROM t
+  WHERE price IS NOT NULL AND departure IS NOT NULL AND arrival IS NOT NULL AND date_leave IS NOT NULL
+    AND date_return IS NOT NULL AND scraping_date <= date_leave GROUP BY ALL),
+b AS (
+  SELECT *, LAG(fare) OVER (PARTITION BY departure, arrival, date_leave, date_return ORDER BY day) AS before FROM d),
+x AS (
+  SELECT departure, arrival, ARG_MIN(fare, day) AS f, ARG_MAX(fare, day) AS l, MIN(fare) AS m,
+         COALESCE(ARG_MIN(fare, day) FILTER (WHERE fare < before), ARG_MAX(fare, day)) AS c
+  FROM b GROUP BY departure, arrival, date_leave, date_return),
+r AS (
+  SELECT departure, arrival, 'first_day' AS rule, f AS first, f AS paid FROM x
+  UNION ALL SELECT departure, arrival, 'first_drop', f, c FROM x
+  UNION ALL SELECT departure, arrival, 'last_day', f, l FROM x
+  UNION ALL SELECT departure, arrival, 'lowest', f, m FROM x)
+SELECT departure, arrival, rule, COUNT(*) AS trips, CAST(AVG(paid) AS DOUBLE) AS avg_fare,
+       CAST((AVG(first) - AVG(paid)) / NULLIF(AVG(first), 0) * 100 AS DOUBLE) AS saving_pct
+FROM r GROUP BY departure, arrival, rule"""
+)

@@ -40,14 +40,13 @@ def parse_run_date(run_date: str | dt.date) -> dt.date:
 
 def with_run_date_partitions(df: DataFrame, run_date: str | dt.date) -> DataFrame:
     """Set constant, zero-padded ``year``, ``month``, ``day`` strings of the run date."""
+    return df.withColumns({column: F.lit(value) for column, value in run_date_partition(run_date).items()})
+
+
+def run_date_partition(run_date: str | dt.date) -> dict[str, str]:
+    """The run date's partition: its value for each partition column."""
     d = parse_run_date(run_date)
-    return df.withColumns(
-        {
-            "year": F.lit(f"{d.year:04d}"),
-            "month": F.lit(f"{d.month:02d}"),
-            "day": F.lit(f"{d.day:02d}"),
-        }
-    )
+    return dict(zip(PARTITION_COLUMNS, (f"{d.year:04d}", f"{d.month:02d}", f"{d.day:02d}")))
 
 
 def fare_report(facts: DataFrame, keys: Sequence[str] = REPORT_KEYS) -> DataFrame:
@@ -77,6 +76,9 @@ def daily_fare_report(
     if scope not in ("all", "run_date"):
         raise ValueError("scope must be 'all' or 'run_date'")
     d = parse_run_date(run_date)
+    if scope == "run_date":
+        # Both spellings of the day, as stored text, so that the scan skips other days.
+        raw = raw.where(F.col("scraping_date").isin(d.isoformat(), d.strftime("%d/%m/%Y")))
     facts = fare_facts(raw)
     if scope == "run_date":
         facts = facts.where(F.col("scraping_date") == F.lit(d))

@@ -157,7 +157,10 @@ def validate_offers(raw: DataFrame) -> DataFrame:
 
 
 def validated_offers(raw: DataFrame) -> DataFrame:
-    """Typed offers together with ``valid`` and ``problems``, parsing every text once."""
+    """Typed offers together with ``valid`` and ``problems``, parsing every text once.
+
+    Rows that fail a check also keep their texts as they were stored, in ``stored_<column>``.
+    """
     names = {k: f"_typed_{k}" for k in _typed_values()}
     both = with_parsed(
         raw,
@@ -167,4 +170,6 @@ def validated_offers(raw: DataFrame) -> DataFrame:
     )
     valid, problems = validation_columns({k: F.col(v) for k, v in names.items()})
     typed = [F.col(names[c]).alias(c) if c in names else F.col(c) for c in TYPED_COLUMNS]
-    return both.select("id", valid.alias("valid"), problems.alias("problems"), *typed)
+    texts = [F.when(~F.col("valid"), F.col(c)).alias(f"stored_{c}") for c in RAW_COLUMNS if c in names]
+    checked = both.withColumns({"valid": valid, "problems": problems})
+    return checked.select("id", "valid", "problems", *typed, *texts)

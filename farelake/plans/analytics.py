@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.operators import airlines as air
-from farelake.operators import approx, fares, models, network, quality
+from farelake.operators import approx, fares, models, network, quality, trips
 from farelake.operators.typed import fare_facts, repaired_clocks, typed_offers, validated_offers
-from farelake.session import new_work_dir
+from farelake.session import new_work_dir, table_dir
 from farelake.sources.tables import read_table, table_path
 
 
@@ -175,10 +175,9 @@ def unparsed_price_texts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_offers_latest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge every stored offer, in id order, into the table keyed by offer identity, and store it."""
-    out = new_work_dir(spark, "merged_offers")
-    quality.merge_offers(None, typed_offers(_flights(spark, tables_dir))).write.parquet(out)
-    return spark.read.parquet(out)
+    """Merge every stored offer into the lasting table keyed by offer identity."""
+    offers = typed_offers(_flights(spark, tables_dir))
+    return quality.merge_offers(offers, table_dir(spark, "merged_offers", tables_dir))
 
 
 def unknown_airlines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -219,3 +218,15 @@ def fare_level_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def offer_anomaly_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.offer_anomaly_scores(_flights(spark, tables_dir))
+
+
+def fare_history_periods_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods of unchanged fare of the offers searched daily, stored as a table."""
+    path = table_dir(spark, "fare_history", tables_dir)
+    periods = trips.fare_history_periods(read_table(spark, tables_dir, "watched_offers"))
+    periods.write.mode("overwrite").parquet(path)
+    return spark.read.schema(periods.schema).parquet(path)
+
+
+def booking_rule_backtest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trips.booking_rule_backtest(read_table(spark, tables_dir, "watched_offers"))

@@ -1,7 +1,8 @@
 """Jobs over file-shaped inputs: CSV snapshots, SQL dumps, exports and documents.
 
 Jobs that load data write it (the offer store, quarantine, lake, airline list)
-under a fresh folder in the shared folder and return what they loaded.
+in the shared folder and return what they loaded. The dump's lake and the export keep their
+folder, so a rerun replaces what it wrote before.
 """
 
 from __future__ import annotations
@@ -12,13 +13,13 @@ from pyspark.sql import functions as F
 from farelake.functions.parsing import strip_currency_if_present
 from farelake.operators.airlines import new_airlines
 from farelake.operators.fares import null_safe_join
-from farelake.operators.report import with_run_date_partitions
+from farelake.operators.report import run_date_partition, with_run_date_partitions
 from farelake.operators.text import word_count
 from farelake.operators.typed import typed_offers
 from farelake.schemas import KEYED_RAW_OFFER
-from farelake.session import new_work_dir
+from farelake.session import new_work_dir, table_dir
 from farelake.sinks.files import csv_export, read_csv_export
-from farelake.sinks.warehouse import write_partitions
+from farelake.sinks.warehouse import replace_partition
 from farelake.sources import snapshots, sqldump
 from farelake.sources.tables import read_table
 
@@ -106,12 +107,12 @@ def seed_airlines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dump_to_lake(spark: SparkSession, lines: DataFrame, lake_path: str, run_date: str) -> DataFrame:
     """Load a dump's offers into the lake under the run date, replacing that partition."""
     rows = with_run_date_partitions(sqldump.dump_flights(lines), run_date)
-    write_partitions(rows, lake_path, mode="replace_partitions")
+    replace_partition(rows, lake_path, run_date_partition(run_date))
     return rows
 
 
 def dump_to_lake_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lake = new_work_dir(spark, "dump_lake")
+    lake = table_dir(spark, "dump_lake", tables_dir)
     rows = dump_to_lake(spark, _dump(spark, tables_dir), lake, DUMP_RUN_DATE)
     return spark.read.schema(rows.schema).parquet(lake).select(*rows.columns)
 
@@ -123,7 +124,7 @@ def clean_export(raw: DataFrame) -> DataFrame:
 
 def export_clean_offers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export every stored offer as CSV and return the export as read back."""
-    path = new_work_dir(spark, "export") + "/all_flights"
+    path = table_dir(spark, "all_flights_export", tables_dir)
     flights = read_table(spark, tables_dir, "flights").select(*KEYED_RAW_OFFER.names)
     csv_export(clean_export(flights), path)
     return read_csv_export(spark, path, KEYED_RAW_OFFER)

@@ -18,7 +18,9 @@ from farelake.operators.history import unified_offer_history
 from farelake.operators.report import with_run_date_partitions
 from farelake.schemas import RAW_COLUMNS, to_display_names
 from farelake.session import new_work_dir
+from farelake.sinks.files import CSV_OPTIONS
 from farelake.sinks.warehouse import write_partitions
+from farelake.sources.lake import read_lake
 from farelake.sources.pages import page_cards
 from farelake.sources.snapshots import snapshot_records
 from farelake.sources.sqldump import dump_flights
@@ -80,7 +82,11 @@ class ExtractionRun:
 def run_extraction(
     spark: SparkSession, pages: DataFrame, searches: DataFrame, out_dir: str
 ) -> ExtractionRun:
-    """Parse pages once and write offers, rejects, snapshots, exhausted searches and counts."""
+    """Parse pages once and write offers, rejects, snapshots, exhausted searches and counts.
+
+    Offers and rejects are added to those of earlier runs in ``out_dir``. Searches that already
+    have offers and pages whose rejects are stored add nothing, so a rerun changes nothing.
+    """
     run = ExtractionRun(
         cards=f"{out_dir}/parsed_pages",
         offers=f"{out_dir}/offers",
@@ -92,14 +98,22 @@ def run_extraction(
     page_cards(pages.select("page_id", "search_id", "attempt", "html")).write.mode("overwrite").parquet(run.cards)
     parsed = spark.read.parquet(run.cards)
     offers = extraction.extract_offers(parsed, searches)
-    offers.write.mode("append").parquet(run.offers)
-    extraction.rejected_cards(parsed).write.mode("append").parquet(run.rejects)
+    _append_new(offers, "search_id", run.offers)
+    _append_new(extraction.rejected_cards(parsed), "page_id", run.rejects)
     write_daily_snapshots(spark.read.parquet(run.offers), run.snapshots)
     extraction.exhausted_searches(parsed, searches).write.mode("overwrite").parquet(run.exhausted)
     extraction.extraction_counts(parsed).write.mode("overwrite").parquet(run.counts)
     return run
 
 
+def _append_new(rows: DataFrame, key: str, path: str) -> None:
+    """Append the rows whose key is not stored at ``path`` yet."""
+    stored = read_lake(rows.sparkSession, path, rows.schema)
+    if stored is not None:
+        rows = rows.join(stored.select(key).distinct(), key, "left_anti").select(*rows.columns)
+    rows.write.mode("append").parquet(path)
+
+
 def write_daily_snapshots(offers: DataFrame, root: str) -> None:
     """One CSV dataset per observation day, nine fields under their display headers.
 
@@ -115,8 +129,7 @@ def write_daily_snapshots(offers: DataFrame, root: str) -> None:
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("snapshot_date")
-        .option("header", True)
-        .option("encoding", "UTF-8")
+        .options(**CSV_OPTIONS)
         .csv(root)
     )
 

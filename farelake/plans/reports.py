@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.operators.report import cheapest_airline, daily_fare_report, run_date_filter
+from farelake.operators.report import cheapest_airline, daily_fare_report, run_date_filter, run_date_partition
 from farelake.schemas import REPORT_KEYS
 from farelake.session import table_dir
-from farelake.sinks.warehouse import store_table
+from farelake.sinks.warehouse import register_table, replace_partition
 from farelake.sources.tables import read_table
 
 # The run date the published reports are stored under.
@@ -26,8 +26,9 @@ def publish_report(
     run_date: str,
 ) -> DataFrame:
     """Store a report partitioned by run date (rerun replaces it) and read it back."""
-    stored = store_table(spark, report, table, path)
-    return stored.where(run_date_filter(run_date)).select(*report.columns)
+    replace_partition(report, path, run_date_partition(run_date))
+    register_table(spark, table, path, report.schema)
+    return spark.table(table).where(run_date_filter(run_date)).select(*report.columns)
 
 
 def daily_fare_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -39,6 +39,12 @@ def write_partitions(
     writer.save(path)
 
 
+def replace_partition(df: DataFrame, path: str, values: dict[str, str], fmt: str = "parquet") -> None:
+    """Replace the one partition that ``values`` name with the rows of ``df``, also when there are none."""
+    folder = "/".join([path.rstrip("/"), *[f"{column}={value}" for column, value in values.items()]])
+    df.drop(*values).write.format(fmt).mode("overwrite").save(folder)
+
+
 def register_table(
     spark: SparkSession,
     name: str,

@@ -66,14 +66,40 @@ def test_top_routes_are_the_heavy_hitters(flights):
     assert all(exact[k] >= 0.049 * n and abs(v - exact[k]) <= 0.001 * n for k, v in got.items())
 
 
-def test_merge_in_two_batches_equals_one_and_rerun_is_noop(flights):
+def test_merge_in_any_order_equals_one_and_rerun_is_noop(flights, scratch_dir):
     typed = typed_offers(flights)
     cut = flights.approxQuantile("id", [0.5], 0.0)[0]
-    once = quality.merge_offers(None, typed)
-    first = quality.merge_offers(None, typed.where(F.col("id") <= cut))
-    twice = quality.merge_offers(first, typed.where(F.col("id") > cut))
-    again = quality.merge_offers(twice, typed)
-    assert sorted(once.collect()) == sorted(twice.collect()) == sorted(again.collect())
+    low, high = typed.where(F.col("id") <= cut), typed.where(F.col("id") > cut)
+
+    def merged(name, *batches):
+        tables = [quality.merge_offers(batch, f"{scratch_dir}/{name}") for batch in batches]
+        return sorted(tables[-1].collect(), key=str)
+
+    once = merged("once", typed)
+    assert once == merged("rising", low, high) == merged("falling", high, low, typed)
+
+
+def _watched_trips(spark, routes: int, days: int):
+    """Invented fares that fall every day on odd routes and rise on even ones; some are zero."""
+    day = F.expr("date_add(date'2025-07-02', cast(id % {0} as int))".format(days))
+    route = F.floor(F.col("id") / days)
+    fare = F.when(F.col("id") % 97 == 0, 0).otherwise(
+        3_000_000 + route * 100 + F.when(route % 2 == 1, -1).otherwise(1) * (F.col("id") % days) * 50_000
+    )
+    return spark.range(routes * days).select(
+        "id", F.format_string("R%04d", route).alias("departure"), F.lit("HUB").alias("arrival"),
+        F.lit("2025-09-01").alias("date_leave"), F.lit("2025-09-08").alias("date_return"),
+        F.lit("08:00").alias("depart_time"), F.lit("09:00").alias("arrive_time"), F.lit("Air").alias("company"),
+        fare.cast("long").cast("string").alias("price"), day.cast("string").alias("scraping_date"),
+    )
+
+
+def test_models_take_two_thousand_routes_and_zero_fares(spark):
+    trips = _watched_trips(spark, 2000, 10)
+    fares = {r.split: r for r in models.fare_prediction_model(trips, max_iter=5).collect()}
+    assert fares["test"].rmse < fares["test"].baseline_rmse
+    drops = {r.split: r for r in models.price_drop_forecast(trips, max_iter=5).collect()}
+    assert drops["test"].rows > 0 and drops["test"].auc > 0.9
 
 
 def test_fare_model_beats_the_mean_on_held_out_rows(flights):

@@ -133,7 +133,7 @@ def test_daily_snapshots_read_back_by_position(spark, scratch_dir):
     from farelake.schemas import RAW_COLUMNS
 
     rows = [
-        ("AAA", "BBB", "2025-07-01", "2025-07-05", "06:00", "08:10", "Cobalt Airways, Heron Air", "5,338,200", dt.date(2025, 6, 2)),
+        ("AAA", "BBB", "2025-07-01", "2025-07-05", "06:00", "08:10", 'Cobalt "Blue", Heron Air', "5,338,200", dt.date(2025, 6, 2)),
         ("AAA", "BBB", "2025-07-01", "2025-07-05", "06:00", "08:10", "Air", None, dt.date(2025, 6, 3)),
     ]
     offers = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in RAW_COLUMNS[:-1]) + ", scraping_date date")
@@ -142,4 +142,4 @@ def test_daily_snapshots_read_back_by_position(spark, scratch_dir):
     days = sorted(p.rsplit("=", 1)[-1] for p in glob.glob(f"{root}/snapshot_date=*"))
     assert days == ["2025-06-02", "2025-06-03"]
     back = snapshots.csv_backfill(spark, f"{root}/snapshot_date=2025-06-02").collect()
-    assert [(r.company, r.price, r.scraping_date) for r in back] == [("Cobalt Airways, Heron Air", "5,338,200", "2025-06-02")]
+    assert [(r.company, r.price, r.scraping_date) for r in back] == [('Cobalt "Blue", Heron Air', "5,338,200", "2025-06-02")]

@@ -12,9 +12,11 @@ from farelake.plans import analytics, files, pages, reports
 
 from tests.compare import difference
 
-TABLES = ("flights", "airlines", "searches", "result_pages", "snapshot_lines", "dump_lines", "documents")
+TABLES = ("flights", "airlines", "searches", "result_pages", "snapshot_lines", "dump_lines", "documents", "watched_offers")
 
 CASES = {
+    "fare_history_periods": (analytics.fare_history_periods_job, ref.FARE_HISTORY_PERIODS_SQL),
+    "booking_rule_backtest": (analytics.booking_rule_backtest_job, ref.BOOKING_RULE_BACKTEST_SQL),
     "typed_offers": (analytics.typed_offers_job, ref.TYPED_OFFERS_SQL),
     "daily_fare_report": (reports.daily_fare_report_job, ref.DAILY_FARE_REPORT_SQL),
     "daily_fare_report_for_day": (reports.daily_fare_report_for_day_job, ref.DAILY_FARE_REPORT_FOR_DAY_SQL),
@@ -92,3 +94,14 @@ def test_query_matches_reference_sql(spark, folder, name):
     assert got.columns == cols, f"{name}: columns {got.columns} != {cols}"
     diff = difference([tuple(r) for r in got.collect()], expected.fetchall())
     assert not diff, f"{name}: {diff}"
+
+
+def test_a_further_day_of_fare_history_equals_a_rebuild(spark, folder):
+    from farelake.functions.parsing import parse_mixed_date
+    from farelake.operators.trips import fare_history_periods
+
+    offers = spark.read.parquet(os.path.join(folder, "watched_offers.parquet"))
+    earlier = fare_history_periods(offers.where(parse_mixed_date("scraping_date") < "2025-07-20"))
+    rebuilt = fare_history_periods(offers)
+    grown = fare_history_periods(offers, earlier).select(rebuilt.columns)
+    assert sorted(grown.collect(), key=str) == sorted(rebuilt.collect(), key=str)

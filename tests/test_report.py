@@ -123,3 +123,31 @@ def test_a_rerun_keeps_the_partitions_of_other_run_dates(spark, data_root):
         count = reports.daily_fare_report_job(spark, tables).count()
     stored = spark.table("daily_report").groupBy("year", "month", "day").count().collect()
     assert len(stored) == 2 and {r["count"] for r in stored} == {count}
+
+
+def test_a_rerun_without_rows_empties_its_partition(spark, scratch_dir):
+    from farelake.sinks.warehouse import replace_partition
+
+    rows = spark.createDataFrame([(1, "01"), (2, "01")], "price long, day string")
+    for day, part in (("01", rows), ("02", rows), ("01", rows.limit(0))):
+        replace_partition(part, scratch_dir + "/t", {"day": day})
+    assert [tuple(r) for r in spark.read.parquet(scratch_dir + "/t").groupBy("day").count().collect()] == [(2, 2)]
+
+
+def test_day_report_filters_days_in_the_scan(spark, data_root):
+    from farelake.operators.report import daily_fare_report
+
+    raw = spark.read.parquet(f"{data_root}/sf0.001/flights.parquet")
+    plan = daily_fare_report(raw, "2025-08-15", scope="run_date")._jdf.queryExecution().executedPlan().toString()
+    assert "In(scraping_date" in plan
+
+
+def test_quarantined_rows_keep_their_texts(spark):
+    from farelake.operators.typed import validated_offers
+    from farelake.schemas import KEYED_RAW_OFFER
+
+    good = (1, "AAA", "BBB", "2025-07-10", "2025-07-12", "7:00", "9:00", "Air", "1,000", "2025-07-01")
+    rows = spark.createDataFrame([good, (2, *good[1:3], "soon", *good[4:])], KEYED_RAW_OFFER)
+    found = {r.id: r for r in validated_offers(rows).collect()}
+    assert found[1].valid and found[1].stored_date_leave is None
+    assert not found[2].valid and found[2].date_leave is None and found[2].stored_date_leave == "soon"
