@@ -4,18 +4,17 @@ Latent semantic retrieval in four steps:
 
 1. Document frequencies of all words are counted over the whole corpus, in
    ``BUCKETS`` hashed buckets.
-2. The TF-IDF vectors of the benchmark's passages span a latent space, which a
-   randomised singular value decomposition finds: tasks multiply their passages with
-   random vectors, the partial products are summed in a shuffle, and only matrices of
-   fixed size reach the driver.
+2. The TF-IDF vectors of up to ``DIMENSIONS`` passages of the benchmark span a latent
+   space, which a singular value decomposition finds. A space never has fewer dimensions
+   than passages, so each passage lies in it with its full length.
 3. Every window of every document whose words can belong to a benchmark passage is
-   projected into that space and compared by cosine.
+   projected into the passages' space and compared by cosine.
 4. Near each close window the longest common subsequence of words with the passage is
    measured, and the words of the passage's answer are looked up. The answer is the
    passage's last sentence unless the benchmark has an ``answer`` column.
 
-Benchmarks are searched in blocks of ``BLOCK_PASSAGES`` passages, so the part that
-every task holds has a fixed size however long the benchmark is.
+A pass over the documents searches for about ``BLOCK_PASSAGES`` passages in all their
+spaces, so the part that every task holds has a fixed size however long the benchmark is.
 
 Defined results: null and empty texts contain nothing; benchmark items without words match
 nothing; items of fewer than ``MIN_WORDS`` words are only found as a whole, word for word;
@@ -100,40 +99,10 @@ def _sparse(words: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return buckets, weights / max(1e-9, float(np.sqrt((weights**2).sum())))
 
 
-def latent_basis(passages: DataFrame, idf: np.ndarray) -> np.ndarray:
-    """``BUCKETS x DIMENSIONS`` orthonormal basis of the passages' TF-IDF space.
-
-    Randomised range finding: each passage x with its own random vector g adds
-    ``x g'``. The sums per bucket are the sketch, whose leading left singular vectors
-    are the basis.
-    """
-
-    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((BUCKETS, DIMENSIONS), np.float32)
-        for batch in batches:
-            keys = batch.column(0).to_numpy(zero_copy_only=False)
-            for first, words, of_text in word_hashes(batch.column(1)):
-                for r in range(len(of_text) - 1):
-                    buckets, weights = _sparse(words[of_text[r] : of_text[r + 1]], idf)
-                    random = np.random.default_rng(int(keys[first + r]) & (2**63 - 1)).standard_normal(DIMENSIONS)
-                    total[buckets] += weights[:, None] * random
-        used = np.flatnonzero(total.any(axis=1))
-        values = pa.ListArray.from_arrays(np.arange(len(used) + 1, dtype=np.int32) * DIMENSIONS, total[used].ravel())
-        yield pa.RecordBatch.from_arrays([pa.array(used), values], names=["bucket", "row"])
-
-    def summed(table: pa.Table) -> pa.Table:
-        rows = table["row"].combine_chunks().flatten().to_numpy().reshape(-1, DIMENSIONS).sum(axis=0)
-        return pa.table({"bucket": table["bucket"][:1], "row": pa.array([rows])})
-
-    schema = "bucket long, row array<float>"
-    sketch = passages.select("passage", "text").mapInArrow(products, schema).groupBy("bucket").applyInArrow(summed, schema).toArrow()
-    basis = np.zeros((BUCKETS, DIMENSIONS), np.float32)
-    if sketch.num_rows:
-        rows = sketch["row"].combine_chunks().flatten().to_numpy().reshape(-1, DIMENSIONS)
-        left, strength, _ = np.linalg.svd(rows.astype(np.float64), full_matrices=False)
-        left = left[:, strength > 1e-6 * strength[0]]
-        basis[sketch["bucket"].to_numpy(), : left.shape[1]] = left
-    return basis
+def latent_basis(vectors: np.ndarray) -> np.ndarray:
+    """Orthonormal basis, one row per bucket, of the space that the columns of ``vectors`` span."""
+    left, strength, _ = np.linalg.svd(vectors, full_matrices=False)
+    return left[:, strength > 1e-6 * strength.max(initial=0.0)].astype(np.float32)
 
 
 def common_length(passage: np.ndarray, region: np.ndarray) -> int:
@@ -150,22 +119,25 @@ def common_length(passage: np.ndarray, region: np.ndarray) -> int:
 
 
 class PassageSearch:
-    """One block of benchmark passages, ready to be searched for in any text."""
+    """At most ``DIMENSIONS`` benchmark passages, ready to be searched for in any text."""
 
-    def __init__(self, rows: list, idf: np.ndarray, basis: np.ndarray) -> None:
-        self.idf, self.basis = idf, basis
+    def __init__(self, rows: list, idf: np.ndarray) -> None:
+        self.idf = idf
         self.items = [row["item_id"] for row in rows]
         texts = pa.array([row["text"] for row in rows], pa.string())
         answers = pa.array([row["answer"] or _last_sentence(row["text"]) for row in rows], pa.string())
         self.words = [w[a:b] for _, w, t in word_hashes(texts) for a, b in zip(t, t[1:])]
         self.answers = [np.unique(w[a:b]) for _, w, t in word_hashes(answers) for a, b in zip(t, t[1:])]
-        self.known = np.zeros(BUCKETS, bool)
-        latent = np.zeros((len(rows), DIMENSIONS), np.float32)
-        for i, words in enumerate(self.words):
-            buckets, weights = _sparse(words, idf)
-            self.known[buckets] = True
-            latent[i] = weights @ basis[buckets]
-        self.latent = latent
+        sparse = [_sparse(words, idf) for words in self.words]
+        used = np.unique(np.concatenate([buckets for buckets, _ in sparse]))
+        vectors = np.zeros((len(used) + 1, len(rows)))
+        # Row of each bucket in the basis; row 0 is empty and stands for all other words.
+        self.row = np.zeros(BUCKETS, np.int32)
+        self.row[used] = np.arange(1, len(used) + 1)
+        for i, (buckets, weights) in enumerate(sparse):
+            vectors[self.row[buckets], i] = weights
+        self.basis = latent_basis(vectors)
+        self.latent = (vectors.T @ self.basis).astype(np.float32)
         lengths = np.array([len(w) for w in self.words])
         nearest = np.abs(np.log(np.array(WIDTHS)[None, :] / np.maximum(lengths, 1)[:, None])).argmin(axis=1)
         self.by_width = {w: np.flatnonzero(nearest == i) for i, w in enumerate(WIDTHS) if (nearest == i).any()}
@@ -178,7 +150,7 @@ class PassageSearch:
         buckets = _buckets(words)
         weight = self.idf[buckets]
         total = np.concatenate([[0.0], np.cumsum(weight, dtype=np.float64)])
-        known = np.concatenate([[0.0], np.cumsum(weight * self.known[buckets], dtype=np.float64)])
+        known = np.concatenate([[0.0], np.cumsum(weight * (self.row[buckets] > 0), dtype=np.float64)])
         of_word = np.repeat(np.arange(len(of_text) - 1), np.diff(of_text))
         within = np.arange(len(words)) - of_text[of_word]
         for width, passages in self.by_width.items():
@@ -195,9 +167,9 @@ class PassageSearch:
         inside = places < ends[:, None]
         chosen = buckets[np.minimum(places, len(words) - 1)]
         weights = self.idf[chosen] * inside
-        latent = np.zeros((len(starts), DIMENSIONS), np.float32)
+        latent = np.zeros((len(starts), self.basis.shape[1]), np.float32)
         for i in range(width):
-            latent += weights[:, i, None] * self.basis[chosen[:, i]]
+            latent += weights[:, i, None] * self.basis[self.row[chosen[:, i]]]
         # Repeated words count once each here, which can only raise the cosine.
         latent /= np.maximum(1e-9, np.sqrt((weights**2).sum(axis=1)))[:, None]
         cosines = latent @ self.latent[passages].T
@@ -233,30 +205,32 @@ def contaminated_documents(
     result = None
     for block in range(blocks):
         part = passages.filter(F.pmod("passage", F.lit(blocks)) == block)
-        search = spark.sparkContext.broadcast(PassageSearch(part.collect(), idf, latent_basis(part, idf)))
-        found = rows.mapInArrow(_searching(search, schema), schema)
+        own = part.collect()
+        searches = [PassageSearch(own[at : at + DIMENSIONS], idf) for at in range(0, len(own), DIMENSIONS)]
+        found = rows.mapInArrow(_searching(spark.sparkContext.broadcast(searches)), schema)
         result = found if result is None else result.unionByName(found)
     return result.groupBy("doc_id", "item_id").agg(
         F.max("cosine").alias("cosine"), F.max("common_share").alias("common_share")
     )
 
 
-def _searching(search, schema: str):
+def _searching(searches):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0)
             for first, words, of_text in word_hashes(batch.column(1)):
-                found = search.value.matches(words, of_text)
-                if found:
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            ids.take(pa.array([first + text for text, _ in found])),
-                            pa.array([search.value.items[passage] for _, passage in found]),
-                            pa.array([cosine for cosine, _ in found.values()]),
-                            pa.array([share for _, share in found.values()]),
-                        ],
-                        names=["doc_id", "item_id", "cosine", "common_share"],
-                    )
+                for search in searches.value:
+                    found = search.matches(words, of_text)
+                    if found:
+                        yield pa.RecordBatch.from_arrays(
+                            [
+                                ids.take(pa.array([first + text for text, _ in found])),
+                                pa.array([search.items[passage] for _, passage in found]),
+                                pa.array([cosine for cosine, _ in found.values()]),
+                                pa.array([share for _, share in found.values()]),
+                            ],
+                            names=["doc_id", "item_id", "cosine", "common_share"],
+                        )
 
     return run
 

@@ -183,6 +183,15 @@ def test_benchmark_passages_are_found_when_reworded(spark, docs, none):
     assert decontamination.contaminated_documents(none, benchmark).count() == 0
 
 
+def test_every_exact_copy_from_a_long_benchmark_is_found(spark):
+    items = [(i, _words(i, 12 + i % 36)) for i in range(3000)]
+    rows = [(i, f"{_words(i + 10000, 20)} {text} {_words(i + 5000, 20)}", None, None, None, 1) for i, text in items]
+    found = decontamination.contaminated_documents(
+        spark.createDataFrame(rows, DOCS), spark.createDataFrame(items, "item_id long, text string")
+    ).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, i) for i, _ in items}
+
+
 def test_urls_follow_the_longest_rule(spark):
     urls = ["https://A.net/x", "http://www.example.net/en/1?q", "http://example.com/de/2", "http://casino-win.org/a", "nourl", None, "http://fine.org/fr/"]
     pages = spark.createDataFrame([(i, u, "<title>fine words</title>") for i, u in enumerate(urls)], "page_id long, url string, html string")
