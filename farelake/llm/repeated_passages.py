@@ -16,6 +16,11 @@ needed where texts repeat in part, so the work is divided by content:
 3. Runs that share their key but differ (where a repeated passage begins or ends) are cut
    from their texts and sorted in shards: a suffix array by induced sorting, in which equal
    windows are neighbours.
+4. A key whose differing runs exceed a shard is divided further: each of its windows gets a
+   key of its own. Of equal windows in a batch only the first travels on.
+
+Rows of one key are compared as a sorted stream, so a task never holds a whole key in memory
+unless its texts fit in a shard.
 
 Defined results: null texts count as empty; texts under 100 bytes are kept; a null id ranks
 behind every other; rows that repeat both id and text are one document; an empty table
@@ -30,6 +35,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,64 +116,142 @@ def _runs(across: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
             )
 
 
+class _Stream:
+    """Compares sorted runs batch by batch and remembers only the rows that later ones need."""
+
+    def __init__(self, across: bool) -> None:
+        self.across = across
+        # The first run of the latest content, and the last kept run if that is another one.
+        self.held = [np.zeros(0, np.int64)] * 5
+        # Whether the last kept run has a kept run of the same key before it.
+        self.linked = False
+
+    def next(self, columns: list[np.ndarray], last: bool = False) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """``(later, differing)``: runs with an earlier equal one, and first runs that share their key.
+
+        Columns are ``key, content, doc, start, stop``, sorted by the first four.
+        """
+        before = len(self.held[0])
+        key, content, doc, start, stop = columns = [np.concatenate(pair) for pair in zip(self.held, columns)]
+        if len(key) == 0:
+            return columns, columns
+        new = np.append(True, (key[1:] != key[:-1]) | (content[1:] != content[:-1]))
+        leader = np.maximum.accumulate(np.where(new, np.arange(len(key)), 0))
+        later = (doc != doc[leader]) | ((start != start[leader]) & (not self.across))
+        kept = np.flatnonzero(~later)
+        # Of repeated rows one is enough.
+        same = (key[kept[1:]] == key[kept[:-1]]) & (content[kept[1:]] == content[kept[:-1]]) & (doc[kept[1:]] == doc[kept[:-1]]) & (start[kept[1:]] == start[kept[:-1]])
+        kept = kept[np.append(True, ~same)]
+        alike = key[kept[1:]] == key[kept[:-1]]
+        linked = np.append(self.linked, alike)
+        differing = linked | np.append(alike, False)
+        # The last kept run waits for its successor; a held run before it was given out already.
+        differing[: max(0, before - 1)] = False
+        if not last:
+            differing[-1] = False
+        rest = np.unique([leader[-1], kept[-1]])
+        self.held, self.linked = [c[rest] for c in columns], bool(linked[-1])
+        return [c[later] for c in columns], [c[kept[differing]] for c in columns]
+
+
 def _compared(across: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Settle equal runs; input sorted by key. Key is null in settled rows of the result."""
-    held: list[np.ndarray] = []
+    """Settle equal runs; input sorted by key, content, document and start.
+
+    Key is null in settled rows of the result. A row without a document names a key whose
+    differing runs exceed a shard.
+    """
+    stream = _Stream(across)
+    current, size = 0, 0
+
+    def rows(key: np.ndarray | None, *columns: np.ndarray) -> pa.RecordBatch:
+        keys = pa.nulls(len(columns[0]), pa.int64()) if key is None else pa.array(key)
+        return pa.RecordBatch.from_arrays([keys, *map(pa.array, columns)], names=["key", "doc_id", "start", "stop"])
 
-    def settle(columns: list[np.ndarray]) -> pa.RecordBatch:
+    def settle(columns: list[np.ndarray], last: bool = False) -> Iterator[pa.RecordBatch]:
+        nonlocal current, size
         done = columns[1] == 0
-        key, content, doc, start, stop = [c[~done] for c in columns]
-        order, later = _first_and_later(key, content, doc, start, across)
-        key, doc, start, stop = key[order], doc[order], start[order], stop[order]
-        kept = np.flatnonzero(~later)
-        # Of repeated rows one is enough.
-        same = np.append(False, (key[kept[1:]] == key[kept[:-1]]) & (doc[kept[1:]] == doc[kept[:-1]]) & (start[kept[1:]] == start[kept[:-1]]))[: len(kept)]
-        kept = kept[~same]
-        alike = np.append(False, key[kept[1:]] == key[kept[:-1]])[: len(kept)]
-        open_runs = kept[alike | np.append(alike[1:], False)[: len(kept)]]
-        rows = np.concatenate([np.flatnonzero(later), open_runs])
-        settled = np.concatenate([np.ones(done.sum() + later.sum(), bool), np.zeros(len(open_runs), bool)])
-        return pa.RecordBatch.from_arrays(
-            [
-                pa.array(np.concatenate([columns[0][done], key[rows]]), mask=settled),
-                *[pa.array(np.concatenate([c[done], own[rows]])) for c, own in zip(columns[2:], (doc, start, stop))],
-            ],
-            names=["key", "doc_id", "start", "stop"],
-        )
+        later, (key, _, doc, start, stop) = stream.next([c[~done] for c in columns], last)
+        yield rows(None, *[np.concatenate([c[done], own]) for c, own in zip(columns[2:], later[2:])])
+        yield rows(key, doc, start, stop)
+        if len(key):
+            firsts = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+            sizes = np.add.reduceat(stop - start, firsts)
+            sizes[0] += size if key[0] == current else 0
+            large = key[firsts][sizes > SHARD_BYTES]
+            current, size = key[-1], sizes[-1]
+            nothing = pa.nulls(len(large), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(large), nothing, nothing, nothing], names=["key", "doc_id", "start", "stop"])
 
     for batch in batches:
-        columns = [c.to_numpy() for c in batch.columns]
-        if held:
-            columns = [np.concatenate(pair) for pair in zip(held, columns)]
-        cut = int(np.searchsorted(columns[0], columns[0][-1])) if len(columns[0]) else 0
-        held = [c[cut:] for c in columns]
-        if cut:
-            yield settle([c[:cut] for c in columns])
-    if held:
-        yield settle(held)
-
-
-def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from settle([c.to_numpy() for c in batch.columns])
+    yield from settle([np.zeros(0, np.int64)] * 5, last=True)
+
+
+def _cut_out(across: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of every run. Runs of large keys become windows without a piece."""
     for batch in batches:
-        spans = zip(batch.column(3).to_pylist(), batch.column(1).to_pylist(), batch.column(2).to_pylist())
-        texts = batch.column(4)
+        key, start, stop, doc = [batch.column(i).to_numpy() for i in range(4)]
+        texts, large = batch.column(4), batch.column(5).to_numpy(zero_copy_only=False)
         pieces, last, raw = [], None, b""
-        for row, (doc, start, stop) in enumerate(spans):
-            if doc != last:
-                last, raw = doc, (texts[row].as_py() or "").encode()
-            pieces.append(raw[start:stop])
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(3), batch.column(1), pa.array(pieces, pa.binary())],
-            names=["key", "doc_id", "start", "piece"],
-        )
+        for row, (own, first, end) in enumerate(zip(doc.tolist(), start.tolist(), stop.tolist())):
+            if own != last:
+                last, raw = own, (texts[row].as_py() or "").encode()
+            pieces.append(raw[first:end])
+        whole, divided = np.flatnonzero(~large), np.flatnonzero(large)
+        yield _pieces(key[whole], doc[whole], start[whole], stop[whole], pa.array([pieces[i] for i in whole], pa.binary()))
+        if len(divided):
+            yield from _windows(key[divided], doc[divided], start[divided], [pieces[i] for i in divided], across)
+
+
+def _pieces(key, doc, start, stop, piece: pa.Array) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([*map(pa.array, (key, doc, start, stop)), piece], names=["key", "doc_id", "start", "stop", "piece"])
+
+
+def _windows(key, doc, start, pieces: list[bytes], across: bool) -> Iterator[pa.RecordBatch]:
+    """Every window under a key of its own. Later copies are settled, which an empty piece marks."""
+    lengths = np.array([len(piece) for piece in pieces])
+    counts = lengths - LENGTH + 1
+    own = np.repeat(np.arange(len(pieces)), counts)
+    within = np.arange(len(own)) - (np.cumsum(counts) - counts)[own]
+    at = (np.cumsum(lengths) - lengths)[own] + within
+    content = span_hash(prefix_hash(np.frombuffer(b"".join(pieces), np.uint8)), at, at + LENGTH).astype(np.int64)
+    key, doc, start = key[own] ^ content, doc[own], start[own] + within
+    order, later = _first_and_later(key, np.zeros_like(key), doc, start, across)
+    first, done = order[~later], order[later]
+    yield _pieces(key[first], doc[first], start[first], start[first] + LENGTH, pa.nulls(len(first), pa.binary()))
+    settled = _spans(doc[done], start[done])
+    # They travel under their own text's number, so that no task gets them all.
+    yield _pieces(settled[0], *settled, pa.array([b""] * len(settled[0]), pa.binary()))
+
+
+def _spans(doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``doc, start, stop``: neighbouring windows of one text become one span."""
+    order = np.lexsort((start, doc))
+    doc, start = doc[order], start[order]
+    new = np.append(True, (doc[1:] != doc[:-1]) | (start[1:] > start[:-1] + 1))[: len(doc)]
+    last = np.append(new[1:], True)[: len(doc)]
+    return doc[new], start[new], start[last] + LENGTH
+
+
+def _span_rows(doc: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(doc), pa.array(start), pa.array(stop)], names=["doc_id", "start", "stop"])
 
 
 def _shards(across: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sort the windows of whole keys, shard by shard; input sorted by key."""
+    """Sort the windows of whole keys, shard by shard; input sorted by key, document and start."""
+    stream = _Stream(across)
     rows: list[tuple] = []
     size = 0
     for batch in batches:
-        for row in zip(*[c.to_pylist() for c in batch.columns]):
+        length = pc.fill_null(pc.binary_length(batch.column(4)), -1).to_numpy()
+        key, doc, start, stop = [c.to_numpy() for c in batch.columns[:4]]
+        settled, single = length == 0, length < 0
+        yield _span_rows(doc[settled], start[settled], stop[settled])
+        if single.any():
+            later, _ = stream.next([c[single] for c in (key, np.ones_like(key), doc, start, stop)])
+            yield _span_rows(*_spans(later[2], later[3]))
+        whole = batch.filter(pa.array(length > 0))
+        for row in zip(*[whole.column(i).to_pylist() for i in (0, 1, 2, 4)]):
             if size >= SHARD_BYTES and row[0] != rows[-1][0]:
                 yield _repeated_windows(rows, across)
                 rows, size = [], 0
@@ -189,12 +273,26 @@ def _repeated_windows(rows: list[tuple], across: bool) -> pa.RecordBatch:
     window_doc, window_start = doc[own[order]], start[own[order]] + order - begins[own[order]]
     by_group, later = _first_and_later(group, np.zeros_like(group), window_doc, window_start, across)
     found = by_group[later]
-    # Neighbouring windows of one text become one span.
-    found = found[np.lexsort((window_start[found], window_doc[found]))]
-    d, s = window_doc[found], window_start[found]
-    new = np.append(True, (d[1:] != d[:-1]) | (s[1:] > s[:-1] + 1))[: len(found)]
-    last = np.append(new[1:], True)[: len(found)]
-    return pa.RecordBatch.from_arrays([pa.array(d[new]), pa.array(s[new]), pa.array(s[last] + LENGTH)], names=["doc_id", "start", "stop"])
+    return _span_rows(*_spans(window_doc[found], window_start[found]))
+
+
+def differing_pieces(compared: DataFrame, rows: DataFrame, across: bool) -> DataFrame:
+    """``key, doc_id, start, stop, piece`` of the runs that share their key but differ."""
+    # At most one key for each shard's worth of text.
+    large = compared.filter("doc_id IS NULL").select("key", F.lit(True).alias("large")).distinct()
+    return (
+        compared.filter("key IS NOT NULL AND doc_id IS NOT NULL").join(F.broadcast(large), "key", "left").join(rows, "doc_id")
+        .select("key", "start", "stop", "doc_id", "text", F.coalesce("large", F.lit(False)).alias("large"))
+        .mapInArrow(partial(_cut_out, across), "key long, doc_id long, start long, stop long, piece binary")
+    )
+
+
+def compared_runs(docs: DataFrame, id_col: str, text_col: str, scope_col: str | None, across: bool) -> DataFrame:
+    """``key, doc_id, start, stop``: settled runs without a key, differing runs with theirs, and large keys alone."""
+    scope = F.xxhash64(scope_col) if scope_col else F.lit(0).cast("long")
+    scoped = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(LAST_ID)), text_col, scope)
+    runs = scoped.mapInArrow(partial(_runs, across), RUNS).repartition("key").sortWithinPartitions("key", "content", "doc_id", "start")
+    return stored(runs.mapInArrow(partial(_compared, across), "key long, doc_id long, start long, stop long"), "passage-runs")
 
 
 def repeated_spans(
@@ -205,18 +303,12 @@ def repeated_spans(
     With ``scope_col`` only texts with the same value there are compared, and with
     ``across`` only different texts.
     """
-    rows = _texts(docs, id_col, text_col)
-    scope = F.xxhash64(scope_col) if scope_col else F.lit(0).cast("long")
-    scoped = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(LAST_ID)), text_col, scope)
-    runs = scoped.mapInArrow(partial(_runs, across), RUNS).repartition("key").sortWithinPartitions("key")
-    compared = stored(runs.mapInArrow(partial(_compared, across), "key long, doc_id long, start long, stop long"), "passage-runs")
-    pieces = (
-        compared.filter("key IS NOT NULL").join(rows, "doc_id")
-        .select("key", "start", "stop", "doc_id", "text")
-        .mapInArrow(_cut_out, "key long, doc_id long, start long, piece binary")
-        .repartition("key").sortWithinPartitions("key")
+    compared = compared_runs(docs, id_col, text_col, scope_col, across)
+    pieces = differing_pieces(compared, _texts(docs, id_col, text_col), across)
+    in_part = (
+        pieces.repartition("key").sortWithinPartitions("key", "doc_id", "start")
+        .mapInArrow(partial(_shards, across), "doc_id long, start long, stop long")
     )
-    in_part = pieces.mapInArrow(partial(_shards, across), "doc_id long, start long, stop long")
     return compared.filter("key IS NULL").select("doc_id", "start", "stop").unionByName(in_part)
 
 

@@ -110,6 +110,22 @@ def test_repeated_passages_match_a_plain_search(docs, none):
     assert repeated_passages.without_repeated_passages(none).count() == 0
 
 
+def test_a_passage_in_many_different_texts_is_divided(spark):
+    shared = _words(1, 100)[:400]
+    rows = [(i, f"{_words(i + 10, 40)[:150]}{shared}{_words(i + 20000, 40)[:150]}", None, None, None, 1) for i in range(9000)]
+    docs = spark.createDataFrame(rows, DOCS).repartition(3)
+    compared = repeated_passages.compared_runs(docs, "doc_id", "text", None, False)
+    assert compared.filter("key IS NOT NULL AND doc_id IS NOT NULL").groupBy("key").agg(
+        F.sum(F.col("stop") - F.col("start")).alias("size")
+    ).filter(F.col("size") > repeated_passages.SHARD_BYTES).count() > 0
+    pieces = repeated_passages.differing_pieces(compared, docs.select("doc_id", "text"), False)
+    largest = pieces.groupBy("key").agg(F.sum(F.coalesce(F.length("piece"), F.lit(100))).alias("size")).agg(F.max("size")).first()[0]
+    assert largest <= repeated_passages.SHARD_BYTES
+    removed = {r["doc_id"]: r["n_removed"] for r in repeated_passages.without_repeated_passages(docs).collect()}
+    # A text may share a few more letters with an earlier one on either side.
+    assert removed[0] == 0 and all(400 <= removed[i] < 415 for i in range(1, 9000))
+
+
 @pytest.mark.parametrize("letters", ["ab", "abcde "])
 def test_suffix_array_sorts_all_suffixes(letters):
     pick = random.Random(5)
