@@ -29,9 +29,16 @@ EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){11,18}(?![\x20-]?[0-9])"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-# Anything that could be an identifier: a word with an at sign or three digits in a row.
-CANDIDATE = r"[^\x20\x09-\x0D]*?(?:@|[0-9]{3})[^\x20\x09-\x0D]*+"
-CONTEXT = r"([^\x20\x09-\x0D]+[\x20\x09-\x0D]+[^\x20\x09-\x0D]+)[\x20\x09-\x0D]*$"
+# Anything that could be an identifier: a word with an at sign or three digits in a row, or
+# neighbouring words of digits, which are one number written with blanks.
+WORD = r"[^\x20\x09-\x0D]*?(?:@|[0-9]{3})[^\x20\x09-\x0D]*+"
+_DIGIT_WORD = (
+    r"(?![0-9]++\.[0-9]++\.[0-9]++\.[0-9])\(?[0-9](?:[().+/-]*+[0-9])*+\)?"
+    r"(?=[.,;:!?]*+(?:[\x20\x09-\x0D]|\z))"
+)
+CANDIDATE = rf"(?<![^\x20\x09-\x0D])\+?{_DIGIT_WORD}(?:\x20++{_DIGIT_WORD})*+|{WORD}"
+# The two words before the one in which an identifier begins.
+CONTEXT = r"([^\x20\x09-\x0D]+[\x20\x09-\x0D]+[^\x20\x09-\x0D]+)[\x20\x09-\x0D]+[^\x20\x09-\x0D]*\z"
 ROUNDS = 3
 MIN_SCORE = 0.7
 MIN_INSTANCES = 5
@@ -40,20 +47,22 @@ _SPANS = "array<struct<start:bigint,kind:int,stop:bigint,value:string,before:str
 
 
 def located(text: Column, pattern: str, kind: int) -> Column:
-    """All matches with their offsets, from the lengths of the matches and of what lies between."""
+    """All matches with their offsets and the text before them, from the matches and what lies between."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.split(text, pattern, -1)
     pairs = F.arrays_zip(found.alias("value"), F.slice(between, 1, F.size(found)).alias("before"))
-    empty = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(_SPANS).alias("spans"))
+    empty = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("read"), F.array().cast(_SPANS).alias("spans"))
 
     def step(state: Column, pair: Column) -> Column:
         start = state["at"] + F.char_length(pair["before"])
         stop = start + F.char_length(pair["value"])
+        before = F.right(F.concat(state["read"], pair["before"]), F.lit(200))
         span = F.struct(
             start.alias("start"), F.lit(kind).alias("kind"), stop.alias("stop"),
-            pair["value"].alias("value"), F.right(pair["before"], F.lit(200)).alias("before"),
+            pair["value"].alias("value"), before.alias("before"),
         )
-        return F.struct(stop.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+        read = F.right(F.concat(before, pair["value"]), F.lit(200))
+        return F.struct(stop.alias("at"), read.alias("read"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
     return F.aggregate(pairs, empty, step, lambda state: state["spans"])
 
@@ -90,6 +99,14 @@ def base_spans(text: Column) -> Column:
     return F.array_sort(F.concat(emails, ips, cards, phones))
 
 
+def with_context(spans: Column) -> Column:
+    """Spans with the two words before them instead of all text; other identifiers among these count as ``#``."""
+    return F.transform(spans, lambda s: F.struct(
+        s["start"].alias("start"), s["kind"].alias("kind"), s["stop"].alias("stop"), s["value"].alias("value"),
+        F.lower(F.regexp_replace(F.regexp_extract(s["before"], CONTEXT, 1), WORD, "#")).alias("context"),
+    ))
+
+
 def joined(spans: Column) -> Column:
     """``kind:start:end`` of all spans, comma-joined."""
     names = F.array(*map(F.lit, KINDS))
@@ -128,25 +145,26 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     read = stored(
         docs.select(
             F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"),
-            F.transform(base_spans(text), lambda s: s.dropFields("before")).alias("base"), words.alias("words"),
+            with_context(base_spans(text)).alias("seeds"),
+            with_context(F.filter(words, lambda s: s["value"].rlike("@|[0-9]{3}"))).alias("words"),
         ),
         "personal-data",
     )
-    word = F.explode("words").alias("word")
-    candidates = read.select("row", "base", word).select(
-        "row", "word.start", "word.stop", F.regexp_replace("word.value", r"[.,;:!?]+$", "").alias("value"),
-        F.lower(F.regexp_extract("word.before", CONTEXT, 1)).alias("context"),
-        F.filter("base", lambda s: (s["start"] < F.col("word.stop")) & (s["stop"] > F.col("word.start"))).alias("over"),
-    ).withColumn("kind", F.try_element_at("over.kind", F.lit(1)))
+    seeds = read.select(F.explode("seeds").alias("seed")).select("seed.context", "seed.value", "seed.kind")
+    unknown = read.select("row", "seeds", F.explode("words").alias("word")).filter(
+        ~F.exists("seeds", lambda s: (s["start"] < F.col("word.stop")) & (s["stop"] > F.col("word.start")))
+    ).select("row", "word.start", F.regexp_replace("word.value", r"[.,;:!?]+$", "").alias("value"), "word.context")
+    candidates = seeds.unionByName(unknown.select("context", "value", F.lit(None).cast("int").alias("kind")))
     patterns = trusted_patterns(candidates).groupBy("context").agg(F.max_by("kind", "score").alias("new_kind"))
     found = (
-        candidates.filter("kind IS NULL").join(patterns, "context")
+        unknown.join(patterns, "context")
         .groupBy("row").agg(F.collect_list(F.struct(
             "start", F.col("new_kind").alias("kind"), (F.col("start") + F.char_length("value")).alias("stop"), "value"
         )).alias("found"))
     )
-    spans = F.when(F.col("found").isNull(), F.col("base")).otherwise(F.array_sort(F.concat("base", "found")))
-    return read.drop("words").join(found, "row", "left").select("doc_id", "base", spans.alias("spans"))
+    base = F.transform("seeds", lambda s: s.dropFields("context"))
+    spans = F.when(F.col("found").isNull(), base).otherwise(F.array_sort(F.concat(base, "found")))
+    return read.drop("words").join(found, "row", "left").select("doc_id", base.alias("base"), spans.alias("spans"))
 
 
 def personal_data_job(spark: SparkSession, tables_dir: str) -> DataFrame:

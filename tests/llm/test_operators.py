@@ -162,6 +162,16 @@ def test_personal_data_by_format_and_by_context(spark, none):
     assert personal_data.personal_data(none).count() == 0
 
 
+def test_numbers_with_blanks_teach_their_context(spark):
+    # All numbers are made up for the test.
+    texts = [f"x{i} reach me +1 (965) 555-{i:04d}" for i in range(12)]
+    texts += ["reach me 555-0199", "or reach me (017) 555 0198.", "in 2019 they reach me 555-0197 daily", "on 10.0.0.25 reach me 555-0196"]
+    rows = [(i, t, None, None, None, 1) for i, t in enumerate(texts)]
+    found = {r["doc_id"]: r for r in personal_data.personal_data(spark.createDataFrame(rows, DOCS)).collect()}
+    new = [[texts[i][s["start"] : s["stop"]] for s in found[i]["spans"] if s not in found[i]["base"]] for i in range(16)]
+    assert new == [[]] * 12 + [["555-0199"], ["(017) 555 0198"], ["555-0197"], ["555-0196"]]
+
+
 def _labelled(spark, bad: str):
     """Made-up documents of which every fourth is bad."""
     rows = [(i, _words(i, 80) if i % 4 else bad.format(_words(i, 30).upper().replace(" ", "!! ")), None, "s", None, 1) for i in range(400)]
