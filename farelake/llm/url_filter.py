@@ -17,8 +17,9 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
-from functools import lru_cache
+from collections import ChainMap
+from collections.abc import Iterator, Mapping
+from functools import lru_cache, partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,7 +34,8 @@ UNWANTED_WORDS = (
     "adult", "ads", "bet", "bets", "betting", "casino", "gambling", "loans", "malware", "phishing", "pills",
     "poker", "porn", "slots", "spam", "tracker", "viagra", "warez", "xxx",
 )
-# Sizes of the two tables that every task holds: the most frequent words of each.
+# Sizes of the two tables that every task holds: the most frequent words of each. All other
+# words are joined to the addresses that contain them.
 DICTIONARY_WORDS = 50_000
 MODEL_WORDS = 100_000
 LONGEST_WORD = 24
@@ -58,29 +60,64 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str] = RULES) ->
     return F.coalesce(*tests) if tests else F.lit(None).cast("string")
 
 
-def word_costs(titles: DataFrame, hosts: DataFrame) -> dict[str, float]:
-    """Negative log probabilities of the most frequent words.
+def word_costs(titles: DataFrame, hosts: DataFrame) -> tuple[dict[str, float], float, DataFrame | None]:
+    """Negative log probabilities of the most frequent words, the highest of all words, and a table of the other words.
 
     Words are those of all titles, those that stand alone in the names of several hosts
-    (``www``, ``blog``) and the unwanted words.
+    (``www``, ``blog``) and the unwanted words. The table has ``word, cost``; it is None if
+    no words are left for it.
     """
     parts = (
         hosts.distinct().select(F.explode(F.regexp_extract_all("host", F.lit("[a-z]+"), F.lit(0))).alias("word"))
         .groupBy("word").count().filter(F.col("count") >= HOSTS_OF_WORD)
     )
     words = titles.select(F.explode(F.regexp_extract_all(F.lower("title"), F.lit("[a-z]+"), F.lit(0))).alias("word"))
-    counts = words.groupBy("word").count().unionByName(parts).groupBy("word").agg(F.sum("count").alias("count"))
+    counts = stored(words.groupBy("word").count().unionByName(parts).groupBy("word").agg(F.sum("count").alias("count")), "dictionary")
     total = counts.agg(F.sum("count")).first()[0] or 0
-    top = counts.filter(F.length("word") <= LONGEST_WORD).orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS).collect()
-    known = {row["word"]: row["count"] for row in top}
+    unwanted = F.col("word").isin(*UNWANTED_WORDS)
+    usual = counts.filter((F.length("word") <= LONGEST_WORD) & ~unwanted)
+    top = usual.orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS).collect()
+    known = {row["word"]: row["count"] for row in [*top, *counts.filter(unwanted).collect()]}
     typical = max(1, total // 1000)
     known |= {word: max(known.get(word, 0), typical) for word in UNWANTED_WORDS}
-    return {word: -math.log(count / (total + typical * len(UNWANTED_WORDS))) for word, count in known.items()}
+    size = total + typical * len(UNWANTED_WORDS)
+    others, lowest = None, min(known.values())
+    if len(top) == DICTIONARY_WORDS:
+        rest = usual.filter(_after(F.col("count"), top[-1]["count"], top[-1]["word"]))
+        fewest = rest.agg(F.min("count")).first()[0]
+        if fewest is not None:
+            others, lowest = rest.select("word", (-F.log(F.col("count") / size)).alias("cost")), min(lowest, fewest)
+    return {word: -math.log(count / size) for word, count in known.items()}, -math.log(lowest / size), others
+
+
+def _after(count: Column, last_count: int, last_word: str) -> Column:
+    """Whether a word comes after the given one in order of falling count and then of the alphabet."""
+    return (count < last_count) | ((count == last_count) & (F.col("word") > last_word))
+
+
+def words_inside(addresses: DataFrame, others: DataFrame) -> DataFrame:
+    """``host, path, inside``: the words of ``others``, with their costs, that occur in an address."""
+    names = F.array_distinct(F.regexp_extract_all(F.concat_ws(" ", "host", F.lower("path")), F.lit("[a-z]+"), F.lit(0)))
+    named = addresses.distinct().select("host", "path", F.explode(names).alias("name"))
+    pieces = F.flatten(F.transform(
+        F.sequence(F.lit(1), F.length("name")),
+        lambda at: F.transform(
+            F.sequence(F.lit(1), F.least(F.lit(LONGEST_WORD), F.length("name") - at + 1)), lambda n: F.substring(F.col("name"), at, n)
+        ),
+    ))
+    inside = (
+        named.select("name").distinct().select("name", F.explode(F.array_distinct(pieces)).alias("word")).join(others, "word")
+        .groupBy("name").agg(F.collect_list(F.struct("word", "cost")).alias("inside"))
+    )
+    return named.join(inside, "name").groupBy("host", "path").agg(F.flatten(F.collect_list("inside")).alias("inside"))
 
 
-def split_name(name: str, costs: dict[str, float]) -> list[str]:
-    """The most probable split of a name into words; unknown letters stay together at a high price."""
-    unknown = max(costs.values(), default=0.0) + 5.0
+def split_name(name: str, costs: Mapping[str, float], highest: float | None = None) -> list[str]:
+    """The most probable split of a name into words; unknown letters stay together at a high price.
+
+    ``highest`` is the highest cost of any word, by default that in ``costs``.
+    """
+    unknown = (max(costs.values(), default=0.0) if highest is None else highest) + 5.0
     best: list[tuple[float, int]] = [(0.0, 0)]
     for end in range(1, len(name) + 1):
         options = []
@@ -98,16 +135,20 @@ def split_name(name: str, costs: dict[str, float]) -> list[str]:
     return words[::-1]
 
 
-def _segmenting(costs) -> object:
+def _segmenting(costs, highest: float) -> object:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split = lru_cache(maxsize=100_000)(lambda name: split_name(name, costs.value))
+        usual = lru_cache(maxsize=100_000)(lambda name: split_name(name, costs.value, highest))
         for batch in batches:
             hosts, paths = [], []
-            for host, path in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+            for host, path, inside in zip(*[c.to_pylist() for c in batch.columns[1:]]):
+                split = usual
+                if inside:
+                    own = ChainMap({w["word"]: w["cost"] for w in inside}, costs.value)
+                    split = partial(split_name, costs=own, highest=highest)
                 hosts.append([w for part in re.findall("[a-z]+", host) for w in split(part)])
                 paths.append([w for part in re.findall("[a-z]+", path.lower()) for w in split(part)])
             words = [pa.array(w, pa.list_(pa.string())) for w in (hosts, paths)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *words], names=[*batch.schema.names, "host_words", "path_words"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], *words], names=["page_id", "host", "path", "host_words", "path_words"])
 
     return run
 
@@ -117,10 +158,15 @@ def judged_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     spark = pages.sparkSession
     title = F.regexp_extract(F.coalesce("html", F.lit("")), r"(?is)<title[^>]*>([^<]*)", 1)
     host, path = host_and_path(F.col("url"))
-    costs = spark.sparkContext.broadcast(word_costs(pages.select(title.alias("title")), pages.select(host.alias("host"))))
+    costs, highest, others = word_costs(pages.select(title.alias("title")), pages.select(host.alias("host")))
+    addresses = pages.select("page_id", host.alias("host"), path.alias("path"))
+    if others is None:
+        addresses = addresses.withColumn("inside", F.lit(None).cast("array<struct<word:string,cost:double>>"))
+    else:
+        addresses = addresses.join(words_inside(addresses.select("host", "path"), others), ["host", "path"], "left")
     split = stored(
-        pages.select("page_id", host.alias("host"), path.alias("path")).mapInArrow(
-            _segmenting(costs),
+        addresses.select("page_id", "host", "path", "inside").mapInArrow(
+            _segmenting(spark.sparkContext.broadcast(costs), highest),
             f"page_id {pages.schema['page_id'].dataType.simpleString()}, host string, path string, "
             "host_words array<string>, path_words array<string>",
         ),
@@ -135,7 +181,8 @@ def judged_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     )
     totals = counts.agg(F.sum("blocked"), F.sum("allowed"), F.count(F.lit(1))).first()
     blocked, allowed, distinct = (t or 0 for t in totals)
-    top = counts.orderBy(F.desc(F.col("blocked") + F.col("allowed")), "word").limit(MODEL_WORDS).collect()
+    uses = F.col("blocked") + F.col("allowed")
+    top = counts.orderBy(F.desc(uses), "word").limit(MODEL_WORDS).collect()
     odds = spark.sparkContext.broadcast({
         row["word"]: math.log((row["blocked"] + 1) / (blocked + distinct + 1)) - math.log((row["allowed"] + 1) / (allowed + distinct + 1))
         for row in top
@@ -151,6 +198,15 @@ def judged_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
             )
 
     found = split.mapInArrow(scored, split.select("page_id", "host", "path").schema.add("score", "double").add("words", "string"))
+    if distinct > len(top):
+        # The same words make the same score, so the other words are added up once for each address.
+        weight = F.log((F.col("blocked") + 1) / (blocked + distinct + 1)) - F.log((F.col("allowed") + 1) / (allowed + distinct + 1))
+        others = counts.filter(_after(uses, top[-1]["blocked"] + top[-1]["allowed"], top[-1]["word"])).select("word", weight.alias("weight"))
+        rest = (
+            split.select("host", "path", words.alias("word")).distinct().withColumn("word", F.explode("word"))
+            .join(others, "word").groupBy("host", "path").agg(F.sum("weight").alias("rest"))
+        )
+        found = found.join(rest, ["host", "path"], "left").withColumn("score", F.col("score") + F.coalesce("rest", F.lit(0.0)))
     rule = matching_rule(F.col("host"), F.col("path"), rules)
     by_rule = F.coalesce(*[F.when(F.col("rule") == r, F.lit(v)) for r, v in rules.items()]) if rules else F.lit(None)
     return found.withColumn("rule", rule).select(

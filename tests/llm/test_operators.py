@@ -228,6 +228,23 @@ def test_urls_follow_the_longest_rule(spark):
     assert url_filter.judged_urls(pages.limit(0)).count() == 0
 
 
+def test_rare_words_count_in_full(spark, monkeypatch):
+    urls = [f"http://{a}{b}.org/{c}/{a}" for a in ("casino", "garden", "river") for b in ("bets", "tools", "stone") for c in ("Luckyspin", "news")]
+    titles = ["garden tools", "river stone", "lucky spin", "news news news", "lucky river"]
+    pages = spark.createDataFrame(
+        [(i, u, f"<title>{titles[i % 5]}</title>") for i, u in enumerate([*urls, "http://new.org/luckyspin"])], "page_id long, url string, html string"
+    )
+
+    def judged() -> dict:
+        return {r["page_id"]: (r["words"], r["verdict"], pytest.approx(r["score"])) for r in url_filter.judged_urls(pages).collect()}
+
+    whole = judged()
+    monkeypatch.setattr(url_filter, "DICTIONARY_WORDS", 2)
+    monkeypatch.setattr(url_filter, "MODEL_WORDS", 2)
+    found = {i: (words, verdict, score.expected) for i, (words, verdict, score) in judged().items()}
+    assert found == whole and "lucky spin" in found[0][0]
+
+
 def test_names_are_split_into_known_words():
     assert url_filter.split_name("cheappills", {"cheap": 3.0, "pills": 4.0, "pill": 5.0}) == ["cheap", "pills"]
 
