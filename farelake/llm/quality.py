@@ -12,7 +12,7 @@ learns from at most ``SAMPLE`` labelled documents; every document is scored from
 text, in one pass without a shuffle.
 
 Defined results: null and empty texts are a single empty passage and get a score, too;
-without any labelled document every score is 0.5; a null id is never held out; repeated rows
+without any labelled document every score is 0.5 and no document is dropped; a null id is never held out; repeated rows
 are scored alike; an empty table gives an empty result; other columns are ignored.
 """
 
@@ -26,7 +26,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.llm.samples import held_out, labelled_sample, segment_sums
-from farelake.llm.storage import stored
 from farelake.llm.tokens import prefix_hash, span_hash, text_slices, word_spans
 from farelake.sources.tables import table_path
 
@@ -99,6 +98,7 @@ class AttentionNetwork:
         def weights(*shape: int) -> np.ndarray:
             return (random.standard_normal(shape) / np.sqrt(shape[0])).astype(np.float32)
 
+        self.fitted = False
         self.mean, self.scale = np.zeros(FEATURES, np.float32), np.ones(FEATURES, np.float32)
         self.parameters = {
             "encode": weights(FEATURES, HIDDEN), "encode_bias": np.zeros(HIDDEN, np.float32),
@@ -139,6 +139,7 @@ class AttentionNetwork:
                 "score": f["pooled"].T @ error, "bias": error.sum(keepdims=True)}
 
     def fit(self, features: np.ndarray, bags: np.ndarray, labels: np.ndarray, epochs: int = 30) -> AttentionNetwork:
+        self.fitted = True
         self.mean, self.scale = features.mean(axis=0), features.std(axis=0) + 0.02
         random = np.random.default_rng(5)
         first = {k: np.zeros_like(v) for k, v in self.parameters.items()}
@@ -195,21 +196,32 @@ def quality_scores(docs: DataFrame, labels: DataFrame, label: str = "quality", s
     )
 
 
+def _text_scores(texts: pa.Array, network: AttentionNetwork) -> np.ndarray:
+    parts = [network.scores(*passage_features(data, offsets)) for _, data, offsets in text_slices(texts)]
+    return (np.concatenate(parts) if parts else np.zeros(0)).astype(np.float64)
+
+
 def _with_scores(rows: DataFrame, network: AttentionNetwork) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [network.scores(*passage_features(data, offsets)) for _, data, offsets in text_slices(batch.column(1))]
-            scores = np.concatenate(parts) if parts else np.zeros(0)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores.astype(np.float64))], names=["doc_id", "score"])
+            scores = _text_scores(batch.column(1), network)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], names=["doc_id", "score"])
 
     return rows.mapInArrow(score, "doc_id long, score double")
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", sample: int = SAMPLE) -> DataFrame:
     """The documents predicted to be of good quality, with all their columns."""
-    scores = quality_scores(docs, labels, label, sample)
-    rejected = stored(scores.filter("predicted = 0").select(F.col("doc_id").alias("rejected_id")).distinct(), "low-quality")
-    return docs.join(rejected, docs["doc_id"].cast("long").eqNullSafe(rejected["rejected_id"]), "left_anti")
+    network = fit_quality(docs, labels, label, sample)
+    if not network.fitted:
+        return docs
+    text = docs.columns.index("text")
+
+    def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_text_scores(batch.column(text), network) >= THRESHOLD))
+
+    return docs.mapInArrow(good, docs.schema)
 
 
 def quality_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:

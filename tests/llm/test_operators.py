@@ -189,6 +189,16 @@ def test_quality_is_learned_from_labels(spark, none):
     assert quality.quality_scores(none, labels).count() == 0
 
 
+def test_each_document_is_kept_for_its_own_quality(spark):
+    docs, labels = _labelled(spark, "{}")
+    good, bad = _words(401, 80), _words(404, 30).upper().replace(" ", "!! ")
+    more = spark.createDataFrame([(i, t, None, "s", None, 1) for i in (None, 901) for t in (good, bad)], docs.schema)
+    kept = quality.drop_low_quality(docs.unionByName(more), labels)
+    assert kept.columns == docs.columns
+    assert sorted((str(r["doc_id"]), r["text"]) for r in kept.filter("doc_id IS NULL OR doc_id = 901").collect()) == [("901", good), ("None", good)]
+    assert quality.drop_low_quality(docs, labels.limit(0)).count() == docs.count()
+
+
 def test_toxic_documents_are_found(spark, none):
     docs, labels = _labelled(spark, "some words you idiot and {}")
     found = {r["doc_id"] for r in toxicity.toxic_documents(docs, labels).collect()}
