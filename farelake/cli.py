@@ -2,6 +2,8 @@
 
     report   --tables DIR --warehouse DIR --run-date YYYY-MM-DD [--scope all|run_date] [--by-route]
     ingest   --lake DIR --run-date YYYY-MM-DD (--source-parquet PATH | --jdbc-url URL --jdbc-table NAME)
+    resync   --lake DIR --source-parquet PATH     (first run: full load)
+    compact  --lake DIR
     export   --tables DIR --out DIR
     extract  --tables DIR --out DIR
 
@@ -21,13 +23,14 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from farelake.operators.report import daily_fare_report, parse_run_date
+from farelake.operators.upkeep import compact, resync_with_source
 from farelake.plans.files import clean_export
 from farelake.plans.pages import run_extraction
-from farelake.plans.reports import ROUTE_REPORT_KEYS
-from farelake.schemas import KEYED_RAW_OFFER, REPORT_KEYS
+from farelake.plans.reports import ROUTE_REPORT_KEYS, publish_report
+from farelake.schemas import KEYED_RAW_OFFER, LAKE_SCHEMA, REPORT_KEYS
 from farelake.session import build_session
 from farelake.sinks.files import csv_export
-from farelake.sinks.warehouse import store_table
+from farelake.sinks.versioned import VersionedTable
 from farelake.sources.jdbc import JdbcSource, ReadSplit, jdbc_incremental_scan
 from farelake.sources.lake import ingest_to_lake
 from farelake.sources.tables import read_table
@@ -62,6 +65,13 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--jdbc-user-env", default="FARELAKE_DB_USER")
     ingest.add_argument("--jdbc-password-env", default="FARELAKE_DB_PASSWORD")
 
+    resync = sub.add_parser("resync", help="load new, corrected and deleted offers into a lake by observation day")
+    resync.add_argument("--lake", required=True)
+    resync.add_argument("--source-parquet", required=True)
+
+    compacted = sub.add_parser("compact", help="merge the small files of a lake by observation day")
+    compacted.add_argument("--lake", required=True)
+
     export = sub.add_parser("export", help="export the offer table as CSV without currency symbols")
     export.add_argument("--tables", required=True)
     export.add_argument("--out", required=True)
@@ -80,7 +90,7 @@ def run(spark: SparkSession, argv: Sequence[str]) -> None:
         keys = ROUTE_REPORT_KEYS if args.by_route else REPORT_KEYS
         raw = read_table(spark, args.tables, "flights")
         report = daily_fare_report(raw, args.run_date, keys=keys, scope=args.scope)
-        store_table(spark, report, args.table, f"{args.warehouse.rstrip('/')}/{args.table}")
+        publish_report(spark, report, args.table, f"{args.warehouse.rstrip('/')}/{args.table}", args.run_date)
     elif args.command == "ingest":
         parse_run_date(args.run_date)
         if args.source_parquet:
@@ -101,6 +111,11 @@ def run(spark: SparkSession, argv: Sequence[str]) -> None:
                 return jdbc_incremental_scan(spark, db, args.jdbc_table, args.key, mark, split)
 
         ingest_to_lake(spark, source, args.lake, args.run_date, key=args.key)
+    elif args.command == "resync":
+        offers = spark.read.parquet(args.source_parquet).select(*KEYED_RAW_OFFER.names)
+        resync_with_source(VersionedTable(spark, args.lake, LAKE_SCHEMA), offers)
+    elif args.command == "compact":
+        compact(VersionedTable(spark, args.lake, LAKE_SCHEMA))
     elif args.command == "export":
         flights = read_table(spark, args.tables, "flights").select(*KEYED_RAW_OFFER.names)
         csv_export(clean_export(flights), args.out)

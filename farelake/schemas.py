@@ -68,8 +68,25 @@ TYPED_OFFER = T.StructType(
 
 PARTITION_COLUMNS = ("year", "month", "day")
 
+# Stored offers with the partition of their observation day.
+LAKE_SCHEMA = T.StructType(
+    KEYED_RAW_OFFER.fields + [T.StructField(c, T.StringType(), True) for c in PARTITION_COLUMNS]
+)
+
 REPORT_KEYS = ("date_leave", "date_return", "company", "scraping_date")
 
+DAILY_REPORT = T.StructType(
+    [
+        T.StructField("date_leave", T.DateType(), True),
+        T.StructField("date_return", T.DateType(), True),
+        T.StructField("company", T.StringType(), True),
+        T.StructField("scraping_date", T.DateType(), True),
+        T.StructField("min_price", T.LongType(), True),
+        T.StructField("avg_price", T.DoubleType(), True),
+        *[T.StructField(c, T.StringType(), True) for c in PARTITION_COLUMNS],
+    ]
+)
+
 
 def to_display_names(df: DataFrame, mapping: dict[str, str] | None = None) -> DataFrame:
     """Rename storage columns to display headers (or any mapping), keeping order."""

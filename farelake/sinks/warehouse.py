@@ -52,11 +52,13 @@ def register_table(
     schema: StructType,
     partition_cols: Sequence[str] = PARTITION_COLUMNS,
     fmt: str = "parquet",
+    discover: bool = True,
 ) -> None:
     """Expose the dataset at ``path`` as catalog table ``name`` and sync its partitions.
 
     The schema is declared explicitly so partition values such as ``month=09``
-    stay strings instead of being inferred as numbers.
+    stay strings instead of being inferred as numbers. With ``discover=False`` the
+    caller names the partitions.
     """
     if spark.catalog.tableExists(name):
         location = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
@@ -69,7 +71,8 @@ def register_table(
         spark.sql(
             f"CREATE TABLE {name} ({columns}) USING {fmt} PARTITIONED BY ({parts}) LOCATION '{location}'"
         )
-    spark.catalog.recoverPartitions(name)
+    if discover:
+        spark.catalog.recoverPartitions(name)
 
 
 def _plain(path: str) -> str:
