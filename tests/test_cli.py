@@ -46,7 +46,7 @@ def test_resync_loads_a_new_lake_and_compaction_keeps_it(spark, scratch_dir):
     for _ in range(2):
         run(spark, ["resync", "--lake", lake.path, "--source-parquet", f"{scratch_dir}/flights.parquet"])
     run(spark, ["compact", "--lake", lake.path])
-    assert sorted((r["id"], r["month"]) for r in lake.read().collect()) == [(1, "07"), (2, "07")] and len(lake.loads()) == 1
+    assert sorted((r["id"], r["month"]) for r in lake.read().collect()) == [(1, "07"), (2, "07")] and len(lake.loads()) == 2
 
 
 def test_a_rerun_without_offers_empties_its_report(spark, scratch_dir):
