@@ -209,6 +209,30 @@ def exhausted_searches(
     )
 
 
+def damaged_pages(parsed_pages: DataFrame) -> DataFrame:
+    """Pages that were cut short or can't be parsed, for the quarantine."""
+    return parsed_pages.where(F.col("fault").isNotNull()).select("page_id", "search_id", "attempt", F.col("fault").alias("reason"))
+
+
+def recovered_captures(parsed_pages: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """Per captured search the first attempt that gives offers when damaged pages don't count.
+
+    ``used_attempt`` is NULL, and ``offers`` 0, when no attempt within the limit does. An attempt
+    captured twice gives the offers of both pages.
+    """
+    usable = F.col("fault").isNull() & F.col("attempt").between(1, max_attempts)
+    complete = F.size(F.filter("cards", lambda c: _passes(c)[3]))
+    attempts = parsed_pages.groupBy("search_id", "attempt").agg(
+        F.count(F.lit(1)).alias("pages"),
+        F.count_if(F.col("fault") == "cut_short").alias("cut_pages"),
+        F.sum(F.when(usable, complete)).alias("offers"),
+    )
+    first = F.min(F.when(F.col("offers") > 0, F.struct("attempt", "offers")))
+    return attempts.groupBy("search_id").agg(
+        F.sum("pages").alias("pages"), F.sum("cut_pages").alias("cut_pages"), first.alias("first")
+    ).select("search_id", "pages", "cut_pages", F.col("first.attempt").alias("used_attempt"), F.coalesce("first.offers", F.lit(0)).cast("long").alias("offers"))
+
+
 def capture_success_by_day(
     parsed_pages: DataFrame, searches: DataFrame, max_attempts: int = MAX_ATTEMPTS
 ) -> DataFrame:

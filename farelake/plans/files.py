@@ -21,6 +21,7 @@ from farelake.session import new_work_dir, table_dir
 from farelake.sinks.files import csv_export, read_csv_export
 from farelake.sinks.warehouse import replace_partition
 from farelake.sources import snapshots, sqldump
+from farelake.sources.lake import not_stored
 from farelake.sources.tables import read_table
 
 # The run date a dump is loaded into the lake under.
@@ -36,11 +37,10 @@ def _dump(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def backfill_from_snapshots_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load snapshot records into the offer store; quarantine malformed lines."""
-    lines = _lines(spark, tables_dir)
-    out = new_work_dir(spark, "snapshot_backfill")
-    snapshots.snapshot_records(lines).write.mode("append").parquet(f"{out}/offers")
-    snapshots.snapshot_rejects(lines).write.mode("append").parquet(f"{out}/quarantine")
+    """Load snapshot records into the offer store; quarantine malformed lines. Files in the store add nothing."""
+    lines, out = _lines(spark, tables_dir), table_dir(spark, "snapshot_backfill", tables_dir)
+    for rows, path in ((snapshots.snapshot_rejects(lines), f"{out}/quarantine"), (snapshots.snapshot_records(lines), f"{out}/offers")):
+        not_stored(rows, "file_name", path).write.mode("append").parquet(path)
     return spark.read.parquet(f"{out}/offers")
 
 

@@ -2,12 +2,13 @@
 
 The full extraction run parses every page once, writes the parsed cards to the
 shared folder (cutting the lineage so no output re-parses HTML), and derives
-from that table the offers, the rejected cards, the CSV snapshots, the
-exhausted searches and the extraction counts.
+from that table the offers, the rejected cards, the damaged pages, the CSV
+snapshots, the exhausted searches and the extraction counts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +16,12 @@ from pyspark.sql import functions as F
 
 from farelake.operators import extraction, searches as search_ops
 from farelake.operators.history import unified_offer_history
-from farelake.operators.report import with_run_date_partitions
+from farelake.operators.report import run_date_partition, with_run_date_partitions
 from farelake.schemas import RAW_COLUMNS, to_display_names
-from farelake.session import new_work_dir
+from farelake.session import new_work_dir, table_dir
 from farelake.sinks.files import CSV_OPTIONS
-from farelake.sinks.warehouse import write_partitions
-from farelake.sources.lake import read_lake
+from farelake.sinks.versioned import VersionedTable, partition_name
+from farelake.sources.lake import not_stored, read_lake
 from farelake.sources.pages import page_cards
 from farelake.sources.snapshots import snapshot_records
 from farelake.sources.sqldump import dump_flights
@@ -67,6 +68,10 @@ def invalid_searches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search_ops.invalid_searches(_searches(spark, tables_dir))
 
 
+# What an extraction run can write besides the offers.
+SIDE_OUTPUTS = ("rejects", "damaged", "snapshots", "exhausted", "counts")
+
+
 @dataclass(frozen=True)
 class ExtractionRun:
     """Where one extraction run left its outputs."""
@@ -74,44 +79,53 @@ class ExtractionRun:
     cards: str
     offers: str
     rejects: str
+    damaged: str
     snapshots: str
     exhausted: str
     counts: str
 
 
 def run_extraction(
-    spark: SparkSession, pages: DataFrame, searches: DataFrame, out_dir: str
+    spark: SparkSession, pages: DataFrame, searches: DataFrame, out_dir: str, outputs: Collection[str] = SIDE_OUTPUTS
 ) -> ExtractionRun:
-    """Parse pages once and write offers, rejects, snapshots, exhausted searches and counts.
+    """Parse pages once and write offers, rejects, damaged pages, snapshots, exhausted searches and counts.
 
-    Offers and rejects are added to those of earlier runs in ``out_dir``. Searches that already
-    have offers and pages whose rejects are stored add nothing, so a rerun changes nothing.
+    Offers, rejects and damaged pages are added to those of earlier runs in ``out_dir``. Searches that already
+    have offers and pages that are stored add nothing, so a rerun changes nothing. Only the
+    snapshots of days with new offers are written. ``outputs`` names what is wanted besides the offers.
     """
     run = ExtractionRun(
-        cards=f"{out_dir}/parsed_pages",
+        cards=new_work_dir(spark, "parsed_pages"),
         offers=f"{out_dir}/offers",
         rejects=f"{out_dir}/rejected_cards",
+        damaged=f"{out_dir}/damaged_pages",
         snapshots=f"{out_dir}/daily_snapshots",
         exhausted=f"{out_dir}/exhausted_searches",
         counts=f"{out_dir}/extraction_counts",
     )
-    page_cards(pages.select("page_id", "search_id", "attempt", "html")).write.mode("overwrite").parquet(run.cards)
+    page_cards(pages.select("page_id", "search_id", "attempt", "html")).write.parquet(run.cards)
     parsed = spark.read.parquet(run.cards)
-    offers = extraction.extract_offers(parsed, searches)
-    _append_new(offers, "search_id", run.offers)
-    _append_new(extraction.rejected_cards(parsed), "page_id", run.rejects)
-    write_daily_snapshots(spark.read.parquet(run.offers), run.snapshots)
-    extraction.exhausted_searches(parsed, searches).write.mode("overwrite").parquet(run.exhausted)
-    extraction.extraction_counts(parsed).write.mode("overwrite").parquet(run.counts)
+    offers = not_stored(extraction.extract_offers(parsed, searches), "search_id", run.offers)
+    if "snapshots" in outputs:
+        # Before the offers are stored: a run that stops in between finds the same new offers again.
+        write_daily_snapshots(_offers_of_changed_days(offers, run.offers), run.snapshots)
+    offers.write.mode("append").parquet(run.offers)
+    if "rejects" in outputs:
+        not_stored(extraction.rejected_cards(parsed), "page_id", run.rejects).write.mode("append").parquet(run.rejects)
+    if "damaged" in outputs:
+        not_stored(extraction.damaged_pages(parsed), "page_id", run.damaged).write.mode("append").parquet(run.damaged)
+    if "exhausted" in outputs:
+        extraction.exhausted_searches(parsed, searches).write.mode("overwrite").parquet(run.exhausted)
+    if "counts" in outputs:
+        extraction.extraction_counts(parsed).write.mode("overwrite").parquet(run.counts)
     return run
 
 
-def _append_new(rows: DataFrame, key: str, path: str) -> None:
-    """Append the rows whose key is not stored at ``path`` yet."""
-    stored = read_lake(rows.sparkSession, path, rows.schema)
-    if stored is not None:
-        rows = rows.join(stored.select(key).distinct(), key, "left_anti").select(*rows.columns)
-    rows.write.mode("append").parquet(path)
+def _offers_of_changed_days(new: DataFrame, path: str) -> DataFrame:
+    """New and stored offers of the observation days that have new ones."""
+    days = [row["scraping_date"] for row in new.select("scraping_date").distinct().collect()]
+    stored = read_lake(new.sparkSession, path, new.schema)
+    return new if stored is None else new.unionByName(stored.where(F.col("scraping_date").isin(days)))
 
 
 def write_daily_snapshots(offers: DataFrame, root: str) -> None:
@@ -134,11 +148,16 @@ def write_daily_snapshots(offers: DataFrame, root: str) -> None:
     )
 
 
+def _extracted(spark: SparkSession, tables_dir: str, outputs: Collection[str]) -> DataFrame:
+    """The lasting offer store of these tables, after extracting what it lacks."""
+    store = table_dir(spark, "extraction", tables_dir)
+    run = run_extraction(spark, read_table(spark, tables_dir, "result_pages"), _searches(spark, tables_dir), store, outputs)
+    return spark.read.parquet(run.offers)
+
+
 def extract_offers_from_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the whole extraction and return the offers appended to the store."""
-    pages = read_table(spark, tables_dir, "result_pages")
-    run = run_extraction(spark, pages, _searches(spark, tables_dir), new_work_dir(spark, "extraction"))
-    return spark.read.parquet(run.offers).select(*extraction.OFFER_COLUMNS)
+    """Run the whole extraction and return the offer store."""
+    return _extracted(spark, tables_dir, SIDE_OUTPUTS).select(*extraction.OFFER_COLUMNS)
 
 
 # The run date under which the page-based report is stored.
@@ -146,24 +165,23 @@ PAGE_REPORT_RUN_DATE = "2025-09-01"
 
 
 def page_day_fare_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Captured pages to offers (appended to the store) to the fare report per day."""
-    out_dir = new_work_dir(spark, "page_report")
-    pages = read_table(spark, tables_dir, "result_pages")
-    run = run_extraction(spark, pages, _searches(spark, tables_dir), out_dir)
-    report = extraction.page_offer_report(spark.read.parquet(run.offers))
-    write_partitions(with_run_date_partitions(report, PAGE_REPORT_RUN_DATE), f"{out_dir}/report")
-    return report
+    """Captured pages to offers (appended to the store) to the fare report per day, stored by run date."""
+    report = extraction.page_offer_report(_extracted(spark, tables_dir, ("rejects", "damaged")))
+    dated = with_run_date_partitions(report, PAGE_REPORT_RUN_DATE)
+    stored = VersionedTable(spark, table_dir(spark, "page_report", tables_dir), dated.schema)
+    partition = partition_name(run_date_partition(PAGE_REPORT_RUN_DATE))
+    stored.replace(dated, [partition])
+    return stored.read([partition]).select(*report.columns)
 
 
 def unified_offer_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store, snapshots, dump and page offers as one typed history table."""
-    out_dir = new_work_dir(spark, "history")
-    run = run_extraction(spark, read_table(spark, tables_dir, "result_pages"), _searches(spark, tables_dir), out_dir)
     history = unified_offer_history(
         read_table(spark, tables_dir, "flights"),
         snapshot_records(read_table(spark, tables_dir, "snapshot_lines")),
         dump_flights(read_table(spark, tables_dir, "dump_lines")),
-        spark.read.parquet(run.offers),
+        _extracted(spark, tables_dir, ()),
     )
-    history.write.mode("overwrite").partitionBy("source").parquet(f"{out_dir}/offer_history")
-    return spark.read.parquet(f"{out_dir}/offer_history").select(*history.columns)
+    path = new_work_dir(spark, "offer_history")
+    history.write.partitionBy("source").parquet(path)
+    return spark.read.parquet(path).select(*history.columns)

@@ -42,6 +42,14 @@ def read_lake(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
         raise
 
 
+def not_stored(rows: DataFrame, key: str, path: str) -> DataFrame:
+    """The rows whose key is not stored at ``path`` yet."""
+    stored = read_lake(rows.sparkSession, path, rows.schema)
+    if stored is None:
+        return rows
+    return rows.join(stored.select(key).distinct(), key, "left_anti").select(*rows.columns)
+
+
 def high_water_mark(lake: DataFrame | None, key: str) -> tuple[object | None, int]:
     """``(largest key, row count)`` of the lake; ``(None, 0)`` when absent or empty.
 

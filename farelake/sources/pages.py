@@ -64,7 +64,20 @@ CARD_TYPE = T.StructType(
 )
 
 
-class _CardParser(HTMLParser):
+class TolerantParser(HTMLParser):
+    """A parser that passes over unknown marked sections such as ``<![if IE]>``, as browsers do.
+
+    The standard parser ends with an error there.
+    """
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i)
+
+
+class _CardParser(TolerantParser):
     def __init__(self, sel: CardSelectors):
         super().__init__(convert_charrefs=True)
         self.sel = sel
@@ -159,6 +172,19 @@ def parse_cards(html: str | None, sel: CardSelectors = DEFAULT_SELECTORS) -> lis
     return parser.cards
 
 
+def page_fault(html: str | None) -> str | None:
+    """``cut_short`` when the capture ends before the page does."""
+    return None if (html or "").rstrip()[-len("</html>") :].lower() == "</html>" else "cut_short"
+
+
+def checked_cards(html: str | None, sel: CardSelectors = DEFAULT_SELECTORS) -> tuple[list[dict], str | None]:
+    """The page's cards and its fault. A page that can't be parsed has no cards and is ``unreadable``."""
+    try:
+        return parse_cards(html, sel), page_fault(html)
+    except Exception as error:
+        return [], f"unreadable: {type(error).__name__}"
+
+
 def _arrow_card_type() -> pa.DataType:
     return pa.list_(
         pa.struct(
@@ -169,23 +195,25 @@ def _arrow_card_type() -> pa.DataType:
 
 
 def page_cards(pages: DataFrame, sel: CardSelectors = DEFAULT_SELECTORS) -> DataFrame:
-    """One row per page: its columns other than ``html`` plus ``cards``, an array of cards.
+    """One row per page: its columns other than ``html``, ``cards`` (an array of cards) and ``fault``.
 
     Pages without cards keep their row with an empty array, so per-page counts
-    need no join back to the pages.
+    need no join back to the pages. ``fault`` is NULL for a whole page, else ``cut_short``
+    (its cards are still listed) or ``unreadable``: a page never ends the job.
     """
     keep = [c for c in pages.columns if c != "html"]
     out_schema = T.StructType(
         [f for f in pages.schema.fields if f.name != "html"]
-        + [T.StructField("cards", T.ArrayType(CARD_TYPE, False), False)]
+        + [T.StructField("cards", T.ArrayType(CARD_TYPE, False), False), T.StructField("fault", T.StringType())]
     )
     card_type = _arrow_card_type()
 
     def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            htmls = batch.column("html").to_pylist()
-            cards = pa.array([parse_cards(h, sel) for h in htmls], type=card_type)
+            checked = [checked_cards(html, sel) for html in batch.column("html").to_pylist()]
+            cards = pa.array([found for found, _ in checked], type=card_type)
+            faults = pa.array([fault for _, fault in checked], type=pa.string())
             cols = [batch.column(c) for c in keep]
-            yield pa.RecordBatch.from_arrays(cols + [cards], names=keep + ["cards"])
+            yield pa.RecordBatch.from_arrays([*cols, cards, faults], names=[*keep, "cards", "fault"])
 
     return pages.mapInArrow(parse_batches, out_schema)

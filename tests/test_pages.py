@@ -142,3 +142,54 @@ def test_run_extraction_writes_every_output(spark, searches, scratch_dir):
     assert spark.read.parquet(run.counts).count() == 2
     snapshot = spark.read.option("header", True).csv(run.snapshots).collect()
     assert [(r["Company"], r["Price"]) for r in snapshot] == [("Cobalt Airways", "5,338,200")]
+
+
+@pytest.mark.parametrize("markup", ["<![foo[y]]>", "<![ 1 ]>", "<![if IE]>", "<!x>", "</ >", "<![endif", "<![CDATA[x]]>"])
+def test_unknown_markup_costs_nothing(markup):
+    assert parse_cards(page(card()).replace("<ul>", markup + "<ul>")) == parse_cards(page(card()))
+
+
+def test_one_bad_page_costs_one_page(spark, monkeypatch):
+    from farelake.sources import pages as source
+
+    schema = "page_id long, search_id long, attempt int, html string"
+    good = page(card(), card(), card(price=None))
+    rows = [
+        (1, 1, 1, good[:-9]), (2, 1, 2, good + " \n"), (3, 1, 3, good), (4, 2, 1, good[: len(good) // 2]), (5, 2, 7, good),
+        (6, 3, 2, page()), (7, 4, 1, good.replace("</html>", "</HTML>")), (8, 4, 1, good), (9, 5, 1, "broken" + good), (10, 5, 2, good),
+    ]
+    parse = source.parse_cards
+
+    def failing(html, sel):
+        if html.startswith("broken"):
+            raise RecursionError
+        return parse(html, sel)
+
+    monkeypatch.setattr(source, "parse_cards", failing)
+    assert source.checked_cards(rows[8][3]) == ([], "unreadable: RecursionError")
+    parsed = page_cards(spark.createDataFrame(rows[:8], schema))
+    assert {r["page_id"]: r["reason"] for r in extraction.damaged_pages(parsed).collect()} == {1: "cut_short", 4: "cut_short"}
+    found = sorted(tuple(r) for r in extraction.recovered_captures(parsed).collect())
+    assert found == [(1, 3, 1, 2, 2), (2, 2, 1, None, 0), (3, 1, 0, None, 0), (4, 2, 0, 1, 4)]
+
+
+def test_only_days_with_new_offers_get_a_snapshot(spark, scratch_dir):
+    import glob
+
+    from farelake.plans.pages import run_extraction
+
+    searches = spark.createDataFrame(
+        [(i, dt.date(2025, 6, day), "AAA", "BBB", "2025-07-01", "2025-07-05") for i, day in ((1, 2), (2, 3), (3, 3))],
+        "search_id bigint, observed_on date, departure string, arrival string, date_leave string, date_return string",
+    )
+    rows = [(i, i, 1, page(card())) for i in (1, 2, 3)]
+    written = []
+    for upto in (2, 2, 3):
+        pages = spark.createDataFrame(rows[:upto], "page_id long, search_id long, attempt int, html string")
+        run = run_extraction(spark, pages, searches, f"{scratch_dir}/out")
+        written.append(set(glob.glob(f"{run.snapshots}/*/part*")))
+    assert len(written[0]) == 2 and written[1] == written[0]
+    assert {f for f in written[2] if "06-02" in f} < written[0] and not {f for f in written[2] if "06-03" in f} & written[0]
+    assert spark.read.option("header", True).csv(run.snapshots).count() == spark.read.parquet(run.offers).count() == 3
+    only_offers = run_extraction(spark, pages, searches, f"{scratch_dir}/offers_only", outputs=())
+    assert [f.rsplit("/", 1)[-1] for f in glob.glob(f"{scratch_dir}/offers_only/*")] == ["offers"] and spark.read.parquet(only_offers.offers).count() == 3
