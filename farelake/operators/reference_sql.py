@@ -696,3 +696,32 @@ SELECT departure, arrival, rule, COUNT(*) AS trips, CAST(AVG(paid) AS DOUBLE) AS
        CAST((AVG(first) - AVG(paid)) / NULLIF(AVG(first), 0) * 100 AS DOUBLE) AS saving_pct
 FROM r GROUP BY departure, arrival, rule"""
 )
+
+FLEXIBLE_DATE_SAVINGS_SQL = WITH_TYPED_FLIGHTS + """, f AS (
+  SELECT departure, arrival, date_leave, date_return, scraping_date, MIN(price) AS fare FROM t
+  WHERE price IS NOT NULL AND departure IS NOT NULL AND arrival IS NOT NULL AND date_leave IS NOT NULL
+    AND date_return IS NOT NULL AND scraping_date IS NOT NULL GROUP BY ALL),
+o AS (
+  SELECT a.*, b.fare AS best, b.date_leave AS bl, b.date_return AS br, COUNT(*) OVER w AS options,
+         ROW_NUMBER() OVER (w ORDER BY b.fare, abs(b.date_leave - a.date_leave) + abs(b.date_return - a.date_return), b.date_leave, b.date_return) AS rn
+  FROM f a JOIN f b ON a.departure = b.departure AND a.arrival = b.arrival AND a.scraping_date = b.scraping_date
+    AND abs(b.date_leave - a.date_leave) <= 2 AND abs(b.date_return - a.date_return) <= 2
+  WINDOW w AS (PARTITION BY a.departure, a.arrival, a.date_leave, a.date_return, a.scraping_date))
+SELECT departure, arrival, date_leave, date_return, scraping_date, fare AS min_price, options,
+       best AS best_price, bl AS best_leave, br AS best_return, fare - best AS saving
+FROM o WHERE rn = 1"""
+
+AIRLINE_PRICE_FOLLOWERS_SQL = f"""
+WITH t AS ({TYPED_FLIGHTS_SQL.replace('FROM flights', 'FROM watched_offers')}),
+f AS (
+  SELECT departure, arrival, date_leave, date_return, company, scraping_date AS d, MIN(price) AS fare FROM t
+  WHERE price IS NOT NULL AND company IS NOT NULL AND departure IS NOT NULL AND arrival IS NOT NULL
+    AND date_leave IS NOT NULL AND date_return IS NOT NULL AND scraping_date IS NOT NULL GROUP BY ALL),
+m AS (
+  SELECT b.*, sign(b.fare - a.fare) AS way FROM f a JOIN f b USING (departure, arrival, date_leave, date_return, company)
+  WHERE b.d = a.d + 1)
+SELECT l.company AS leader, n.company AS follower, COUNT(*) AS moves, COUNT(*) FILTER (n.way = l.way) AS followed,
+       COUNT(*) FILTER (n.way = -l.way) AS opposed, COUNT(*) FILTER (n.way = l.way) / COUNT(*) AS follow_share
+FROM m l JOIN m n USING (departure, arrival, date_leave, date_return)
+WHERE l.way <> 0 AND n.d = l.d + 1 AND l.company <> n.company
+GROUP BY ALL"""

@@ -6,6 +6,8 @@ row per flight or trip and observation day.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -62,3 +64,56 @@ def booking_rule_backtest(raw: DataFrame) -> DataFrame:
     return paid.select("departure", "arrival", "trips", "first_day", each).select(
         "departure", "arrival", "rule", "trips", "avg_fare", saving.alias("saving_pct")
     )
+
+
+# Shifts of leave and return date by up to two days: the nearest first, then the earliest dates.
+DATE_SHIFTS = sorted(
+    itertools.product(range(-2, 3), repeat=2), key=lambda days: (abs(days[0]) + abs(days[1]), *days)
+)
+
+
+def flexible_date_savings(raw: DataFrame) -> DataFrame:
+    """What leaving or returning up to two days earlier or later would save, per trip and observation day.
+
+    Every trip offers its lowest fare to the 25 trips around it, itself included; each trip then
+    takes the best offer. That is one aggregation and no join. A fare and the number of its shift are packed into one number.
+    """
+    offers = fare_facts(raw).dropna(subset=["price", *TRIP, "scraping_date"])
+    fares = offers.groupBy(*TRIP, "scraping_date").agg(F.min("price").alias("fare"))
+    shifts = F.array(*[
+        F.struct(F.lit(i).alias("no"), F.lit(leave).alias("leave"), F.lit(back).alias("back")) for i, (leave, back) in enumerate(DATE_SHIFTS)
+    ])
+    offered = fares.select("*", F.explode(shifts).alias("shift")).select(
+        "departure", "arrival", F.date_sub("date_leave", F.col("shift.leave")).alias("date_leave"),
+        F.date_sub("date_return", F.col("shift.back")).alias("date_return"), "scraping_date",
+        F.when(F.col("shift.no") == 0, F.col("fare")).alias("own"),
+        (F.col("fare").cast("decimal(19,0)") * 32 + F.col("shift.no")).cast("decimal(22,0)").alias("option"),
+    )
+    best = offered.groupBy(*TRIP, "scraping_date").agg(
+        F.min("own").alias("min_price"), F.count(F.lit(1)).cast("int").alias("options"), F.min("option").alias("best")
+    ).where(F.col("min_price").isNotNull())
+    shift = F.element_at(shifts, (F.col("best") % 32).cast("int") + 1)
+    best_price = F.floor(F.col("best") / 32).cast("long")
+    return best.select(
+        *TRIP, "scraping_date", "min_price", "options", best_price.alias("best_price"),
+        F.date_add("date_leave", shift["leave"]).alias("best_leave"), F.date_add("date_return", shift["back"]).alias("best_return"),
+        (F.col("min_price") - best_price).alias("saving"),
+    )
+
+
+def airline_price_followers(raw: DataFrame) -> DataFrame:
+    """How often an airline moves its fare for a trip the day after another airline did, and in which direction."""
+    offers = fare_facts(raw).dropna(subset=["price", "company", *TRIP, "scraping_date"])
+    daily = offers.groupBy(*TRIP, "company", F.col("scraping_date").alias("day")).agg(F.min("price").alias("fare"))
+    in_order = Window.partitionBy(*TRIP, "company").orderBy("day")
+    changes = daily.withColumns({
+        "direction": F.signum(F.col("fare") - F.lag("fare").over(in_order)).cast("int"), "before": F.lag("day").over(in_order),
+    }).where(F.date_add("before", 1) == F.col("day"))
+    leaders = changes.where("direction <> 0").select(*TRIP, "day", F.col("company").alias("leader"), F.col("direction").alias("led"))
+    # A change from one day to the next is matched with the other airline's change up to the first of these days.
+    followers = changes.select(*TRIP, F.col("before").alias("day"), F.col("company").alias("follower"), "direction")
+    pairs = leaders.join(followers, [*TRIP, "day"]).where("leader <> follower").groupBy("leader", "follower").agg(
+        F.count(F.lit(1)).alias("moves"), F.count_if(F.col("direction") == F.col("led")).alias("followed"),
+        F.count_if(F.col("direction") == -F.col("led")).alias("opposed"),
+    )
+    return pairs.withColumn("follow_share", F.col("followed") / F.col("moves"))

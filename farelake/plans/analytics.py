@@ -13,6 +13,7 @@ from farelake.operators import airlines as air
 from farelake.operators import approx, fares, models, network, quality, trips
 from farelake.operators.typed import fare_facts, repaired_clocks, typed_offers, validated_offers
 from farelake.session import new_work_dir, table_dir
+from farelake.sources import ranges
 from farelake.sources.tables import read_table, table_path
 
 
@@ -230,3 +231,21 @@ def fare_history_periods_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def booking_rule_backtest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trips.booking_rule_backtest(read_table(spark, tables_dir, "watched_offers"))
+
+
+def flexible_date_savings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trips.flexible_date_savings(_flights(spark, tables_dir))
+
+
+def airline_price_followers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trips.airline_price_followers(read_table(spark, tables_dir, "watched_offers"))
+
+
+# Parallel readers of the offer source.
+READ_RANGES = 16
+
+
+def parallel_read_ranges_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The id ranges in which the offer source is read, with the rows that each gave."""
+    offers = _flights(spark, tables_dir)
+    return ranges.range_sizes(offers, "id", ranges.key_ranges(offers, "id", READ_RANGES))

@@ -15,6 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.sources.lake import rows_after_mark
+from farelake.sources.ranges import key_ranges
 
 _TABLE_NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?$")
 
@@ -71,6 +72,16 @@ def jdbc_scan(
     return reader.load()
 
 
+def jdbc_range_scan(spark: SparkSession, db: JdbcSource, table: str, key: str, ranges: int, fetch_size: int = 1000) -> DataFrame:
+    """Read a whole table in parallel ranges of nearly equal size, also where the keys have gaps.
+
+    The key column is read once more to find the ranges.
+    """
+    keys = jdbc_scan(spark, db, table, fetch_size=fetch_size).select(key)
+    properties = {k: v for k, v in db.options().items() if k != "url"} | {"fetchsize": str(fetch_size)}
+    return spark.read.jdbc(db.url, checked_table_name(table), predicates=key_ranges(keys, key, ranges), properties=properties)
+
+
 def jdbc_incremental_scan(
     spark: SparkSession,
     db: JdbcSource,

@@ -58,6 +58,8 @@ CASES = {
     "search_grid": (pages.search_grid_job, ref.SEARCH_GRID_SQL),
     "search_urls": (pages.search_urls_job, ref.SEARCH_URLS_SQL),
     "route_reachability": (analytics.route_reachability_job, ref.ROUTE_REACHABILITY_SQL),
+    "flexible_date_savings": (analytics.flexible_date_savings_job, ref.FLEXIBLE_DATE_SAVINGS_SQL),
+    "airline_price_followers": (analytics.airline_price_followers_job, ref.AIRLINE_PRICE_FOLLOWERS_SQL),
     "word_count": (files.word_count_job, ref.WORD_COUNT_SQL),
     "export_clean_offers": (files.export_clean_offers_job, ref.EXPORT_CLEAN_OFFERS_SQL),
     "backfill_from_snapshots": (files.backfill_from_snapshots_job, ref.BACKFILL_FROM_SNAPSHOTS_SQL),
