@@ -143,3 +143,26 @@ def test_daily_snapshots_read_back_by_position(spark, scratch_dir):
     assert days == ["2025-06-02", "2025-06-03"]
     back = snapshots.csv_backfill(spark, f"{root}/snapshot_date=2025-06-02").collect()
     assert [(r.company, r.price, r.scraping_date) for r in back] == [('Cobalt "Blue", Heron Air', "5,338,200", "2025-06-02")]
+
+
+def test_csv_columns_are_named_by_the_header(spark, scratch_dir):
+    from farelake.sinks.files import csv_header_scan
+
+    spark.createDataFrame([('a,b,"c d"',), ("1,,007",), ('x,"y,z",',)], "value string").coalesce(1).write.text(f"{scratch_dir}/csv")
+    found = csv_header_scan(spark, f"{scratch_dir}/csv")
+    assert found.columns == ["a", "b", "c d"] and {t for _, t in found.dtypes} == {"string"}
+    assert [tuple(r) for r in found.collect()] == [("1", None, "007"), ("x", "y,z", None)]
+
+
+def test_snapshot_offers_in_the_store_are_not_missing(spark):
+    from farelake.plans.files import snapshot_offers_missing_from_store
+    from farelake.schemas import RAW_COLUMNS
+
+    offer = ("AAA", "BBB", "2025-07-10", "2025-07-12", "07:00", None, "Air", "1,000", "2025-07-02")
+    other_format = ("AAA", "BBB", "10/07/2025", "12/07/2025", "7:00", None, "Air", "₫1,000", "02/07/2025")
+    columns = ", ".join(f"{c} string" for c in RAW_COLUMNS)
+    store = spark.createDataFrame([(1, *other_format), (2, *other_format)], f"id long, {columns}")
+    records = spark.createDataFrame(
+        [("f", 2, *offer), ("f", 3, *offer[:7], "1,001", offer[8]), ("f", 4, *offer[:6], "AIR", *offer[7:])], f"file_name string, line_no int, {columns}"
+    )
+    assert sorted(r["line_no"] for r in snapshot_offers_missing_from_store(records, store).collect()) == [3, 4]

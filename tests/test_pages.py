@@ -193,3 +193,9 @@ def test_only_days_with_new_offers_get_a_snapshot(spark, scratch_dir):
     assert spark.read.option("header", True).csv(run.snapshots).count() == spark.read.parquet(run.offers).count() == 3
     only_offers = run_extraction(spark, pages, searches, f"{scratch_dir}/offers_only", outputs=())
     assert [f.rsplit("/", 1)[-1] for f in glob.glob(f"{scratch_dir}/offers_only/*")] == ["offers"] and spark.read.parquet(only_offers.offers).count() == 3
+
+
+def test_context_is_stamped_on_every_offer(spark):
+    offers = spark.createDataFrame([("Air",), (None,)], "company string")
+    stamped = extraction.stamp_context(offers, "2025-06-02", {"departure": "AAA"}).collect()
+    assert {(r["scraping_date"], r["departure"]) for r in stamped} == {(dt.date(2025, 6, 2), "AAA")} and len(stamped) == 2

@@ -145,3 +145,8 @@ def test_price_sentinel(spark):
 def test_fold_name(text, both, right):
     assert fold_name(text, "both") == both
     assert fold_name(text, "right") == right
+
+
+def test_day_markers_are_stripped(spark):
+    texts = ["13:45 +2", "8:00+1 ", "8:00", "+1 8:00", "", None]
+    assert _one(spark, texts, P.strip_day_marker) == ["13:45", "8:00", "8:00", "+1 8:00", "", None]
