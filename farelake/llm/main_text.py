@@ -20,7 +20,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from html.parser import HTMLParser
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +27,7 @@ from pyspark.sql import functions as F
 
 from farelake.llm.repeated_passages import repeated_spans
 from farelake.llm.storage import stored
+from farelake.sources.pages import TolerantParser
 from farelake.sources.tables import table_path
 
 MAIN = {"article", "main"}
@@ -51,7 +51,7 @@ INLINE = {
 _ARTICLE, _OUTSIDE, _DROPPED = 2, 1, 0
 
 
-class PageBlocks(HTMLParser):
+class PageBlocks(TolerantParser):
     """Text blocks of one page, each with whether it is in a marked article, outside, or never main text."""
 
     def __init__(self) -> None:

@@ -30,15 +30,17 @@ IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){11,18}(?![\x20-]?[0-9])"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 # Anything that could be an identifier: a word with an at sign or three digits in a row, or
-# neighbouring words of digits, which are one number written with blanks.
-WORD = r"[^\x20\x09-\x0D]*?(?:@|[0-9]{3})[^\x20\x09-\x0D]*+"
+# neighbouring words of digits, which are one number written with blanks. Matches begin where a
+# word does, so that every word is read once, however long it is.
+WORD = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D]*?(?:@|[0-9]{3})[^\x20\x09-\x0D]*+"
 _DIGIT_WORD = (
     r"(?![0-9]++\.[0-9]++\.[0-9]++\.[0-9])\(?[0-9](?:[().+/-]*+[0-9])*+\)?"
     r"(?=[.,;:!?]*+(?:[\x20\x09-\x0D]|\z))"
 )
 CANDIDATE = rf"(?<![^\x20\x09-\x0D])\+?{_DIGIT_WORD}(?:\x20++{_DIGIT_WORD})*+|{WORD}"
 # The two words before the one in which an identifier begins.
-CONTEXT = r"([^\x20\x09-\x0D]+[\x20\x09-\x0D]+[^\x20\x09-\x0D]+)[\x20\x09-\x0D]+[^\x20\x09-\x0D]*\z"
+LAST_WORDS = r"^[^\x20\x09-\x0D]*+(?:[\x20\x09-\x0D]++[^\x20\x09-\x0D]++){0,2}"
+CONTEXT = r"^([^\x20\x09-\x0D]+[\x20\x09-\x0D]+[^\x20\x09-\x0D]+)[\x20\x09-\x0D]+[^\x20\x09-\x0D]*\z"
 ROUNDS = 3
 MIN_SCORE = 0.7
 MIN_INSTANCES = 5
@@ -46,8 +48,13 @@ MIN_INSTANCES = 5
 _SPANS = "array<struct<start:bigint,kind:int,stop:bigint,value:string,before:string>>"
 
 
+def last_words(text: Column) -> Column:
+    """The end of a text from the second last whole word on, with the word that may be unfinished."""
+    return F.reverse(F.regexp_extract(F.reverse(text), LAST_WORDS, 0))
+
+
 def located(text: Column, pattern: str, kind: int) -> Column:
-    """All matches with their offsets and the text before them, from the matches and what lies between."""
+    """All matches with their offsets and the words before them, from the matches and what lies between."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.split(text, pattern, -1)
     pairs = F.arrays_zip(found.alias("value"), F.slice(between, 1, F.size(found)).alias("before"))
@@ -56,12 +63,12 @@ def located(text: Column, pattern: str, kind: int) -> Column:
     def step(state: Column, pair: Column) -> Column:
         start = state["at"] + F.char_length(pair["before"])
         stop = start + F.char_length(pair["value"])
-        before = F.right(F.concat(state["read"], pair["before"]), F.lit(200))
+        before = last_words(F.concat(state["read"], pair["before"]))
         span = F.struct(
             start.alias("start"), F.lit(kind).alias("kind"), stop.alias("stop"),
             pair["value"].alias("value"), before.alias("before"),
         )
-        read = F.right(F.concat(before, pair["value"]), F.lit(200))
+        read = last_words(F.concat(before, pair["value"]))
         return F.struct(stop.alias("at"), read.alias("read"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
     return F.aggregate(pairs, empty, step, lambda state: state["spans"])
@@ -155,7 +162,9 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         ~F.exists("seeds", lambda s: (s["start"] < F.col("word.stop")) & (s["stop"] > F.col("word.start")))
     ).select("row", "word.start", F.regexp_replace("word.value", r"[.,;:!?]+$", "").alias("value"), "word.context")
     candidates = seeds.unionByName(unknown.select("context", "value", F.lit(None).cast("int").alias("kind")))
-    patterns = trusted_patterns(candidates).groupBy("context").agg(F.max_by("kind", "score").alias("new_kind"))
+    # Of kinds with equal scores the first counts.
+    best = F.max(F.struct("score", (-F.col("kind")).alias("kind")))["kind"]
+    patterns = trusted_patterns(candidates).groupBy("context").agg((-best).alias("new_kind"))
     found = (
         unknown.join(patterns, "context")
         .groupBy("row").agg(F.collect_list(F.struct(

@@ -172,6 +172,39 @@ def test_numbers_with_blanks_teach_their_context(spark):
     assert new == [[]] * 12 + [["555-0199"], ["(017) 555 0198"], ["555-0197"], ["555-0196"]]
 
 
+def test_fixed_formats_equal_a_plain_search(spark):
+    """Texts of random pieces of made-up addresses and numbers, without an identifier known by context."""
+    ascii_re = lambda pattern: re.compile(pattern, re.ASCII)
+    formats = {
+        0: ascii_re(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"), 1: ascii_re(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+        2: ascii_re(r"[0-9]([\x20-]?[0-9])+"), 3: ascii_re(r"\+[0-9][\x20().0-9-]+[0-9]"),
+    }
+
+    def valid(kind: int, value: str) -> bool:
+        digits = re.sub("[^0-9]", "", value)
+        if kind == 2:
+            doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+            return 12 <= len(digits) <= 19 and sum(d // 10 + d % 10 for d in doubled) % 10 == 0
+        return all(int(n) < 256 for n in value.split(".")) if kind == 1 else kind == 0 or 9 <= len(digits) <= 15
+
+    pick = random.Random(9)
+    pieces = ["a@b", ".c", "@", "4111 1111 1111 1111", "4111-1111", "+1 ", "(965) ", "555", "10.0.0.2", ".25", "7", " ", " ", "\n", "é", "x-", "-", "+"]
+    texts = ["".join(pick.choices(pieces, k=pick.randint(1, 14))) for _ in range(3000)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: [(s["start"], s["kind"], s["stop"]) for s in r["base"]] for r in personal_data.personal_data(rows).collect()}
+    for i, text in enumerate(texts):
+        assert found[i] == sorted((m.start(), kind, m.end()) for kind, f in formats.items() for m in f.finditer(text) if valid(kind, m[0])), text
+
+
+def test_texts_without_blanks_are_read_once(spark):
+    # Made-up numbers after words of any length.
+    long = "漢字" * 500_000
+    texts = [long, long + "1234 " + long, *[f"{'w' * 300} {'v' * 300} +1555010{i:04d}" for i in range(12)], f"{'w' * 300} {'v' * 300} 555-0199"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: [s["value"] for s in r["spans"]] for r in personal_data.personal_data(rows).collect()}
+    assert found[0] == found[1] == [] and found[14] == ["555-0199"]
+
+
 def _labelled(spark, bad: str):
     """Made-up documents of which every fourth is bad."""
     rows = [(i, _words(i, 80) if i % 4 else bad.format(_words(i, 30).upper().replace(" ", "!! ")), None, "s", None, 1) for i in range(400)]
@@ -266,3 +299,9 @@ def test_main_text_drops_what_is_not_the_article(spark):
     pages = spark.createDataFrame([(i, "http://h.org/a", h) for i, h in enumerate([page, None, *bare])], "page_id long, url string, html string")
     found = {r["page_id"]: re.sub(" +", " ", r["text"]) for r in main_text.main_texts(pages).collect()}
     assert found == {0: "A & B\nOne two three\nfour", 1: "", 2: _words(0, 20), 3: _words(1, 20), 4: _words(2, 20)}
+
+
+def test_a_malformed_page_keeps_its_text(spark):
+    rows = [(i, "http://h.org/", f"<article>one {m}<p>two</article>") for i, m in enumerate(["<![foo[y]]>", "<![ 1 ]>", ""])]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r["text"] for r in main_text.main_texts(pages).collect()} == {"one\ntwo"}
