@@ -4,17 +4,19 @@ Latent semantic retrieval in four steps:
 
 1. Document frequencies of all words are counted over the whole corpus, in
    ``BUCKETS`` hashed buckets.
-2. The TF-IDF vectors of up to ``DIMENSIONS`` passages of the benchmark span a latent
-   space, which a singular value decomposition finds. A space never has fewer dimensions
-   than passages, so each passage lies in it with its full length.
+2. A randomised singular value decomposition finds the latent space of the benchmark's
+   passages: ``DIMENSIONS`` directions that hold most of their TF-IDF vectors. Tasks multiply
+   their passages with a random matrix, and with the result again, so that only the sums
+   leave them.
 3. Every window of every document whose words can belong to a benchmark passage is
-   projected into the passages' space and compared by cosine.
+   projected into this space and compared with all passages by cosine. Both sides are scaled
+   to their length within the space, so a copy has a cosine of one whatever the space leaves out.
 4. Near each close window the longest common subsequence of words with the passage is
-   measured, and the words of the passage's answer are looked up. The answer is the
+   measured. In reworded passages the words of the answer are looked up as well: the
    passage's last sentence unless the benchmark has an ``answer`` column.
 
-A pass over the documents searches for about ``BLOCK_PASSAGES`` passages in all their
-spaces, so the part that every task holds has a fixed size however long the benchmark is.
+A pass over the documents searches for about ``BLOCK_PASSAGES`` passages, so the part that
+every task holds has a fixed size however long the benchmark is.
 
 Defined results: null and empty texts contain nothing; benchmark items without words match
 nothing; items of fewer than ``MIN_WORDS`` words are only found as a whole, word for word;
@@ -39,14 +41,16 @@ from farelake.sources.tables import table_path
 BUCKET_BITS = 16
 BUCKETS = 1 << BUCKET_BITS
 DIMENSIONS = 192
+# Each step sharpens the space towards the strongest directions.
+POWER_STEPS = 2
 BLOCK_PASSAGES = 4096
 PASSAGE_WORDS = 48
 MIN_WORDS = 8
 WIDTHS = (8, 16, 32, 48)
 # A window is looked at when benchmark words hold this share of its IDF weight.
 MIN_SHARE = 0.45
-MIN_COSINE = 0.4
-MIN_COMMON = 0.7
+MIN_COSINE = 0.5
+MIN_COMMON = 0.6
 MIN_ANSWER = 0.5
 
 
@@ -99,10 +103,73 @@ def _sparse(words: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return buckets, weights / max(1e-9, float(np.sqrt((weights**2).sum())))
 
 
-def latent_basis(vectors: np.ndarray) -> np.ndarray:
-    """Orthonormal basis, one row per bucket, of the space that the columns of ``vectors`` span."""
-    left, strength, _ = np.linalg.svd(vectors, full_matrices=False)
-    return left[:, strength > 1e-6 * strength.max(initial=0.0)].astype(np.float32)
+def _passage_words(texts: pa.Array) -> Iterator[np.ndarray]:
+    for _, words, of_text in word_hashes(texts):
+        yield from (words[a:b] for a, b in zip(of_text, of_text[1:]))
+
+
+def _times_gram(idf: np.ndarray, directions: np.ndarray | None):
+    """Multiplies the passages' matrix, transposed times itself, with ``directions`` (at first random ones)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        right = np.random.default_rng(3).standard_normal((BUCKETS, DIMENSIONS), np.float32) if directions is None else directions
+        product: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for words in _passage_words(batch.column(0)):
+                buckets, weights = _sparse(words, idf)
+                along = weights @ right[buckets]
+                for bucket, weight in zip(buckets.tolist(), weights):
+                    product[bucket] = product.get(bucket, 0) + weight * along
+        rows = sorted(product)
+        for at in range(0, len(rows), 1024):
+            part = rows[at : at + 1024]
+            values = [product[bucket].astype(np.float32).tobytes() for bucket in part]
+            yield pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), pa.array(values, pa.binary())], ["bucket", "product"])
+
+    return run
+
+
+def _sum_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds up consecutive rows of one bucket."""
+    bucket, total = None, None
+    for batch in batches:
+        done = []
+        for number, product in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            row = np.frombuffer(product, np.float32)
+            if number != bucket:
+                done += [] if bucket is None else [(bucket, total)]
+                bucket, total = number, row
+            else:
+                total = total + row
+        yield _row_batch(done)
+    if bucket is not None:
+        yield _row_batch([(bucket, total)])
+
+
+def _row_batch(rows: list[tuple[int, np.ndarray]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array([b for b, _ in rows], pa.int32()), pa.array([r.tobytes() for _, r in rows], pa.binary())], ["bucket", "product"]
+    )
+
+
+def latent_space(passages: DataFrame, idf: np.ndarray) -> np.ndarray:
+    """Orthonormal directions, one column each, that hold most of the passages' TF-IDF vectors.
+
+    The result has a row for each of the ``BUCKETS``, so its size doesn't depend on the benchmark.
+    """
+    directions = None
+    for _ in range(POWER_STEPS):
+        products = passages.select("text").mapInArrow(_times_gram(idf, directions), "bucket int, product binary")
+        summed = products.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_sum_rows, "bucket int, product binary").toArrow()
+        directions = np.zeros((BUCKETS, DIMENSIONS), np.float32)
+        if len(summed) == 0:
+            break
+        found = np.stack([np.frombuffer(row, np.float32) for row in summed["product"].to_pylist()])
+        # Weak directions are noise when there are fewer passages than dimensions.
+        left, strength, _ = np.linalg.svd(found.astype(float), full_matrices=False)
+        left = left * (strength > 1e-5 * strength.max(initial=0.0))
+        directions[summed["bucket"].to_numpy(), : left.shape[1]] = left
+    return directions
 
 
 def common_length(passage: np.ndarray, region: np.ndarray) -> int:
@@ -119,25 +186,24 @@ def common_length(passage: np.ndarray, region: np.ndarray) -> int:
 
 
 class PassageSearch:
-    """At most ``DIMENSIONS`` benchmark passages, ready to be searched for in any text."""
+    """Benchmark passages in their latent space, ready to be searched for in any text."""
 
-    def __init__(self, rows: list, idf: np.ndarray) -> None:
+    def __init__(self, rows: list, idf: np.ndarray, space: np.ndarray) -> None:
         self.idf = idf
         self.items = [row["item_id"] for row in rows]
-        texts = pa.array([row["text"] for row in rows], pa.string())
+        self.words = list(_passage_words(pa.array([row["text"] for row in rows], pa.string())))
         answers = pa.array([row["answer"] or _last_sentence(row["text"]) for row in rows], pa.string())
-        self.words = [w[a:b] for _, w, t in word_hashes(texts) for a, b in zip(t, t[1:])]
-        self.answers = [np.unique(w[a:b]) for _, w, t in word_hashes(answers) for a, b in zip(t, t[1:])]
-        sparse = [_sparse(words, idf) for words in self.words]
-        used = np.unique(np.concatenate([buckets for buckets, _ in sparse]))
-        vectors = np.zeros((len(used) + 1, len(rows)))
+        self.answers = [np.unique(words) for words in _passage_words(answers)]
+        used = np.flatnonzero(space.any(axis=1))
         # Row of each bucket in the basis; row 0 is empty and stands for all other words.
         self.row = np.zeros(BUCKETS, np.int32)
         self.row[used] = np.arange(1, len(used) + 1)
-        for i, (buckets, weights) in enumerate(sparse):
-            vectors[self.row[buckets], i] = weights
-        self.basis = latent_basis(vectors)
-        self.latent = (vectors.T @ self.basis).astype(np.float32)
+        self.basis = np.concatenate([np.zeros((1, space.shape[1]), np.float32), space[used]])
+        self.latent = np.zeros((len(rows), space.shape[1]), np.float32)
+        for i, words in enumerate(self.words):
+            buckets, weights = _sparse(words, idf)
+            self.latent[i] = weights @ self.basis[self.row[buckets]]
+        self.latent /= np.maximum(1e-9, np.linalg.norm(self.latent, axis=1))[:, None]
         lengths = np.array([len(w) for w in self.words])
         nearest = np.abs(np.log(np.array(WIDTHS)[None, :] / np.maximum(lengths, 1)[:, None])).argmin(axis=1)
         self.by_width = {w: np.flatnonzero(nearest == i) for i, w in enumerate(WIDTHS) if (nearest == i).any()}
@@ -170,8 +236,7 @@ class PassageSearch:
         latent = np.zeros((len(starts), self.basis.shape[1]), np.float32)
         for i in range(width):
             latent += weights[:, i, None] * self.basis[self.row[chosen[:, i]]]
-        # Repeated words count once each here, which can only raise the cosine.
-        latent /= np.maximum(1e-9, np.sqrt((weights**2).sum(axis=1)))[:, None]
+        latent /= np.maximum(1e-9, np.linalg.norm(latent, axis=1))[:, None]
         cosines = latent @ self.latent[passages].T
         for window, column in zip(*np.nonzero(cosines >= MIN_COSINE)):
             passage, text = int(passages[column]), int(of_word[starts[window]])
@@ -184,7 +249,7 @@ class PassageSearch:
             share = common_length(self.words[passage], region) / length
             answer = self.answers[passage]
             answered = np.isin(answer, region).mean() if len(answer) else 1.0
-            if share >= (MIN_COMMON if length >= MIN_WORDS else 1.0) and answered >= MIN_ANSWER:
+            if share == 1 or (length >= MIN_WORDS and share >= MIN_COMMON and answered >= MIN_ANSWER):
                 found[text, passage] = cosine, share
 
 
@@ -200,48 +265,52 @@ def contaminated_documents(
     passages = stored(benchmark_passages(benchmark), "benchmark-passages")
     blocks = max(1, -(-passages.count() // BLOCK_PASSAGES))
     idf = inverse_frequencies(docs, text_col)
+    space = latent_space(passages, idf)
     schema = f"doc_id long, item_id {passages.schema['item_id'].dataType.simpleString()}, cosine double, common_share double"
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     result = None
     for block in range(blocks):
         part = passages.filter(F.pmod("passage", F.lit(blocks)) == block)
-        own = part.collect()
-        searches = [PassageSearch(own[at : at + DIMENSIONS], idf) for at in range(0, len(own), DIMENSIONS)]
-        found = rows.mapInArrow(_searching(spark.sparkContext.broadcast(searches)), schema)
+        search = PassageSearch(part.collect(), idf, space)
+        found = rows.mapInArrow(_searching(spark.sparkContext.broadcast(search)), schema)
         result = found if result is None else result.unionByName(found)
     return result.groupBy("doc_id", "item_id").agg(
         F.max("cosine").alias("cosine"), F.max("common_share").alias("common_share")
     )
 
 
-def _searching(searches):
+def _searching(search):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0)
             for first, words, of_text in word_hashes(batch.column(1)):
-                for search in searches.value:
-                    found = search.matches(words, of_text)
-                    if found:
-                        yield pa.RecordBatch.from_arrays(
-                            [
-                                ids.take(pa.array([first + text for text, _ in found])),
-                                pa.array([search.items[passage] for _, passage in found]),
-                                pa.array([cosine for cosine, _ in found.values()]),
-                                pa.array([share for _, share in found.values()]),
-                            ],
-                            names=["doc_id", "item_id", "cosine", "common_share"],
-                        )
+                found = search.value.matches(words, of_text)
+                if found:
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            ids.take(pa.array([first + text for text, _ in found])),
+                            pa.array([search.value.items[passage] for _, passage in found]),
+                            pa.array([cosine for cosine, _ in found.values()]),
+                            pa.array([share for _, share in found.values()]),
+                        ],
+                        names=["doc_id", "item_id", "cosine", "common_share"],
+                    )
 
     return run
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents without any benchmark passage, with all their columns."""
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
+    """The documents without any benchmark passage, with all their columns.
+
+    Texts are told apart by their hash, so rows that share an id or have none are judged by their own text.
+    """
+    text_hash = F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
     found = stored(
-        contaminated_documents(docs, benchmark, id_col, text_col).select(F.col("doc_id").alias("found_id")).distinct(),
+        contaminated_documents(docs.select(text_hash.alias("hash"), text_col), benchmark, "hash", text_col)
+        .select(F.col("doc_id").alias("found_hash")).distinct(),
         "contaminated",
     )
-    return docs.join(found, docs[id_col].cast("long") == found["found_id"], "left_anti")
+    return docs.join(found, text_hash == F.col("found_hash"), "left_anti")
 
 
 def contaminated_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -153,23 +153,36 @@ def sampling_plan(
     )
     cut = stored(cut, "mix-cuts")
 
-    # One more document per source if it leaves a smaller gap than stopping here.
-    gap = F.abs(F.col("size") - F.col("missing"))
-    extra = (
-        sizes.filter("size > 0").withColumnRenamed("source", "doc_source")
+    # What a source still lacks is filled with further documents, one of each size. There are no more
+    # sizes than the longest document has words.
+    options = (
+        sizes.filter("size > 0 AND doc_id IS NOT NULL").withColumnRenamed("source", "doc_source")
         .join(cut, F.col("doc_source").eqNullSafe(F.col("source")))
-        .filter((F.col("edge_level") >= 0) & (F.col("edge_level") <= LEVELS) & ~_sampled(seed) & (gap < F.col("missing")))
-        .groupBy(F.col("source").alias("extra_source"))
-        .agg(F.min(F.struct(gap.alias("gap"), F.col("doc_id"))).alias("extra"))
+        .filter((F.col("edge_level") >= 0) & (F.col("edge_level") <= LEVELS) & ~_sampled(seed) & (F.col("size") < 2 * F.col("missing")))
+        .groupBy("source", "missing", "size").agg(F.min("doc_id").alias("doc_id"))
+        .groupBy(F.col("source").alias("extra_source"), "missing")
+        .agg(F.sort_array(F.collect_list(F.struct("size", "doc_id")), asc=False).alias("options"))
+        .select("extra_source", _filling(F.col("options"), F.col("missing")).alias("extra_ids"))
     )
     return stored(
-        cut.join(extra, cut["source"].eqNullSafe(F.col("extra_source")), "left").select(
-            *cut.columns, F.col("extra.doc_id").alias("extra_id")
-        ),
+        cut.join(options, cut["source"].eqNullSafe(F.col("extra_source")), "left").select(*cut.columns, "extra_ids"),
         "mix-plan",
     )
 
 
+def _filling(options: Column, missing: Column) -> Column:
+    """Ids of the documents that fill the gap: the longest that fit, one after the other, or a single one that is closer."""
+    nothing = F.struct(missing.alias("left"), F.array().cast("array<bigint>").alias("ids"))
+
+    def add(state: Column, option: Column) -> Column:
+        taken = F.struct((state["left"] - option["size"]).alias("left"), F.concat(state["ids"], F.array(option["doc_id"])).alias("ids"))
+        return F.when(option["size"] <= state["left"], taken).otherwise(state)
+
+    filled = F.aggregate(options, nothing, add)
+    longer = F.try_element_at(F.filter(options, lambda o: o["size"] > missing), F.lit(-1))
+    return F.when(longer["size"] - missing < filled["left"], F.array(longer["doc_id"])).otherwise(filled["ids"])
+
+
 def _sampled(seed: int) -> Column:
     """Whether a document joined with its source's plan lies before the end of the sample."""
     rank = _rank_value(F.col("doc_id"), _chance(F.col("preference")), seed)
@@ -182,7 +195,7 @@ def _sampled(seed: int) -> Column:
 
 def copies_taken(seed: int) -> Column:
     """Copies of a document joined with its source's plan."""
-    chosen = _sampled(seed) | F.coalesce(F.col("doc_id") == F.col("extra_id"), F.lit(False))
+    chosen = _sampled(seed) | F.coalesce(F.array_contains("extra_ids", F.col("doc_id")), F.lit(False))
     return (F.col("copies") + F.coalesce(chosen, F.lit(False)).cast("long")).cast("long")
 
 

@@ -261,6 +261,41 @@ def test_every_exact_copy_from_a_long_benchmark_is_found(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, i) for i, _ in items}
 
 
+def test_reworded_passages_are_found(spark):
+    """A fifth of all words is replaced, in passages of more directions than the latent space has."""
+    pick, items, rows = random.Random(8), [(i, _words(i, 15 + i % 40)) for i in range(400)], []
+    for i, text in items:
+        words = [w if pick.random() >= 0.2 else _words(pick.randrange(10**6), 1) for w in text.split()]
+        rows.append((i, f"{_words(i + 10000, 60)} {' '.join(words)} {_words(i + 5000, 60)}", None, None, None, 1))
+    found = decontamination.contaminated_documents(
+        spark.createDataFrame(rows, DOCS), spark.createDataFrame(items, "item_id long, text string")
+    ).collect()
+    pairs = {(r["doc_id"], r["item_id"]) for r in found}
+    assert len(pairs & {(i, i) for i, _ in items}) >= 0.9 * len(items) and all(a == b for a, b in pairs)
+
+
+def test_exact_copies_need_no_answer(spark, docs):
+    item, reworded = _words(60, 40), " ".join(w if i % 8 else "other" for i, w in enumerate(_words(60, 40).split()))
+    benchmark = spark.createDataFrame([(1, item, "something else entirely")], "item_id long, text string, answer string")
+    rows = spark.createDataFrame([(70, f"so {item} there", None, None, None, 1), (71, reworded, None, None, None, 1)], DOCS)
+    assert [r["doc_id"] for r in decontamination.contaminated_documents(docs.unionByName(rows), benchmark).collect()] == [70]
+
+
+def test_copies_of_a_benchmark_are_dropped_by_their_own_text(spark, docs):
+    item = _words(50, 40)
+    more = spark.createDataFrame([(i, t, None, None, None, 1) for i in (None, 90) for t in (f"so {item} there", _words(91, 50))], DOCS)
+    kept = decontamination.drop_contaminated(docs.unionByName(more), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert kept.columns == docs.columns and kept.count() == docs.count() + 2 and kept.filter(F.contains("text", F.lit(item))).count() == 0
+
+
+def test_small_sources_come_near_their_targets(spark):
+    """Few documents of very different lengths."""
+    pick = random.Random(3)
+    rows = [(i, "w " * int(10 ** pick.uniform(0.5, 3.5)), None, f"s{i % 9}", None, 1) for i in range(360)]
+    mixed = mixing.mixed_sizes(spark.createDataFrame(rows, DOCS)).groupBy("source").agg(F.first("target").alias("target"), F.sum("taken").alias("taken")).collect()
+    assert len(mixed) == 9 and all(abs(r["taken"] - r["target"]) <= 0.05 * r["target"] for r in mixed)
+
+
 def test_urls_follow_the_longest_rule(spark):
     urls = ["https://A.net/x", "http://www.example.net/en/1?q", "http://example.com/de/2", "http://casino-win.org/a", "nourl", None, "http://fine.org/fr/"]
     pages = spark.createDataFrame([(i, u, "<title>fine words</title>") for i, u in enumerate(urls)], "page_id long, url string, html string")
