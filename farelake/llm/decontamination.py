@@ -229,13 +229,19 @@ class PassageSearch:
         return found
 
     def _compare(self, words, buckets, of_text, of_word, starts, ends, width, passages, found) -> None:
-        places = starts[:, None] + np.arange(width)
-        inside = places < ends[:, None]
-        chosen = buckets[np.minimum(places, len(words) - 1)]
-        weights = self.idf[chosen] * inside
+        # Windows overlap: each consists of four steps, which are projected once.
+        step = width // 4
+        steps = starts[:, None] + step * np.arange(4)
+        inside = steps < ends[:, None]
+        firsts = np.unique(steps[inside])
+        text_ends = of_text[of_word[firsts] + 1]
+        parts = np.zeros((len(firsts), self.basis.shape[1]), np.float32)
+        for i in range(step):
+            chosen = buckets[np.minimum(firsts + i, len(words) - 1)]
+            parts += (self.idf[chosen] * (firsts + i < text_ends))[:, None] * self.basis[self.row[chosen]]
         latent = np.zeros((len(starts), self.basis.shape[1]), np.float32)
-        for i in range(width):
-            latent += weights[:, i, None] * self.basis[self.row[chosen[:, i]]]
+        for i in range(4):
+            latent += inside[:, i, None] * parts[np.minimum(np.searchsorted(firsts, steps[:, i]), len(firsts) - 1)]
         latent /= np.maximum(1e-9, np.linalg.norm(latent, axis=1))[:, None]
         cosines = latent @ self.latent[passages].T
         for window, column in zip(*np.nonzero(cosines >= MIN_COSINE)):
@@ -247,11 +253,13 @@ class PassageSearch:
             reach = length // 2 + width // 4
             region = words[max(of_text[text], starts[window] - reach) : min(of_text[text + 1], starts[window] + length + reach)]
             share = common_length(self.words[passage], region) / length
-            answer = self.answers[passage]
-            answered = np.isin(answer, region).mean() if len(answer) else 1.0
-            if share == 1 or (length >= MIN_WORDS and share >= MIN_COMMON and answered >= MIN_ANSWER):
+            if share == 1 or (length >= MIN_WORDS and share >= MIN_COMMON and self._answered(passage, region)):
                 found[text, passage] = cosine, share
 
+    def _answered(self, passage: int, region: np.ndarray) -> bool:
+        answer = self.answers[passage]
+        return len(answer) == 0 or np.isin(answer, region).mean() >= MIN_ANSWER
+
 
 def _last_sentence(text: str) -> str:
     return [s for s in re.split(r"(?<=[.?!])\s+", text) if s.strip()][-1]
