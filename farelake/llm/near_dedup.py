@@ -37,6 +37,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.llm.components import connected_components, neighbour_labels
+from farelake.llm.numbering import numbered
 from farelake.llm.storage import stored
 from farelake.llm.tokens import mix, shingle_hashes, word_hashes
 from farelake.sources.tables import table_path
@@ -230,9 +231,11 @@ def _rare_shingles(open_texts: DataFrame) -> DataFrame:
 def _open_pairs(members: DataFrame, labels: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs in different components that can still be similar enough.
 
-    Only texts in buckets with several components are looked at. Of the texts with one
-    rare shingle, those outside the largest component are paired with all others, if enough
-    shingles follow it in both: all that a pair shares comes after the first one it shares.
+    Only texts in buckets with several components are looked at. Two texts meet at a rare
+    shingle if enough shingles follow it in both: all that a pair shares comes after the first
+    one it shares. In the smaller set that one is within the first seventh, since similar sets
+    share six sevenths of it or more. So texts on one template, each with more than a seventh of its own,
+    never meet at the template's shingles. Texts of the largest component don't meet each other.
     """
     buckets = members.join(labels, "doc_id")
     mixed = buckets.groupBy("bucket").agg(
@@ -245,20 +248,24 @@ def _open_pairs(members: DataFrame, labels: DataFrame, texts: DataFrame) -> Data
         .groupBy("bucket").agg(F.count(F.lit(1)).alias("parts"), F.max(F.struct("members", "component")).alias("largest"))
         .filter("parts > 1").select("bucket", F.col("largest.component").alias("main"))
     )
-    rows = rare.join(main, "bucket")
-    left = rows.filter("component != main").select(
-        "bucket", F.col("doc_id").alias("a"), F.col("component").alias("component_a"), F.col("n_shingles").alias("size_a"), (F.col("n_shingles") - F.col("place")).alias("rest_a"),
+    rows = rare.join(main, "bucket").select(
+        "bucket", "doc_id", "component", "n_shingles", "place",
+        (F.col("n_shingles") - F.col("place")).alias("rest"), (F.col("component") == F.col("main")).alias("in_main"),
     )
-    right = rows.select(
-        F.col("bucket").alias("bucket_b"), F.col("doc_id").alias("b"), F.col("component").alias("component_b"),
-        F.col("n_shingles").alias("size_b"), (F.col("n_shingles") - F.col("place")).alias("rest_b"), "main",
+    smaller = rows.filter("place * 7 <= n_shingles").select(
+        "bucket", "in_main", F.col("doc_id").alias("a"), F.col("component").alias("component_a"),
+        F.col("n_shingles").alias("size_a"), F.col("rest").alias("rest_a"),
     )
-    return left.join(
-        right,
-        (F.col("bucket") == F.col("bucket_b"))
-        & (F.col("component_a") != F.col("component_b"))
-        & ((F.col("component_b") == F.col("main")) | (F.col("a") < F.col("b")))
-        & (F.least("rest_a", "rest_b") * 175 >= (F.col("size_a") + F.col("size_b")) * 75),
+    # Rows of the largest component only meet others; the others meet all.
+    meets = F.when(F.col("in_main"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    larger = rows.select(
+        "bucket", F.explode(meets).alias("in_main"), F.col("doc_id").alias("b"), F.col("component").alias("component_b"),
+        F.col("n_shingles").alias("size_b"), F.col("rest").alias("rest_b"),
+    )
+    return smaller.join(larger, ["bucket", "in_main"]).filter(
+        (F.col("component_a") != F.col("component_b"))
+        & ((F.col("size_a") < F.col("size_b")) | ((F.col("size_a") == F.col("size_b")) & (F.col("a") < F.col("b"))))
+        & (F.least("rest_a", "rest_b") * 175 >= (F.col("size_a") + F.col("size_b")) * 75)
     ).select("a", "b").distinct()
 
 
@@ -295,10 +302,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents with all their columns, one of each group of near copies."""
-    verdicts = near_duplicates(docs, id_col, text_col)
-    dropped = stored(verdicts.filter("NOT kept").select(F.col("doc_id").alias("dropped_id")), "near-dropped")
-    return docs.join(dropped, docs[id_col].cast("long") == dropped["dropped_id"], "left_anti")
+    """The documents with all their columns, one of each group of near copies.
+
+    Different texts with one id, or without an id, are judged apart.
+    """
+    rows = numbered(docs, id_col, text_col)
+    verdicts = near_duplicates(rows.select("number", F.col("row")[text_col].alias("text")), "number", "text")
+    dropped = stored(verdicts.filter("NOT kept").select(F.col("doc_id").alias("number")), "near-dropped")
+    return rows.join(dropped, "number", "left_anti").select("row.*")
 
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,8 +23,9 @@ Rows of one key are compared as a sorted stream, so a task never holds a whole k
 unless its texts fit in a shard.
 
 Defined results: null texts count as empty; texts under 100 bytes are kept; a null id ranks
-behind every other; rows that repeat both id and text are one document; an empty table
-gives an empty result; other columns are ignored.
+behind every other; different texts with one id, or without an id, are documents of their own;
+rows that repeat both id and text are one document; an empty table gives an empty result; other
+columns are ignored.
 """
 
 from __future__ import annotations
@@ -39,6 +40,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.llm.numbering import numbered
 from farelake.llm.storage import stored
 from farelake.llm.suffix_array import repeats_predecessor, suffix_array
 from farelake.llm.tokens import prefix_hash, span_hash, text_slices
@@ -344,13 +346,15 @@ def _cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every document with its remaining bytes ``kept`` and how much was removed."""
-    spans = repeated_spans(docs, id_col, text_col).groupBy("doc_id").agg(
+    rows = numbered(docs, id_col, text_col).select(
+        "number", F.col("row")[id_col].cast("long").alias("doc_id"), F.col("row")[text_col].alias("text")
+    )
+    spans = repeated_spans(rows, "number").groupBy(F.col("doc_id").alias("number")).agg(
         F.collect_list(F.struct("start", "stop")).alias("spans")
     )
-    cleaned = _texts(docs, id_col, text_col).join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
+    return rows.join(spans, "number", "left").select("doc_id", "text", "spans").mapInArrow(
         _cleaned, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     )
-    return cleaned.withColumn("doc_id", F.when(F.col("doc_id") != LAST_ID, F.col("doc_id")))
 
 
 def repeated_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:

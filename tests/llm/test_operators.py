@@ -340,3 +340,29 @@ def test_a_malformed_page_keeps_its_text(spark):
     rows = [(i, "http://h.org/", f"<article>one {m}<p>two</article>") for i, m in enumerate(["<![foo[y]]>", "<![ 1 ]>", ""])]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     assert {r["text"] for r in main_text.main_texts(pages).collect()} == {"one\ntwo"}
+
+
+def test_documents_with_one_id_or_none_are_judged_apart(spark):
+    """Different texts share an id or have none; two of them repeat a passage."""
+    passage = _words(70, 60)
+    texts = [(7, _words(71, 80)), (7, _words(72, 80)), (None, _words(73, 80)), (None, _words(74, 80)), (7, passage), (None, f"{passage} {_words(75, 10)}"), (8, passage), (8, passage)]
+    docs = spark.createDataFrame([(i, t, None, None, None, 1) for i, t in texts], DOCS).repartition(3)
+    removed = sorted(r["n_removed"] for r in repeated_passages.without_repeated_passages(docs).collect())
+    size = len(passage)
+    assert removed[:5] == [0] * 5 and all(size <= n <= size + 1 for n in removed[5:])
+    kept = near_dedup.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted((str(r["doc_id"]), r["text"]) for r in kept.collect()) == sorted((str(i), t) for i, t in texts[:5])
+
+
+def test_texts_on_one_template_are_not_compared_pair_by_pair(spark):
+    """Each text has a fifth of its own words, so none is similar enough to another."""
+    template = _words(80, 240)
+    rows = [(i, f"{template} {_words(1000 + i, 60)}", i) for i in range(300)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, component long")
+    members = texts.select(F.lit(1).alias("bucket"), "doc_id")
+    assert near_dedup._open_pairs(members, texts.select("doc_id", "component"), texts.select("doc_id", "text")).count() == 0
+    near = spark.createDataFrame([(900, rows[5][1] + " end", 900)], texts.schema)
+    more = texts.unionByName(near)
+    found = near_dedup._open_pairs(more.select(F.lit(1).alias("bucket"), "doc_id"), more.select("doc_id", "component"), more.select("doc_id", "text"))
+    assert [(r["a"], r["b"]) for r in found.collect()] == [(5, 900)]
