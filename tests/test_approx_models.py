@@ -117,3 +117,11 @@ def test_clusters_and_anomaly_scores_cover_their_inputs(flights):
     assert scores.select("id").distinct().count() == flights.count()
     top_fare = scores.where(F.col("fare_z").isNotNull()).orderBy(F.col("anomaly_score").desc()).first()
     assert abs(top_fare.fare_z) > 3
+
+
+def test_a_route_seen_only_after_departure_keeps_its_curve(flights):
+    route = flights.dropna(subset=["departure", "arrival"]).select("departure", "arrival").first()
+    own = (F.col("departure") == route.departure) & (F.col("arrival") == route.arrival)
+    late = flights.withColumn("scraping_date", F.when(own, F.lit("2099-01-01")).otherwise(F.col("scraping_date")))
+    curve = models.route_fare_curves(late).where(own).first()
+    assert curve.offers > 0 and {curve[f"ahead_{lo}"] for lo, _ in models.WINDOW_BUCKETS} == {1.0}
