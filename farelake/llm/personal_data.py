@@ -122,6 +122,12 @@ def joined(spans: Column) -> Column:
     )
 
 
+def count_of_kind(spans: Column, kind: int) -> Column:
+    """How many spans are of the kind with this number."""
+    # The function takes the span alone: Spark would pass a second argument the span's position.
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def trusted_patterns(candidates: DataFrame) -> DataFrame:
     """``context, kind, score`` of the patterns that stay reliable over all rounds.
 
@@ -179,7 +185,5 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 def personal_data_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts, digest and list of the personal data in every document."""
     found = personal_data(spark.read.parquet(table_path(tables_dir, "documents")))
-    counts = [
-        F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS)
-    ]
+    counts = [count_of_kind(F.col("base"), kind).alias(f"n_{name}") for kind, name in enumerate(KINDS)]
     return found.select("doc_id", *counts, F.sha2(joined(F.col("base")), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))

@@ -196,6 +196,14 @@ def test_fixed_formats_equal_a_plain_search(spark):
         assert found[i] == sorted((m.start(), kind, m.end()) for kind, f in formats.items() for m in f.finditer(text) if valid(kind, m[0])), text
 
 
+def test_personal_data_is_counted_by_kind(spark, tmp_path):
+    # All numbers and addresses are made up for the test.
+    rows = [(1, "a@b.org, c@d.org, 10.0.0.2"), (2, "4111 1111 1111 1111"), (3, "+1 (965) 555-9455 or 10.0.0.3 or 10.0.0.4"), (4, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    counts = personal_data.personal_data_job(spark, str(tmp_path)).select("doc_id", "n_email", "n_ip", "n_card", "n_phone")
+    assert sorted(map(tuple, counts.collect())) == [(1, 2, 1, 0, 0), (2, 0, 0, 1, 0), (3, 0, 2, 0, 1), (4, 0, 0, 0, 0)]
+
+
 def test_texts_without_blanks_are_read_once(spark):
     # Made-up numbers after words of any length.
     long = "漢字" * 500_000
