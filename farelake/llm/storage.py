@@ -1,19 +1,5 @@
 """Intermediate tables in the cluster's shared folder."""
 
-from __future__ import annotations
+from farelake.session import stored
 
-from pyspark.sql import DataFrame
-
-from farelake.session import new_work_dir
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet under the shared folder and read it back.
-
-    This cuts the lineage: a lost executor costs a re-read, not a recomputation,
-    and later plans see the table's true size.
-    """
-    spark = df.sparkSession
-    path = new_work_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+__all__ = ["stored"]

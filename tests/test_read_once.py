@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from farelake.operators import fares
+from farelake.operators import fares, models
 
 
 @pytest.fixture(scope="module")
@@ -26,3 +26,18 @@ def test_the_departure_profile_does_not_read_arrivals(spark, offers, tmp_path):
     profile = fares.departure_hour_profile(spark.read.parquet(path))
     assert "arrive_time" not in profile._jdf.queryExecution().executedPlan().toString()
     assert {(r.hour, r.offers, r.priced) for r in profile.collect()} == {(12, 100, 100)}
+
+
+@pytest.mark.parametrize("train", [
+    lambda raw: models.fare_prediction_model(raw, max_iter=2),
+], ids=["fares"])
+def test_models_read_the_offers_once(spark, offers, train):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    assert train(offers.mapInArrow(counted, offers.schema)).count() > 0
+    assert read.value == 800
