@@ -31,7 +31,8 @@ def test_the_departure_profile_does_not_read_arrivals(spark, offers, tmp_path):
 @pytest.mark.parametrize("train", [
     lambda raw: models.fare_level_clusters(raw, k=2),
     lambda raw: models.fare_prediction_model(raw, max_iter=2),
-], ids=["clusters", "fares"])
+    lambda raw: models.price_drop_forecast(raw, max_iter=2),
+], ids=["clusters", "fares", "drops"])
 def test_models_read_the_offers_once(spark, offers, train):
     read = spark.sparkContext.accumulator(0)
 
