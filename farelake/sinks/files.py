@@ -26,10 +26,13 @@ CSV_OPTIONS = {
 # the NUL character as null marker keeps Spark from also turning "" into NULL.
 READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "emptyValue": "", "multiLine": "true", "mode": "FAILFAST"}
 
+# Texts may hold line breaks, so one task reads a whole file: about 80 MB for this many offers.
+ROWS_PER_FILE = 1_000_000
 
-def csv_export(df: DataFrame, path: str) -> None:
+
+def csv_export(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write ``df`` as one CSV dataset with a header, replacing the previous export."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS).option("maxRecordsPerFile", rows_per_file).csv(path)
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

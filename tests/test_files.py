@@ -166,3 +166,14 @@ def test_snapshot_offers_in_the_store_are_not_missing(spark):
         [("f", 2, *offer), ("f", 3, *offer[:7], "1,001", offer[8]), ("f", 4, *offer[:6], "AIR", *offer[7:])], f"file_name string, line_no int, {columns}"
     )
     assert sorted(r["line_no"] for r in snapshot_offers_missing_from_store(records, store).collect()) == [3, 4]
+
+
+def test_export_is_cut_into_files_of_limited_size(spark, scratch_dir):
+    import glob
+
+    # Invented texts; one holds a line break.
+    rows = [(i, "a\nb" if i == 3 else f" {i}") for i in range(7)]
+    df = spark.createDataFrame(rows, "id long, text string").coalesce(1)
+    csv_export(df, f"{scratch_dir}/export", rows_per_file=3)
+    assert len(glob.glob(f"{scratch_dir}/export/*.csv")) == 3
+    assert sorted(tuple(r) for r in read_csv_export(spark, f"{scratch_dir}/export", df.schema).collect()) == rows
