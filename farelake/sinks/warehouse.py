@@ -39,6 +39,21 @@ def write_partitions(
     writer.save(path)
 
 
+def write_few_partitions(df: DataFrame, path: str, column: str) -> None:
+    """Write ``df`` to the new folder ``path``, partitioned by a column of few values.
+
+    Each task keeps one file open per value. Otherwise Spark sorts all rows of a task by that
+    column first, which takes memory for every one of them.
+    """
+    conf, key = df.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(key)
+    conf.set(key, "16")
+    try:
+        df.write.partitionBy(column).parquet(path)
+    finally:
+        conf.set(key, before)
+
+
 def replace_partition(df: DataFrame, path: str, values: dict[str, str], fmt: str = "parquet") -> None:
     """Replace the one partition that ``values`` name with the rows of ``df``, also when there are none."""
     folder = "/".join([path.rstrip("/"), *[f"{column}={value}" for column, value in values.items()]])

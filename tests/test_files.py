@@ -177,3 +177,14 @@ def test_export_is_cut_into_files_of_limited_size(spark, scratch_dir):
     csv_export(df, f"{scratch_dir}/export", rows_per_file=3)
     assert len(glob.glob(f"{scratch_dir}/export/*.csv")) == 3
     assert sorted(tuple(r) for r in read_csv_export(spark, f"{scratch_dir}/export", df.schema).collect()) == rows
+
+
+def test_few_partitions_are_written_whole_and_the_setting_stays(spark, scratch_dir):
+    from farelake.sinks.warehouse import write_few_partitions
+
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(key)
+    rows = [(i, (True, False, None)[i % 3]) for i in range(10)]
+    write_few_partitions(spark.createDataFrame(rows, "id long, valid boolean").coalesce(1), f"{scratch_dir}/parts", "valid")
+    assert sorted(tuple(r) for r in spark.read.schema("id long, valid boolean").parquet(f"{scratch_dir}/parts").collect()) == rows
+    assert spark.conf.get(key) == before
