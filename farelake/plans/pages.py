@@ -21,6 +21,7 @@ from farelake.schemas import RAW_COLUMNS, to_display_names
 from farelake.session import new_work_dir, table_dir
 from farelake.sinks.files import CSV_OPTIONS
 from farelake.sinks.versioned import VersionedTable, partition_name
+from farelake.sinks.warehouse import write_few_partitions
 from farelake.sources.lake import not_stored, read_lake
 from farelake.sources.pages import page_cards
 from farelake.sources.snapshots import snapshot_records
@@ -183,5 +184,5 @@ def unified_offer_history_job(spark: SparkSession, tables_dir: str) -> DataFrame
         _extracted(spark, tables_dir, ()),
     )
     path = new_work_dir(spark, "offer_history")
-    history.write.partitionBy("source").parquet(path)
+    write_few_partitions(history, path, "source")
     return spark.read.parquet(path).select(*history.columns)
