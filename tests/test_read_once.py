@@ -7,7 +7,7 @@ import os
 import pyarrow as pa
 import pytest
 
-from farelake.operators import fares, models
+from farelake.operators import fares, models, quality
 from farelake.sources.pages import PAGES_AT_ONCE, parsed_batches
 
 
@@ -53,3 +53,13 @@ def test_a_large_batch_of_pages_is_parsed_in_parts():
     parts = list(parsed_batches(iter([batch]), ["page_id"]))
     assert [part.num_rows for part in parts] == [PAGES_AT_ONCE, PAGES_AT_ONCE, 1]
     assert [i for part in parts for i in part.column("page_id").to_pylist()] == list(range(count))
+
+
+def test_equal_offers_are_brought_together_before_they_are_grouped(offers):
+    copies = offers.unionByName(offers.selectExpr("id + 1000 AS id", "* EXCEPT (id)").where("id < 1100"))
+    distinct = quality.distinct_offers(copies)
+    plan = distinct._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan[plan.index("Exchange"):]
+    whole = offers.drop("id").distinct().count()
+    found = distinct.collect()
+    assert len(found) == whole and sum(r.copies for r in found) == 900 and max(r.id for r in found) < 800
