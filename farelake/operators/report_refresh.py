@@ -15,9 +15,9 @@ from pyspark.sql import types as T
 
 from farelake.functions.parsing import parse_mixed_date, parse_price
 from farelake.operators.typed import with_parsed
-from farelake.operators.upkeep import differing_partitions, partition_of_row, row_hash
+from farelake.operators.upkeep import differing_partitions, in_partitions, partition_of_row, row_hash
 from farelake.schemas import PARTITION_COLUMNS, REPORT_KEYS
-from farelake.session import new_work_dir
+from farelake.session import new_work_dir, stored
 from farelake.sinks.versioned import VersionedTable
 
 # The stored texts that the report depends on.
@@ -45,8 +45,7 @@ def _with_day(df: DataFrame) -> DataFrame:
 
 
 def _merged(groups: DataFrame) -> DataFrame:
-    keys = [*REPORT_KEYS, *PARTITION_COLUMNS]
-    merged = groups.groupBy(*keys).agg(*[total(c).alias(c) for c, total in TOTALS.items()])
+    merged = _with_day(groups.groupBy(*REPORT_KEYS).agg(*[total(c).alias(c) for c, total in TOTALS.items()]))
     return merged.select(*[F.col(f.name).cast(f.dataType) for f in REPORT_SCHEMA])
 
 
@@ -55,7 +54,7 @@ def fare_totals(offers: DataFrame) -> DataFrame:
     hashed = offers.select(*SOURCE_COLUMNS, row_hash(SOURCE_COLUMNS).alias("hashes"))
     parsed = {c: parse_mixed_date(c) for c in ("date_leave", "date_return", "scraping_date")} | {"price": parse_price("price")}
     typed = with_parsed(hashed, ["company", "hashes"], parsed, [*SOURCE_COLUMNS, "hashes"])
-    return _merged(_with_day(typed).withColumns({
+    return _merged(typed.withColumns({
         "min_price": F.col("price"), "price_sum": F.col("price").cast("decimal(19,0)"),
         "priced": F.col("price").isNotNull().cast("long"), "offers": F.lit(1).cast("long"),
     }))
@@ -97,15 +96,15 @@ def changed_groups(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def refresh_report(table: VersionedTable, offers: DataFrame) -> DataFrame:
     """Bring the report in line with all offers, whatever happened to them; returns the groups that changed."""
-    stored = table.read().groupBy(partition_of_row().alias("name")).agg(F.sum("offers").alias("rows"), F.sum("hashes").alias("hashes"))
-    by_day = _with_day(offers.select(*SOURCE_COLUMNS).withColumns({
-        "hash": row_hash(SOURCE_COLUMNS), "scraping_date": parse_mixed_date("scraping_date"),
-    }))
-    source = by_day.groupBy(partition_of_row().alias("name")).agg(F.count(F.lit(1)).alias("rows"), F.sum("hash").alias("hashes"))
-    days = differing_partitions(stored, source)
-    # Text that reads as another day is left out before anything is parsed in full.
-    day = _with_day(offers.withColumn("text", F.col("scraping_date")).withColumn("scraping_date", parse_mixed_date("scraping_date")))
-    current = fare_totals(day.where(partition_of_row().isin(days)).withColumn("scraping_date", F.col("text")))
+    # Each text of a day is parsed once, not once per offer.
+    texts = offers.groupBy("scraping_date").agg(F.count(F.lit(1)).alias("offers"), F.sum(row_hash(SOURCE_COLUMNS)).alias("hashes"))
+    by_day = _with_day(texts.withColumn("scraping_date", parse_mixed_date("scraping_date")))
+    days = differing_partitions(*[
+        groups.groupBy(partition_of_row().alias("name")).agg(F.sum("offers").alias("rows"), F.sum("hashes").alias("hashes"))
+        for groups in (table.read(), by_day)
+    ])
+    # Offers of other days are left out before anything is parsed. The groups are stored, since they are read twice.
+    current = stored(fare_totals(offers.where(in_partitions(days))), "report_groups")
     path = new_work_dir(table.spark, "report_changes")
     changes = changed_groups(table.read(days), current)
     changes.write.parquet(path)

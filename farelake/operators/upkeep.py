@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from farelake.functions.parsing import parse_mixed_date
 from farelake.schemas import PARTITION_COLUMNS, RAW_COLUMNS
 from farelake.session import new_work_dir
-from farelake.sinks.versioned import NULL_PARTITION, VersionedTable
+from farelake.sinks.versioned import NULL_PARTITION, VersionedTable, partition_name
 
 # Compaction writes files of at most about this size: few to open, and still split between readers.
 FILE_BYTES = 256 << 20
@@ -31,6 +31,17 @@ def partition_of_row(columns: Collection[str] = PARTITION_COLUMNS) -> Column:
     return F.concat_ws("/", *[F.concat(F.lit(f"{c}="), F.coalesce(c, F.lit(NULL_PARTITION))) for c in columns])
 
 
+def in_partitions(names: Collection[str], column: str = "scraping_date") -> Column:
+    """Whether an observation day, as stored text, belongs to one of the partitions named.
+
+    A day has two spellings, so texts are compared. They are parsed only to find unreadable ones, if those are asked for.
+    """
+    unreadable = partition_name(dict.fromkeys(PARTITION_COLUMNS))
+    days = [[value.partition("=")[2] for value in name.split("/")] for name in names if name != unreadable]
+    found = F.coalesce(F.col(column).isin([text for y, m, d in days for text in (f"{y}-{m}-{d}", f"{d}/{m}/{y}")]), F.lit(False))
+    return found | parse_mixed_date(column).isNull() if unreadable in names else found
+
+
 def row_hash(columns: Collection[str]) -> Column:
     """A hash of the columns that can be summed up. It also takes in which ones are NULL, since hashes pass over NULLs."""
     return F.xxhash64(*columns, *[F.col(c).isNull() for c in columns]).cast("decimal(20,0)")
@@ -74,7 +85,7 @@ def resync_with_source(table: VersionedTable, source: DataFrame) -> DataFrame:
     """
     source = observation_day_partitions(source)
     days = changed_partitions(table.read(), source)
-    current = source.where(partition_of_row().isin(days))
+    current = source.where(in_partitions(days))
     changes = row_changes(table.read(days), current)
     path = new_work_dir(table.spark, "resync")
     changes.write.parquet(path)

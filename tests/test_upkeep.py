@@ -10,11 +10,12 @@ from farelake.operators.report import fare_report
 from farelake.operators.report_refresh import add_offers, current_report, refresh_report, report_table
 from farelake.operators.typed import fare_facts
 from farelake.plans import reports
-from farelake.schemas import KEYED_RAW_OFFER, LAKE_SCHEMA
-from farelake.sinks.versioned import VersionedTable
+from farelake.schemas import KEYED_RAW_OFFER, LAKE_SCHEMA, PARTITION_COLUMNS
+from farelake.sinks.versioned import VersionedTable, partition_name
 from farelake.streaming import jobs
 
 JULY_1, JULY_2 = "year=2025/month=07/day=01", "year=2025/month=07/day=02"
+NO_DAY = partition_name(dict.fromkeys(PARTITION_COLUMNS))
 
 
 def _offers(spark, changes: dict | None = None, ids=range(1, 13)):
@@ -85,6 +86,13 @@ def test_null_and_empty_texts_differ(spark):
     assert len(upkeep.changed_partitions(one, shifted)) == 3
 
 
+@pytest.mark.parametrize("names", [[], [JULY_1], [JULY_2, NO_DAY], [NO_DAY]])
+def test_days_are_found_in_both_spellings(spark, names):
+    texts = ["2025-07-01", "01/07/2025", "2025-07-02", "02/07/2025", "07/02/2025", "2025-7-1", "?", "", None]
+    days = upkeep.observation_day_partitions(spark.createDataFrame([(t,) for t in texts], "scraping_date string"))
+    assert _rows(days.where(upkeep.in_partitions(names))) == _rows(days.where(upkeep.partition_of_row().isin(names)))
+
+
 def test_compaction_keeps_rows_and_runs_once(spark, lake):
     offers = upkeep.observation_day_partitions(_offers(spark))
     for i in range(1, 13):
@@ -133,6 +141,20 @@ def test_report_follows_its_offers(spark, scratch_dir):
     assert refresh_report(report, changed).count() == 0 and len(report.loads()) == loads
 
 
+def test_a_refresh_reads_the_offers_twice(spark, scratch_dir):
+    """Once to find the days that differ, once to build them anew."""
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    offers, report = _offers(spark), report_table(spark, f"{scratch_dir}/report")
+    refresh_report(report, offers.mapInArrow(counted, offers.schema))
+    assert read.value == 2 * 12 and _rows(current_report(report)) == _rebuilt(offers)
+
+
 def test_dashboard_reads_only_the_stored_report(spark, scratch_dir):
     _offers(spark).write.parquet(f"{scratch_dir}/flights.parquet")
     first = _rows(reports.report_cheapest_airline_job(spark, scratch_dir))
