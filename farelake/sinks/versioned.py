@@ -28,11 +28,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farelake.schemas import PARTITION_COLUMNS
-from farelake.sinks.warehouse import register_table
+from farelake.sinks.warehouse import register_table, write_few_partitions
 
 LOAD_RECORD = "load_no long, label string, made_from string, packed boolean, folders array<string>, replaced array<string>"
 
 
+# Partitions that one task writes side by side, about three months of days.
+OPEN_FILES = 100
+
 # The folder name that Spark gives a partition value that is NULL.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -113,7 +116,7 @@ class VersionedTable:
         if label is not None and any(load["label"] == label for load in loads):
             return False
         root, load = f"{self.path}/data", f"load={uuid.uuid4().hex}"
-        rows.select(*self.schema.names).write.partitionBy(*self.partition_cols).parquet(f"{root}/{load}")
+        write_few_partitions(rows.select(*self.schema.names), f"{root}/{load}", *self.partition_cols, open_files=OPEN_FILES)
         files = self._read([f"{root}/{load}"]).inputFiles()
         folders = sorted({load + unquote(f).rpartition("/")[0].rpartition(load)[2] for f in files})
         if replaced and not {f.partition("/")[2] for f in folders} <= set(replaced):

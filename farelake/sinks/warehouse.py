@@ -39,17 +39,18 @@ def write_partitions(
     writer.save(path)
 
 
-def write_few_partitions(df: DataFrame, path: str, column: str) -> None:
-    """Write ``df`` to the new folder ``path``, partitioned by a column of few values.
+def write_few_partitions(df: DataFrame, path: str, *columns: str, open_files: int = 16) -> None:
+    """Write ``df`` to the new folder ``path``, partitioned by columns of few values.
 
-    Each task keeps one file open per value. Otherwise Spark sorts all rows of a task by that
-    column first, which takes memory for every one of them.
+    Each task keeps one file open per partition. Otherwise Spark sorts all rows of a task by those
+    columns first, which takes memory or disk for every one of them. It still does so with the rows
+    that are left when a task meets more than ``open_files`` partitions.
     """
     conf, key = df.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
     before = conf.get(key)
-    conf.set(key, "16")
+    conf.set(key, str(open_files))
     try:
-        df.write.partitionBy(column).parquet(path)
+        df.write.partitionBy(*columns).parquet(path)
     finally:
         conf.set(key, before)
 

@@ -93,6 +93,14 @@ def test_days_are_found_in_both_spellings(spark, names):
     assert _rows(days.where(upkeep.in_partitions(names))) == _rows(days.where(upkeep.partition_of_row().isin(names)))
 
 
+def test_loads_keep_a_file_open_per_day_instead_of_sorting(spark, lake, monkeypatch):
+    settings, conf = [], type(spark.conf)
+    monkeypatch.setattr(conf, "set", lambda self, key, value, put=conf.set: (settings.append((key, value)), put(self, key, value)))
+    offers = upkeep.observation_day_partitions(_offers(spark))
+    lake.append(offers)
+    assert ("spark.sql.maxConcurrentOutputFileWriters", "100") in settings and _rows(lake.read()) == _rows(offers)
+
+
 def test_compaction_keeps_rows_and_runs_once(spark, lake):
     offers = upkeep.observation_day_partitions(_offers(spark))
     for i in range(1, 13):
