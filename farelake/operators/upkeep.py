@@ -109,23 +109,21 @@ def compact(table: VersionedTable, file_bytes: int = FILE_BYTES) -> DataFrame:
     A partition is written again when it has more files than its size calls for, unless compaction wrote
     it last. Rows are dealt to as many tasks as there will be files, so that a large partition isn't written by one task.
     """
-    before = stored_files(table)
-    packed = [name for name, partition in table.partitions().items() if partition.packed]
-    wanted = F.greatest(F.lit(1), F.floor(F.col("bytes") / file_bytes)).cast("int")
     # One row per partition.
-    chosen = {
-        row["name"]: row["wanted"]
-        for row in before.select(partition_of_row(table.partition_cols).alias("name"), "files", wanted.alias("wanted"))
-        .where((F.col("files") > F.col("wanted")) & ~F.col("name").isin(packed)).collect()
-    }
+    before = stored_files(table).withColumn("name", partition_of_row(table.partition_cols)).collect()
+    packed = {name for name, partition in table.partitions().items() if partition.packed}
+    wanted = {row["name"]: max(1, row["bytes"] // file_bytes) for row in before}
+    chosen = {row["name"]: wanted[row["name"]] for row in before if row["files"] > wanted[row["name"]] and row["name"] not in packed}
+    after = {row["name"]: row["files"] for row in before}
     if chosen:
         parts = table.spark.createDataFrame(list(chosen.items()), "name string, wanted int")
         rows = table.read(chosen).withColumn("name", partition_of_row(table.partition_cols)).join(F.broadcast(parts), "name")
         file = F.pmod(F.xxhash64(*[c for c in table.schema.names if c not in table.partition_cols]), F.col("wanted"))
         dealt = rows.withColumn("file", file).repartition(sum(chosen.values()), "name", "file")
         table.replace(dealt, chosen, packed=True)
-    after = stored_files(table)
-    names = partition_of_row(table.partition_cols).alias("name")
-    return before.select("*", names).withColumnRenamed("files", "files_before").join(
-        after.select(names, F.col("files").alias("files_after")), "name"
-    ).select(*table.partition_cols, "rows", "files_before", "files_after")
+        after.update(table.file_counts(chosen))
+    keys = ", ".join(f"`{c}` string" for c in table.partition_cols)
+    return table.spark.createDataFrame(
+        [(*[row[c] for c in table.partition_cols], row["rows"], row["files"], after[row["name"]]) for row in before],
+        f"{keys}, rows bigint, files_before bigint, files_after bigint",
+    )

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -89,6 +90,11 @@ class VersionedTable:
         chosen = [p for name, p in self.partitions().items() if names is None or name in names]
         return self._read([folder for p in chosen for folder in p.folders])
 
+    def file_counts(self, names: Collection[str]) -> dict[str, int]:
+        """How many data files each of the partitions named has. Folders are listed, no file is opened."""
+        folders = [unquote(f).rpartition("/")[0] for f in self.read(names).inputFiles()]
+        return Counter(folder.rpartition("/load=")[2].partition("/")[2] for folder in folders)
+
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
             return self.spark.createDataFrame([], self.schema)

@@ -112,6 +112,18 @@ def test_compaction_keeps_rows_and_runs_once(spark, lake):
     assert all(r["files_before"] == r["files_after"] for r in upkeep.compact(lake).collect()) and len(lake.loads()) == loads
 
 
+def test_compaction_counts_files_without_reading_them_again(spark, lake):
+    offers = upkeep.observation_day_partitions(_offers(spark))
+    july_1 = F.coalesce(F.col("day") == "01", F.lit(False))
+    for rows in (offers.where(july_1 & (F.col("id") < 6)), offers.where(july_1 & (F.col("id") >= 6)), offers.where(~july_1)):
+        lake.append(rows.coalesce(1))
+    found = upkeep.compact(lake)
+    assert "FileScan" not in found._jdf.queryExecution().executedPlan().toString()
+    # Only the first day had more than one file.
+    assert {(r["day"], r["files_before"], r["files_after"]) for r in found.collect()} == {("01", 2, 1), ("02", 1, 1), (None, 1, 1)}
+    assert [len(load["replaced"]) for load in lake.loads()] == [0, 0, 0, 1] and _rows(lake.read()) == _rows(offers)
+
+
 def test_large_partitions_are_compacted_into_several_files(spark, lake):
     offers = upkeep.observation_day_partitions(_offers(spark, ids=range(1, 4000)))
     for remainder in range(4):
