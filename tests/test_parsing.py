@@ -84,6 +84,16 @@ def test_page_clock(spark):
     assert _one(spark, values, P.page_clock_day_offset) == [c[2] for c in PAGE_CLOCK_CASES]
 
 
+def test_page_clocks_are_checked_by_one_regular_expression(spark):
+    texts = [f"{h}:{m:02d} {half}" for h in ("0", "1", "9", "12", "13", "00", "01", "012", "99") for m in (0, 59, 60) for half in ("AM", "PM")]
+    good = [t for t in texts if t.split(":")[0] in ("1", "9", "12", "01") and ":60" not in t]
+    clocks = spark.createDataFrame([(t,) for t in [*texts, "", None]], "t string").select("t", P.page_clock_ok("t").alias("ok"), P.clock_24h("t").alias("at"))
+    found = clocks.collect()
+    assert [r.t for r in found if r.ok] == good and [r.t for r in found if r.at is not None] == good
+    plan = clocks.select("ok")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 1 and "regexp_extract" not in plan
+
+
 STORED_CLOCK_CASES = [
     ("8:05", "08:05", 0, "08:05"),
     ("12:10", "12:10", 0, "00:10"),
